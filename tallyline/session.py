@@ -66,3 +66,27 @@ def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``).
+
+    Pandas functions used by the jobs live in this package; the workers
+    import it from a zip the driver adds once per application.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    out_dir = tempfile.mkdtemp(prefix="tallyline-pkg-")
+    archive = shutil.make_archive(os.path.join(out_dir, "tallyline"), "zip",
+                                  root_dir=parent, base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)

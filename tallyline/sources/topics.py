@@ -48,20 +48,38 @@ def replay_stream(spark: SparkSession, paths: str | list[str],
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream stored topic records (Parquet) as if they came from the broker.
 
+    Each path is a folder of record files or a single ``.parquet`` file.
     Each new file is read once per checkpoint; ``max_files_per_trigger``
     bounds a micro-batch.
     """
-    reader = spark.readStream.schema(RECORD_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path_list = [paths] if isinstance(paths, str) else list(paths)
-    streams = [reader.parquet(p).select(*RECORD_COLUMNS) for p in path_list]
+    streams = [stream_files(spark, p, RECORD_SCHEMA, max_files_per_trigger)
+               .select(*RECORD_COLUMNS) for p in path_list]
     out = streams[0]
     for s in streams[1:]:
         out = out.unionByName(s)
     return out
 
 
+def stream_files(spark: SparkSession, path: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet file stream over a folder, or over one file of a folder."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    if name.endswith(".parquet") and not _is_dir(spark, path):
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def publish_to_kafka(records: DataFrame, brokers: str, topic: str | None = None) -> None:
     """Append ``key, value`` records to Kafka (to ``topic`` or each row's ``topic``)."""
     cols = [F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")]
