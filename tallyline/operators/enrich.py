@@ -14,14 +14,18 @@ The join is a union of both inputs followed by a running "last non-null
 update" window, done in two levels so that one very busy sender does not
 end up in a single task:
 
-1. Each key's timeline is split into ranges of ``range_seconds``. For every
+1. Each key's timeline is split into ranges of ``range_s`` seconds. For every
    ``(key, range)`` holding messages, a small window over the grid of
    ``(key, range)`` rows finds the last update of all earlier ranges (the
    *carry-in*). Its size per key is bounded by the number of ranges, not by
    the number of messages.
 2. Messages, the updates of their range and the carry-in row are windowed
    per ``(key, range)``; the busiest sender is spread over as many tasks as
-   it has ranges.
+   it has ranges. Keyless messages, which never match, are salted over many
+   groups so that a flood of them cannot form one hot group either.
+
+Messages are shuffled once in full; the carry-in grid reads only keys and
+times, and redelivered copies are dropped inside the window's partitions.
 """
 
 from __future__ import annotations
@@ -38,14 +42,18 @@ MIN_BIGINT = -(2 ** 63)
 DEFAULT_INTERVAL_S = 5.0
 DEFAULT_RANGE_S = 10.0
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_KEYLESS_SPREAD = 256
 
 _UPDATE = "struct<name:string,b:bigint,offset:bigint>"
 
 
 def messages_of(records: DataFrame) -> DataFrame:
-    """Distinct message records: ``partition, offset, key, value, timestamp``."""
-    return distinct_records(records.select("topic", "partition", "offset", "key", "value",
-                                           "timestamp")).drop("topic")
+    """Distinct message records: ``partition, offset, key, value, timestamp``.
+
+    A messages topic holds one topic, so ``(partition, offset)`` names a record.
+    """
+    return distinct_records(records.select("partition", "offset", "key", "value",
+                                           "timestamp"))
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
@@ -68,12 +76,20 @@ def _bucketed(df: DataFrame, interval_us: int, range_buckets: int) -> DataFrame:
 
 def enrich_as_of(messages: DataFrame, updates: DataFrame,
                  interval_s: float = DEFAULT_INTERVAL_S,
-                 range_s: float = DEFAULT_RANGE_S) -> DataFrame:
+                 range_s: float = DEFAULT_RANGE_S,
+                 keyless_spread: int = DEFAULT_KEYLESS_SPREAD) -> DataFrame:
     """Name each message as of its bucket.
 
-    ``messages``: distinct ``partition, offset, key, value, timestamp``.
-    ``updates``: keyed changelog records ``key, value, offset, timestamp``.
-    Returns ``partition, offset, uid, msg, name, date, known``.
+    ``messages``: message records ``partition, offset, key, value, timestamp``
+    (redelivered copies allowed). ``updates``: changelog records ``key,
+    value, offset, timestamp``. Returns one row per message: ``partition,
+    offset, uid, msg, name, date, known``.
+
+    The messages are shuffled once, for the level-2 window; the level-1 grid
+    reads only their keys and times. Copies of a message land next to each
+    other there and are dropped inside the window's partitions. Messages
+    without a key can never match, so they are spread over
+    ``keyless_spread`` groups per range instead of forming one.
     """
     interval_us = max(1, int(round(interval_s * MICROS)))
     range_buckets = max(1, int(round(range_s * MICROS)) // interval_us)
@@ -84,12 +100,10 @@ def enrich_as_of(messages: DataFrame, updates: DataFrame,
                   interval_us, range_buckets)
     upd = F.struct(stored_name("value").alias("name"), F.col("b"), F.col("offset"))
 
-    keyed_m = m.where(F.col("key").isNotNull())
-
     # Level 1: per (key, range) with messages, the last update of earlier ranges.
     last_in_range = (u.groupBy("key", "r")
                       .agg(F.max_by(upd, F.struct("b", "offset")).alias("upd")))
-    message_ranges = keyed_m.select("key", "r").distinct()
+    message_ranges = m.where(F.col("key").isNotNull()).select("key", "r").distinct()
     grid = (message_ranges.select("key", "r", F.lit(0).alias("side"),
                                   F.lit(None).cast(_UPDATE).alias("upd"))
             .unionByName(last_in_range.select("key", "r", F.lit(1).alias("side"), "upd")))
@@ -102,32 +116,33 @@ def enrich_as_of(messages: DataFrame, updates: DataFrame,
                  .drop("side"))
 
     # Level 2: messages, same-range updates and the carry-in, windowed per (key, range).
-    payload = "partition INT, value STRING, timestamp TIMESTAMP"
-    none_payload = [F.lit(None).cast(t).alias(c) for c, t in
-                    (p.split() for p in payload.split(", "))]
-    rows = (keyed_m.select("key", "r", "b", F.lit(2).alias("side"), "offset",
-                           "partition", "value", "timestamp",
-                           F.lit(None).cast(_UPDATE).alias("upd"))
-            .unionByName(u.select("key", "r", "b", F.lit(1).alias("side"), "offset",
-                                  *none_payload, upd.alias("upd")))
-            .unionByName(carry.select("key", "r", F.lit(MIN_BIGINT).alias("b"),
-                                      F.lit(0).alias("side"), F.lit(MIN_BIGINT).alias("offset"),
-                                      *none_payload, "upd")))
-    running = (Window.partitionBy("key", "r").orderBy("b", "side", "offset")
+    none_payload = [F.lit(None).cast("int").alias("partition"),
+                    F.lit(None).cast("string").alias("value"),
+                    F.lit(None).cast("timestamp").alias("timestamp")]
+    spread = F.when(F.col("key").isNull(),
+                    F.pmod(F.xxhash64("partition", "offset"), F.lit(keyless_spread))
+                    ).otherwise(F.lit(0)).cast("int")
+    rows = (m.select("key", "r", spread.alias("salt"), "b", F.lit(2).alias("side"), "offset",
+                     "partition", "value", "timestamp",
+                     F.lit(None).cast(_UPDATE).alias("upd"))
+            .unionByName(u.select("key", "r", F.lit(0).alias("salt"), "b",
+                                  F.lit(1).alias("side"), "offset", *none_payload,
+                                  upd.alias("upd")))
+            .unionByName(carry.select("key", "r", F.lit(0).alias("salt"),
+                                      F.lit(MIN_BIGINT).alias("b"), F.lit(0).alias("side"),
+                                      F.lit(MIN_BIGINT).alias("offset"), *none_payload, "upd")))
+    running = (Window.partitionBy("key", "r", "salt").orderBy("b", "side", "offset")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    named = (rows.select("key", "side", "offset", "partition", "value", "timestamp",
-                         F.last("upd", ignorenulls=True).over(running).alias("found"))
-                 .where(F.col("side") == 2))
-
-    keyed_out = named.select(
+    named = (rows.select("key", "r", "salt", "side", "offset", "partition", "value",
+                         "timestamp", F.last("upd", ignorenulls=True).over(running).alias("found"))
+                 .where(F.col("side") == 2)
+                 .drop("side")
+                 # Copies are equal rows in one window partition: no new shuffle.
+                 .distinct())
+    return named.select(
         "partition", "offset", F.col("key").alias("uid"), F.col("value").alias("msg"),
         fallback_name(F.col("found.name"), F.col("key")).alias("name"),
         F.col("timestamp").alias("date"), F.col("found").isNotNull().alias("known"))
-    keyless_out = m.where(F.col("key").isNull()).select(
-        "partition", "offset", F.col("key").alias("uid"), F.col("value").alias("msg"),
-        fallback_name(F.lit(None).cast("string"), F.col("key")).alias("name"),
-        F.col("timestamp").alias("date"), F.lit(False).alias("known"))
-    return keyed_out.unionByName(keyless_out)
 
 
 def history_enrich(message_records: DataFrame, name_records: DataFrame,
@@ -137,15 +152,13 @@ def history_enrich(message_records: DataFrame, name_records: DataFrame,
 
     ``partition, offset, uid, msg, name, date``.
     """
-    return enrich_as_of(messages_of(message_records), name_records, interval_s,
-                        range_s).drop("known")
+    return enrich_as_of(message_records, name_records, interval_s, range_s).drop("known")
 
 
 def asof_enrich(message_records: DataFrame, name_records: DataFrame,
                 range_s: float = DEFAULT_RANGE_S) -> DataFrame:
     """Each message with the name as of its own timestamp (ties by offset)."""
-    return enrich_as_of(messages_of(message_records), name_records, 1e-6,
-                        range_s).drop("known")
+    return enrich_as_of(message_records, name_records, 1e-6, range_s).drop("known")
 
 
 def feed_lines(message_records: DataFrame, name_records: DataFrame,

@@ -55,14 +55,16 @@ def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def distinct_records(records: DataFrame, id_cols: list[str] | None = None) -> DataFrame:
-    """One row per record id (by default ``topic, partition, offset``).
-
-    Rows that share an id are copies of one redelivered record, so keeping
-    any one of them is exact. Spark plans this as a partial aggregate, which
-    combines copies inside each task before the shuffle.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """One row per record: redelivered copies collapse into one.
+
+    Rows that share ``(topic, partition, offset)`` are identical copies, so
+    dropping duplicate rows over any projection that keeps those columns is
+    exact. Spark plans it as a hash aggregate with map-side combining and
+    no aggregation buffer (a ``dropDuplicates`` on the id alone would keep
+    the other columns with ``first`` and fall back to sorting whole rows).
     """
-    return records.dropDuplicates(id_cols or RECORD_ID)
+    return records.distinct()
 
 
 def keyed_records(records: DataFrame) -> DataFrame:

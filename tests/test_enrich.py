@@ -61,7 +61,7 @@ def test_as_of_matches_brute_force(spark, seed, interval, range_s):
     messages, updates = _random_case(seed)
     m = spark.createDataFrame(messages, RECORD_SCHEMA)
     u = spark.createDataFrame(updates, RECORD_SCHEMA)
-    got = enrich.enrich_as_of(enrich.messages_of(m), u, interval, range_s).collect()
+    got = enrich.enrich_as_of(m, u, interval, range_s).collect()
     want = _brute_force(messages, updates, interval)
     assert len(got) == len(want)
     for r in got:
