@@ -1,7 +1,8 @@
 """Table, text and topic sources, landing and publishing."""
 
 from tallyline.sources.landing import (cleaned_register, land_if_absent, land_register,
-                                       read_utf16_register, target_exists)
+                                       land_utf16_register, read_utf16_register,
+                                       target_exists)
 from tallyline.sources.tables import (RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA,
                                       distinct_records, keyed_records, read_records,
                                       read_register, read_register_text, read_table)
@@ -9,7 +10,8 @@ from tallyline.sources.topics import (decode_kafka_records, kafka_stream, publis
                                       publish_to_table, replay_stream)
 
 __all__ = [
-    "cleaned_register", "land_if_absent", "land_register", "read_utf16_register",
+    "cleaned_register", "land_if_absent", "land_register", "land_utf16_register",
+    "read_utf16_register",
     "target_exists", "RECORD_COLUMNS", "RECORD_ID", "RECORD_SCHEMA", "distinct_records",
     "keyed_records", "read_records", "read_register", "read_register_text", "read_table",
     "decode_kafka_records", "kafka_stream", "publish_to_kafka", "publish_to_table",
