@@ -15,10 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions import stored_name
+from tallyline.functions import floor_div, stored_name
 from tallyline.sources.tables import distinct_records, keyed_records
 
 SNAPSHOT_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
+MICROS = 1_000_000
+MAX_BIGINT = 2 ** 63 - 1
 
 
 def changelog(records: DataFrame) -> DataFrame:
@@ -65,19 +67,33 @@ def names_as_of(records: DataFrame, as_of) -> DataFrame:
             .select("key", stored_name("r.value").alias("name"), "r.timestamp", "r.offset"))
 
 
-def name_validity_intervals(records: DataFrame) -> DataFrame:
+def name_validity_intervals(records: DataFrame, range_s: float = 3600.0) -> DataFrame:
     """Each record's name with the span it was current.
 
     Per key, records are ordered by ``(timestamp, offset)``; ``valid_to`` is
-    the next record's timestamp (null for the last). The window is
-    partitioned by key and streams through each key's sorted records,
-    spilling to disk for a key with a very long history.
+    the next record's timestamp (null for the last). A key with a very long
+    history is cut into time ranges of ``range_s`` seconds: a small window
+    over the ``(key, range)`` grid finds the first timestamp of each next
+    range, which is appended to its range as an end marker, and the
+    ``lead`` runs per ``(key, range)``. No key's whole history has to fit
+    in one task.
     """
-    by_key = Window.partitionBy("key").orderBy("timestamp", "offset")
-    return (changelog(records)
-            .select("key", "offset", stored_name("value").alias("name"),
-                    F.col("timestamp").alias("valid_from"),
-                    F.lead("timestamp").over(by_key).alias("valid_to")))
+    range_us = max(1, int(round(range_s * MICROS)))
+    log = changelog(records).select(
+        "key", "offset", stored_name("value").alias("name"), "timestamp",
+        floor_div(F.unix_micros("timestamp"), range_us).alias("r"))
+    firsts = log.groupBy("key", "r").agg(F.min("timestamp").alias("first_ts"))
+    following = Window.partitionBy("key").orderBy("r")
+    markers = (firsts.select("key", "r", F.lead("first_ts").over(following).alias("timestamp"))
+                     .where(F.col("timestamp").isNotNull())
+                     .select("key", F.lit(MAX_BIGINT).alias("offset"),
+                             F.lit(None).cast("string").alias("name"), "timestamp", "r",
+                             F.lit(True).alias("marker")))
+    rows = log.withColumn("marker", F.lit(False)).unionByName(markers)
+    in_range = Window.partitionBy("key", "r").orderBy("timestamp", "offset")
+    return (rows.select("key", "offset", "name", F.col("timestamp").alias("valid_from"),
+                        F.lead("timestamp").over(in_range).alias("valid_to"), "marker")
+                .where(~F.col("marker")).drop("marker"))
 
 
 def merge_latest(stored: DataFrame, updates: DataFrame) -> DataFrame:

@@ -36,9 +36,13 @@ def counted_records(records: DataFrame) -> DataFrame:
 
 
 def record_word_counts(records: DataFrame) -> DataFrame:
-    """``partition, offset, words`` for each distinct record; null value gives null."""
-    return distinct_records(records.select(*RECORD_ID, "value")).select(
-        "partition", "offset", space_word_count("value").alias("words"))
+    """``partition, offset, words`` for each distinct record; null value gives null.
+
+    Words are counted before copies are dropped, so the shuffle carries ids
+    and counts rather than the text.
+    """
+    counted = records.select(*RECORD_ID, space_word_count("value").alias("words"))
+    return distinct_records(counted).select("partition", "offset", "words")
 
 
 def _window_range(pane: Column, pane_us: int, length_us: int, slide_us: int) -> Column:
