@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import console, enrich, names, register, words
+from tallyline.operators import console, enrich, names, quality, register, words
 from tallyline.session import new_work_dir
 from tallyline.sources import land_register, read_records, read_register, read_table
 
@@ -252,6 +252,27 @@ def publish_console_lines(spark: SparkSession, data_dir: str,
                                          f"{target}/records", f"{target}/rejects")
 
 
+# Data quality -----------------------------------------------------------------------
+
+TOPIC_TABLES = ("message_records", "name_records", "word_records")
+
+
+def topic_partition_health(spark: SparkSession, data_dir: str,
+                           late_after_s: float = 0.0) -> DataFrame:
+    """Per topic partition of all landed topics: copies, retries, gaps and late arrivals."""
+    tables = [read_records(spark, data_dir, t) for t in TOPIC_TABLES]
+    records = tables[0]
+    for t in tables[1:]:
+        records = records.unionByName(t)
+    return quality.topic_partition_health(records, late_after_s)
+
+
+def register_line_quality(spark: SparkSession, data_dir: str,
+                          index: int = register.DEFAULT_FIELD) -> DataFrame:
+    """Per register file: blank, NUL-bearing, short, parsed, unparsed and repeated lines."""
+    return quality.register_line_quality(_register(spark, data_dir), index)
+
+
 def _utc(text: str):
     from datetime import datetime, timezone
 
