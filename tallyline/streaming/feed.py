@@ -22,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,47 +63,56 @@ def _label_key(key: tuple, chunks: Iterator[pd.DataFrame],
                state: GroupState) -> Iterator[pd.DataFrame]:
     """Label one key's messages of this micro-batch and advance its state."""
     (k,) = key
-    pdf = pd.concat(list(chunks), ignore_index=True)
-    pdf = pdf.drop_duplicates(subset=["side", "partition", "offset"])
-    pdf = pdf.sort_values(["b", "side", "offset"], kind="mergesort", ignore_index=True)
+    parts = list(chunks)
+    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    side = pdf["side"].to_numpy()
+    b = pdf["b"].to_numpy()
+    off = pdf["offset"].to_numpy()
+    part = pdf["partition"].to_numpy()
+    # Order by (bucket, updates first, offset); copies of a record end up adjacent.
+    order = np.lexsort((part, off, side, b))
+    side, b, off, part = side[order], b[order], off[order], part[order]
+    keep = np.ones(len(order), dtype=bool)
+    keep[1:] = (side[1:] != side[:-1]) | (off[1:] != off[:-1]) | (part[1:] != part[:-1])
+    order, side, b, off, part = order[keep], side[keep], b[keep], off[keep], part[keep]
+    values = pdf["value"].to_numpy(dtype=object)[order]
 
     if state.exists:
         s_name, s_b, s_off = state.get
     else:
         s_name, s_b, s_off = None, None, None
 
-    is_update = pdf["side"] == UPDATE_SIDE
-    updates = pdf[is_update]
-    # Batch updates come in increasing (b, offset) order; carry the latest forward.
-    latest_name = pdf["value"].fillna("").where(is_update).ffill()
-    latest_b = pdf["b"].where(is_update).ffill()
-    latest_off = pdf["offset"].where(is_update).ffill()
-    seen = latest_b.notna()
+    is_update = side == UPDATE_SIDE
+    # Index of the latest batch update at or before each row (-1 when none yet).
+    last_upd = np.maximum.accumulate(np.where(is_update, np.arange(len(side)), -1))
+    seen = last_upd >= 0
+    lu = np.where(seen, last_upd, 0)
     if s_b is None:
         newer = seen
     else:
-        newer = seen & ((latest_b > s_b) | ((latest_b == s_b) & (latest_off > s_off)))
-    current = latest_name.where(newer, s_name)
-
-    messages = pdf[~is_update]
-    fallback = "? " + ("null" if k is None else str(k))
-    names = current[~is_update].where(current[~is_update].notna(), fallback)
-    out = pd.DataFrame({
-        "partition": messages["partition"].astype("int32"),
-        "offset": messages["offset"].astype("int64"),
+        newer = seen & ((b[lu] > s_b) | ((b[lu] == s_b) & (off[lu] > s_off)))
+    upd_names = np.array(["" if v is None or v != v else v for v in values[lu]], dtype=object) \
+        if len(lu) else np.array([], dtype=object)
+    fallback = s_name if s_name is not None else "? " + ("null" if k is None else str(k))
+    names = np.where(newer, upd_names, fallback)
+
+    msg = ~is_update
+    rows = order[msg]
+    yield pd.DataFrame({
+        "partition": part[msg].astype("int32"),
+        "offset": off[msg].astype("int64"),
         "uid": k,
-        "msg": messages["value"],
-        "name": names.astype(object),
-        "timestamp": messages["timestamp"],
+        "msg": values[msg],
+        "name": names[msg],
+        "timestamp": pdf["timestamp"].to_numpy()[rows],
     })
 
-    if len(updates):
-        last = updates.iloc[-1]
-        last_b, last_off = int(last["b"]), int(last["offset"])
+    if is_update.any():
+        i = np.flatnonzero(is_update)[-1]
+        last_b, last_off = int(b[i]), int(off[i])
         if s_b is None or (last_b, last_off) > (s_b, s_off):
-            value = last["value"]
-            state.update((("" if value is None or pd.isna(value) else value), last_b, last_off))
-    yield out
+            v = values[i]
+            state.update(("" if v is None or v != v else v, last_b, last_off))
 
 
 def labelled_messages(tagged: DataFrame) -> DataFrame:
