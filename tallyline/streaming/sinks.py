@@ -67,3 +67,12 @@ def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
     value_cols = [c for c in batches.columns if c not in keys and c != BATCH_COL]
     last = F.max_by(F.struct(*value_cols), F.col(BATCH_COL)).alias("v")
     return batches.groupBy(*keys).agg(last).select(*keys, *[F.col(f"v.{c}") for c in value_cols])
+
+
+def state_at(batches: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Every key's value as it stood after micro-batch ``batch_id``.
+
+    The state snapshot of a changelog sink, unchanged keys included: per
+    key, the row of the greatest batch id not after ``batch_id``.
+    """
+    return latest_per_key(batches.where(F.col(BATCH_COL) <= F.lit(batch_id)), keys)

@@ -70,3 +70,17 @@ def test_running_report_counts_each_line_once(spark, scratch):
     want = register.subset_report(whole, "PEUGEOT", 2).first()
     assert (last["count_all"], last["count_match"], last["avg_match"], last["avg_all"]) == \
         (want["count_all"], want["count_match"], want["avg_match"], want["avg_all"]) == (4, 3, 1.0, 4 / 3)
+
+
+def test_state_at_each_batch_keeps_unchanged_keys(spark, scratch):
+    from tallyline.streaming.sinks import state_at
+
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    _write_records(spark, src, "b0", [("A", "a1", "trigrams", 0, 0, 1), ("B", "b1", "trigrams", 1, 0, 2)])
+    _write_records(spark, src, "b1", [("A", "a2", "trigrams", 0, 1, 3)])
+    state = names.name_state(replay_stream(spark, f"{src}/*", 1))
+    run_until_done(start(state, ck, batch_sink=out, output_mode="update"))
+    batches = read_batches(spark, out, "key STRING, name STRING, offset BIGINT")
+    first = {r["key"]: r["name"] for r in state_at(batches, ["key"], 0).collect()}
+    second = {r["key"]: r["name"] for r in state_at(batches, ["key"], 1).collect()}
+    assert first == {"A": "a1", "B": "b1"} and second == {"A": "a2", "B": "b1"}
