@@ -141,8 +141,61 @@ def report_lines(report: DataFrame) -> DataFrame:
                  F.coalesce(F.col("r.text"), F.lit("null"))).alias("line"))
 
 
+AUTOMATON_MIN_KEYWORDS = 64
+
+
+def _keyword_hits_in_scan(lines: DataFrame, words: list[str]) -> DataFrame:
+    """``x, kw_index`` rows: one per line (index -1) and one per keyword it contains.
+
+    Every keyword is tested with ``contains`` inside the scan (JVM, code
+    generated); cost grows with the number of keywords times line length.
+    """
+    kw = F.array(*[F.lit(k) for k in words])
+    hits = F.filter(F.sequence(F.lit(0), F.lit(len(words) - 1)),
+                    lambda i: F.col("line").contains(F.get(kw, i)))
+    return lines.select("x", F.explode(F.concat(F.array(F.lit(-1)), hits)).alias("kw_index"))
+
+
+def _keyword_hits_automaton(lines: DataFrame, words: list[str]) -> DataFrame:
+    """The same rows as :func:`_keyword_hits_in_scan`, found with an Aho-Corasick automaton.
+
+    The automaton is built once per task from the keyword list and finds
+    every (also overlapping) keyword in one pass over a line, so the cost
+    no longer grows with the number of keywords. Lines travel to Python as
+    Arrow batches and the numbers are repeated with Arrow's ``take``, which
+    keeps nulls and NaN apart.
+    """
+    from tallyline.session import ship_package
+
+    ship_package(lines.sparkSession)
+    keyword_list = list(words)
+
+    def find(batches):
+        import ahocorasick
+        import pyarrow as pa
+
+        automaton = ahocorasick.Automaton()
+        for i, word in enumerate(keyword_list):
+            automaton.add_word(word, i)
+        automaton.make_automaton()
+        for batch in batches:
+            rows, hits = [], []
+            for r, line in enumerate(batch.column(0).to_pylist()):
+                rows.append(r)
+                hits.append(-1)
+                if line:
+                    for i in {i for _end, i in automaton.iter(line)}:
+                        rows.append(r)
+                        hits.append(i)
+            x = batch.column(1).take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([x, pa.array(hits, pa.int32())],
+                                             names=["x", "kw_index"])
+
+    return lines.select("line", "x").mapInArrow(find, "x DOUBLE, kw_index INT")
+
+
 def keyword_reports(raw: DataFrame, keywords: Iterable[str],
-                    index: int = DEFAULT_FIELD) -> DataFrame:
+                    index: int = DEFAULT_FIELD, matcher: str = "auto") -> DataFrame:
     """The subset report for many keywords in one pass over the register.
 
     One row per distinct keyword: ``keyword, count_match, value_count,
@@ -150,21 +203,20 @@ def keyword_reports(raw: DataFrame, keywords: Iterable[str],
     list inside the scan (a line may match several keywords); the matches are
     exploded and aggregated per keyword with map-side combining, and the
     whole-register figures come from the same pass. Keywords that match
-    nothing still get a row.
+    nothing still get a row. ``matcher`` picks how lines are tested:
+    ``"scan"`` (built-in ``contains`` per keyword), ``"automaton"``
+    (Aho-Corasick over Arrow batches) or ``"auto"`` (the automaton from
+    ``AUTOMATON_MIN_KEYWORDS`` keywords on).
     """
     words = list(dict.fromkeys(k for k in keywords if k is not None))
     if not words:
         raise ValueError("keyword_reports needs at least one keyword")
     spark = raw.sparkSession
     lines = measured_lines(raw, index, keep=())
-    kw = F.array(*[F.lit(k) for k in words])
-    # Index -1 stands for "every line" and gives the whole-register figures.
-    tagged = lines.select(
-        "x",
-        F.explode(F.concat(F.array(F.lit(-1)),
-                           F.filter(F.sequence(F.lit(0), F.lit(len(words) - 1)),
-                                    lambda i: F.col("line").contains(F.get(kw, i))))
-                  ).alias("kw_index"))
+    use_automaton = matcher == "automaton" or (
+        matcher == "auto" and len(words) >= AUTOMATON_MIN_KEYWORDS)
+    tagged = (_keyword_hits_automaton(lines, words) if use_automaton
+              else _keyword_hits_in_scan(lines, words))
     per_index = tagged.groupBy("kw_index").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count("x").alias("n_values"),
         F.avg("x").alias("mean"))

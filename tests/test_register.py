@@ -110,3 +110,21 @@ def test_landing_twice_changes_nothing(spark, raw, scratch):
     again = land_register(raw.limit(1), target).collect()
     assert sorted(first) == sorted(again) and len(first) == len(LINES)
     assert all("\x00" not in r["line"] for r in first)
+
+
+def test_keyword_matchers_agree(spark, raw):
+    extra = [(100, "f.tsv", 101, "PEUGEOT-VOLT\t" + "\t".join(["x"] * 20) + "\tNaN"),
+             (101, "f.tsv", 102, "EX-PEUGEOT\tdéjà\t" + "\t".join(["x"] * 19) + "\t7")]
+    lines = raw.unionByName(spark.createDataFrame(extra, raw.schema))
+    keywords = ["PEUGEOT", "PEUGEOT-VOLT", "EOT", "déjà", "FORD", "ZZZ", "x\tx"]
+    scan = {r["keyword"]: r for r in register.keyword_reports(lines, keywords, matcher="scan").collect()}
+    auto = {r["keyword"]: r for r in
+            register.keyword_reports(lines, keywords, matcher="automaton").collect()}
+    assert set(scan) == set(auto) == set(keywords)
+    for k in keywords:
+        a, b = scan[k], auto[k]
+        assert (a["count_match"], a["value_count"], a["count_all"]) == \
+            (b["count_match"], b["value_count"], b["count_all"]), k
+        for col in ("avg_match", "avg_all"):
+            assert (a[col] is None and b[col] is None) or str(a[col]) == str(b[col]), (k, col)
+    assert scan["PEUGEOT"]["count_match"] == 8 and scan["EOT"]["count_match"] == 8
