@@ -141,19 +141,20 @@ def report_lines(report: DataFrame) -> DataFrame:
                  F.coalesce(F.col("r.text"), F.lit("null"))).alias("line"))
 
 
-AUTOMATON_MIN_KEYWORDS = 64
+AUTOMATON_MIN_KEYWORDS = 24
 
 
 def _keyword_hits_in_scan(lines: DataFrame, words: list[str]) -> DataFrame:
     """``x, kw_index`` rows: one per line (index -1) and one per keyword it contains.
 
     Every keyword is tested with ``contains`` inside the scan (JVM, code
-    generated); cost grows with the number of keywords times line length.
+    generated, no lambdas); cost grows with the number of keywords times
+    line length.
     """
-    kw = F.array(*[F.lit(k) for k in words])
-    hits = F.filter(F.sequence(F.lit(0), F.lit(len(words) - 1)),
-                    lambda i: F.col("line").contains(F.get(kw, i)))
-    return lines.select("x", F.explode(F.concat(F.array(F.lit(-1)), hits)).alias("kw_index"))
+    line = F.col("line")
+    hits = F.array(F.lit(-1), *[F.when(line.contains(k), F.lit(i)) for i, k in enumerate(words)])
+    return (lines.select("x", F.explode(hits).alias("kw_index"))
+                 .where(F.col("kw_index").isNotNull()))
 
 
 def _keyword_hits_automaton(lines: DataFrame, words: list[str]) -> DataFrame:
@@ -293,8 +294,8 @@ def distinct_upper_makes(raw: DataFrame) -> list[str]:
     makes = (nonblank(clean_lines(raw, keep=()))
              .select(make_of("line").alias("make"))
              .where(has_visible_char(F.col("make")) & (F.col("make") == F.upper("make")))
-             .distinct().orderBy("make"))
-    return [r["make"] for r in makes.collect()]
+             .distinct())
+    return sorted(r["make"] for r in makes.collect())
 
 
 def value_counts(values: DataFrame, col: str = "n") -> DataFrame:
