@@ -19,13 +19,50 @@ from tallyline.session import checkpoint_root
 TABLE_SCHEMA = "key STRING, name STRING, offset BIGINT, timestamp TIMESTAMP, bucket INT"
 
 
+BUCKETS_FILE = "_buckets"
+
+
 class NameTable:
-    """Current names per key, stored at ``path``."""
+    """Current names per key, stored at ``path``.
+
+    The bucket count is part of the stored layout: it is chosen when the
+    table is created (by default the session's shuffle partitions) and kept
+    in a ``_buckets`` file that later upserts read back.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets
+        stored = self._stored_buckets()
+        if stored is not None:
+            self.buckets = stored
+        else:
+            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def _fs_path(self, name: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
+
+    def _stored_buckets(self) -> int | None:
+        fs, p = self._fs_path(BUCKETS_FILE)
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            return int(reader.readLine().strip())
+        finally:
+            stream.close()
+
+    def _store_buckets(self) -> None:
+        fs, p = self._fs_path(BUCKETS_FILE)
+        stream = fs.create(p, True)
+        try:
+            stream.write(bytearray(str(self.buckets).encode("ascii")))
+        finally:
+            stream.close()
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket",
@@ -39,6 +76,7 @@ class NameTable:
     def create(self, rows: DataFrame) -> None:
         """Write the initial table from ``key, name, offset, timestamp`` rows."""
         self._write(self._with_bucket(rows), "errorifexists")
+        self._store_buckets()
 
     def stored(self) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)

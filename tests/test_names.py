@@ -76,3 +76,13 @@ def test_validity_intervals_across_ranges(spark):
         assert got[off][1] == (want_to.replace(tzinfo=None) if want_to else None) or \
             (got[off][1] is not None and want_to is not None
              and got[off][1].timestamp() == want_to.timestamp()), off
+
+
+def test_upsert_keeps_the_stored_bucket_count(spark, scratch):
+    df = spark.createDataFrame(ROWS, RECORD_SCHEMA)
+    rows = names.as_name_rows(names.changelog(df))
+    NameTable(spark, f"{scratch}/t", buckets=3).create(rows.limit(0).unionByName(rows.limit(2)))
+    reopened = NameTable(spark, f"{scratch}/t", buckets=50)
+    assert reopened.buckets == 3
+    reopened.upsert(rows)
+    assert sorted(reopened.read().collect()) == sorted(names.merge_latest(rows.limit(0), rows).collect())
