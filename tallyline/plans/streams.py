@@ -50,14 +50,16 @@ def _topic(spark: SparkSession, data_dir: str, table: str, max_files: int | None
 # Words -----------------------------------------------------------------------------
 
 def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = None,
-                       length: str = "20 seconds", slide: str = "5 seconds") -> DataFrame:
+                       length: str = "20 seconds", slide: str = "5 seconds",
+                       files_per_batch: int | None = None) -> DataFrame:
     """Live words per 20 s window sliding by 5 s; returns each window's final total.
 
     Each micro-batch writes the windows it changed; the final table keeps
     the latest total per window.
     """
     run = _run(spark, "sliding_word_total", root)
-    totals = words.sliding_word_totals(_topic(spark, data_dir, "word_records"), length, slide)
+    totals = words.sliding_word_totals(_topic(spark, data_dir, "word_records", files_per_batch),
+                                       length, slide)
     run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
@@ -135,16 +137,18 @@ def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = N
 # Feed ------------------------------------------------------------------------------
 
 def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
-                 interval_s: float = 5.0) -> DataFrame:
+                 interval_s: float = 5.0, files_per_batch: int | None = None) -> DataFrame:
     """Label every message with its sender's name from the names stream and print-ready lines.
 
     Runs the feed (keyed state, exactly-once file sink) and the name-update
     preview on one checkpoint folder. Returns ``partition, offset, uid, msg,
-    name, date, line`` for every message.
+    name, date, line`` for every message. ``files_per_batch`` caps how many
+    landed files of each topic one micro-batch reads, which bounds the rows
+    one key brings to the state function.
     """
     run = _run(spark, "message_feed", root)
-    msgs = _topic(spark, data_dir, "message_records")
-    upd = _topic(spark, data_dir, "name_records")
+    msgs = _topic(spark, data_dir, "message_records", files_per_batch)
+    upd = _topic(spark, data_dir, "name_records", files_per_batch)
     out = feed.message_feed(msgs, upd, interval_s)
     run_until_done(start(out, run.checkpoint, sink=run.output()))
     name_update_preview(spark, data_dir, run.output("preview"))
