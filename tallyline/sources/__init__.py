@@ -6,7 +6,8 @@ from tallyline.sources.landing import (cleaned_register, land_if_absent, land_re
 from tallyline.sources.tables import (RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA,
                                       distinct_records, inline_values, keyed_records,
                                       read_records,
-                                      read_register, read_register_text, read_table)
+                                      first_text_lines, read_register, read_register_text,
+                                      read_table)
 from tallyline.sources.topics import (decode_kafka_records, kafka_stream, publish_to_kafka,
                                       publish_to_table, replay_stream)
 
@@ -14,7 +15,7 @@ __all__ = [
     "cleaned_register", "land_if_absent", "land_register", "land_utf16_register",
     "read_utf16_register",
     "target_exists", "RECORD_COLUMNS", "RECORD_ID", "RECORD_SCHEMA", "distinct_records",
-    "inline_values", "keyed_records", "read_records", "read_register", "read_register_text", "read_table",
+    "first_text_lines", "inline_values", "keyed_records", "read_records", "read_register", "read_register_text", "read_table",
     "decode_kafka_records", "kafka_stream", "publish_to_kafka", "publish_to_table",
     "replay_stream",
 ]

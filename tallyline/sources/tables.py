@@ -41,19 +41,27 @@ def read_register(spark: SparkSession, data_dir: str, name: str = "emission_line
 def read_register_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a raw register text file (any Hadoop URI) as register lines.
 
-    ``line_id`` follows file order: the file, then the byte offset of the
-    split, then the position inside the split. ``line_no`` is left null
-    because a split does not know how many lines came before it.
+    Returns ``line_id, file_name, line_no, value, block_start, row_in_split``.
+    File order is ``(file_name, block_start, row_in_split)``: the split's
+    byte offset, then the position inside the split. ``line_id`` is unique
+    but only rises with that order inside one split, and ``line_no`` is
+    null because a split does not know how many lines came before it.
     """
+    row = F.monotonically_increasing_id() - F.shiftleft(
+        F.spark_partition_id().cast("bigint"), 33)
     raw = spark.read.text(path).select(
         "value",
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
-        F.monotonically_increasing_id().alias("in_split"))
-    return raw.select(
-        F.xxhash64("file_name", "block_start", "in_split").alias("line_id"),
-        "file_name", F.lit(None).cast("bigint").alias("line_no"), "value",
-        "block_start", "in_split")
+        F.monotonically_increasing_id().alias("line_id"),
+        row.alias("row_in_split"))
+    return raw.select("line_id", "file_name", F.lit(None).cast("bigint").alias("line_no"),
+                      "value", "block_start", "row_in_split")
+
+
+def first_text_lines(lines: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` lines of text read by :func:`read_register_text`, in file order."""
+    return lines.orderBy("file_name", "block_start", "row_in_split").limit(n)
 
 
 def read_records(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -37,3 +37,36 @@ def test_land_if_absent_treats_empty_folder_as_present(spark, scratch):
     assert land_if_absent(df, f"{scratch}/empty") is False
     assert os.listdir(f"{scratch}/empty") == []
     assert land_if_absent(df, f"{scratch}/fresh") is True
+
+
+def test_text_register_in_file_order(spark, scratch):
+    from tallyline.operators import register
+    from tallyline.sources import first_text_lines, read_register_text
+
+    os.makedirs(f"{scratch}/txt")
+    lines = [f"{i}\tmake{i % 3}\t{i}" for i in range(50)] + ["", "\t\t"]
+    with open(f"{scratch}/txt/reg.tsv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    raw = read_register_text(spark, f"{scratch}/txt")
+    assert [r["value"] for r in first_text_lines(raw, 3).collect()] == lines[:3]
+    report = register.subset_report(raw, "make1", 2).first()
+    assert (report["count_all"], report["count_match"]) == (50, 17)
+
+
+def test_publish_console_lines_writes_records_and_rejects(spark, scratch):
+    from tallyline.operators.console import publish_console_lines
+
+    # Made-up console input for the test.
+    rows = [(0, "messages", "ABC: hi: there"), (1, "messages", "no colon"), (2, "words", "a:b c"),
+            (3, "trigrams", ":empty key\r"), (4, "trigrams", "")]
+    df = spark.createDataFrame(rows, "entry_id BIGINT, topic STRING, line STRING")
+    out = {r["entry_id"]: r for r in publish_console_lines(
+        df, f"{scratch}/records", f"{scratch}/rejects").collect()}
+    assert (out[0]["key"], out[0]["value"], out[0]["published"]) == ("ABC", " hi: there", True)
+    assert (out[2]["key"], out[2]["value"]) == (None, "a:b c")
+    assert (out[3]["key"], out[3]["value"]) == ("", "empty key\r")
+    assert not out[1]["published"] and not out[4]["published"]
+    published = spark.read.parquet(f"{scratch}/records")
+    assert sorted(r["entry_id"] for r in published.collect()) == [0, 2, 3]
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert sorted(r["entry_id"] for r in rejects.collect()) == [1, 4]
