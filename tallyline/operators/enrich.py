@@ -43,6 +43,8 @@ DEFAULT_INTERVAL_S = 5.0
 DEFAULT_RANGE_S = 10.0
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_KEYLESS_SPREAD = 256
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+DEFAULT_SALTS = 64
 
 _UPDATE = "struct<name:string,b:bigint,offset:bigint>"
 
@@ -57,16 +59,33 @@ def messages_of(records: DataFrame) -> DataFrame:
 
 
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+                salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join ``big`` to a per-key table ``small``, broadcasting it only when proven small.
 
-    ``small`` is counted first (up to ``max_broadcast_rows + 1`` rows). Past
-    that bound the join is a shuffle join, where adaptive execution splits
-    the partitions of a hot key on the ``big`` side.
+    ``small`` is counted first (up to ``max_broadcast_rows + 1`` rows) and
+    broadcast when it fits. Otherwise both sides are shuffled, and keys with
+    more than ``hot_key_rows`` rows in ``big`` are salted: their rows are
+    spread over ``salts`` join keys, and their (single) lookup rows are
+    copied to each. Hot keys are found with one aggregate over the key
+    columns; at most ``count(big) / hot_key_rows`` of them exist, so their
+    list is bounded and broadcast.
     """
     n = small.limit(max_broadcast_rows + 1).count()
-    side = F.broadcast(small) if n <= max_broadcast_rows else small
-    return big.join(side, on, how)
+    if n <= max_broadcast_rows:
+        return big.join(F.broadcast(small), on, how)
+    hot = (big.groupBy(*on).count().where(F.col("count") > hot_key_rows)
+              .select(*on, F.lit(True).alias("_hot")))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    salted_big = (big.join(F.broadcast(hot), on, "left")
+                     .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
+                     .drop("_hot"))
+    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+        F.array(F.lit(0)))
+    salted_small = (small.join(F.broadcast(hot), on, "left")
+                         .withColumn("_salt", F.explode(spread)).drop("_hot"))
+    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
 
 
 def _bucketed(df: DataFrame, interval_us: int, range_buckets: int) -> DataFrame:

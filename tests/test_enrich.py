@@ -119,3 +119,15 @@ def test_feed_batches_and_restart(spark, scratch):
     assert {r["msg"]: r["name"] for r in rows} == EXPECTED
     line = next(r["line"] for r in rows if r["msg"] == "m4")
     assert line.startswith("[") and line.endswith("] ? null: m4")
+
+
+def test_salted_lookup_join_equals_plain_join(spark):
+    # One hot key holds most rows; the lookup side is forced past the broadcast bound.
+    big = spark.createDataFrame([(i, "HOT" if i % 4 else f"k{i % 7}", f"m{i}") for i in range(400)]
+                                + [(1000, None, "keyless")], "id INT, key STRING, msg STRING")
+    small = spark.createDataFrame([("HOT", "Hot Name")] + [(f"k{i}", f"n{i}") for i in range(5)],
+                                  "key STRING, name STRING")
+    salted = enrich.lookup_join(big, small, ["key"], "left", max_broadcast_rows=0,
+                                hot_key_rows=50, salts=8)
+    plain = big.join(small, ["key"], "left")
+    assert sorted(salted.select(*plain.columns).collect(), key=repr) == sorted(plain.collect(), key=repr)
