@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tallyline.operators.register import busiest_make
 from tallyline.session import new_work_dir, table_path
 from tallyline.sources import read_register
-from tallyline.sources.tables import REGISTER_SCHEMA
+from tallyline.operators.words import word_window_totals
+from tallyline.sources.tables import RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
@@ -47,6 +48,13 @@ def _topic(spark: SparkSession, data_dir: str, table: str, max_files: int | None
     return replay_stream(spark, table_path(data_dir, table), max_files)
 
 
+def _seconds(duration: str) -> float:
+    """Seconds in a duration such as ``"20 seconds"`` or ``"1 minute"``."""
+    amount, unit = duration.split()
+    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+    return float(amount) * scale
+
+
 # Words -----------------------------------------------------------------------------
 
 def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -67,20 +75,28 @@ def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = No
 
 def word_late_drops(spark: SparkSession, data_dir: str, root: str | None = None,
                     watermark: str = "1 minute", length: str = "20 seconds",
-                    slide: str = "5 seconds") -> DataFrame:
+                    slide: str = "5 seconds", records_path: str | None = None,
+                    files_per_batch: int | None = None) -> DataFrame:
     """Live word totals with a watermark, per window, beside the totals without one.
 
-    Both streams read the same records; the difference per window is what
-    the watermark dropped as too late. Returns ``window_start, window_end,
-    words`` (kept), ``all_words`` (without a watermark) and ``dropped_words``.
+    The words topic is read as a stream (from ``records_path`` when given,
+    for example landed files in arrival order, else the stored table) with
+    a watermark of ``watermark`` behind the newest record time. A window's
+    records that arrive after the watermark passed its end are dropped.
+    Returns ``window_start, window_end, words`` (kept), ``all_words`` (the
+    same records without a watermark, from the batch window totals) and
+    ``dropped_words``.
     """
     run = _run(spark, "word_late_drops", root)
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
-    kept = words.sliding_word_totals(_topic(spark, data_dir, "word_records"), length, slide,
-                                     watermark=watermark)
+    source = records_path or table_path(data_dir, "word_records")
+    kept = words.sliding_word_totals(replay_stream(spark, source, files_per_batch), length,
+                                     slide, watermark=watermark)
     run_until_done(start(kept, run.checkpoint + "-kept", batch_sink=run.output("kept"),
                          output_mode="update"))
-    every = sliding_word_total(spark, data_dir, run.output("all"), length, slide)
+    # The same records without a watermark: the batch totals give the same figures.
+    every = word_window_totals(spark.read.schema(RECORD_SCHEMA).parquet(source),
+                               _seconds(length), _seconds(slide))
     kept_final = latest_per_key(read_batches(spark, run.output("kept"), schema),
                                 ["window_start"])
     return (every.withColumnRenamed("words", "all_words")
