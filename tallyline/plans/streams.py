@@ -109,14 +109,18 @@ def word_late_drops(spark: SparkSession, data_dir: str, root: str | None = None,
 
 
 def word_total_arrival_time(spark: SparkSession, data_dir: str, root: str | None = None,
-                            length: str = "20 seconds", slide: str = "5 seconds") -> DataFrame:
+                            length: str = "20 seconds", slide: str = "5 seconds",
+                            records_path: str | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Word totals on windows of processing time, as a job on arrival-time batches counts.
 
     Every record is stamped with the time its micro-batch runs; a backlog
-    read at once lands in the same windows.
+    read at once lands in the same windows. ``records_path`` and
+    ``files_per_batch`` let landed files arrive over several micro-batches.
     """
     run = _run(spark, "word_total_arrival_time", root)
-    stamped = words.arrival_time_records(_topic(spark, data_dir, "word_records"))
+    source = records_path or table_path(data_dir, "word_records")
+    stamped = words.arrival_time_records(replay_stream(spark, source, files_per_batch))
     totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival")
     run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
