@@ -124,3 +124,16 @@ def test_date_text_matches_java_date_layout(spark):
     df = spark.createDataFrame([("2026-03-02 08:00:12.345",)], "s string")
     row = df.select(utc_date_text(F.to_timestamp("s")).alias("d")).first()
     assert row["d"] == "Mon Mar 02 08:00:12 UTC 2026"
+
+
+def test_date_text_ignores_the_session_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/New_York", "Asia/Kolkata", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([(1772438412345000,), (-1,), (0,)], "us BIGINT")
+            got = [r["d"] for r in df.select(utc_date_text(F.timestamp_micros("us")).alias("d")).collect()]
+            assert got == ["Mon Mar 02 08:00:12 UTC 2026", "Wed Dec 31 23:59:59 UTC 1969",
+                           "Thu Jan 01 00:00:00 UTC 1970"], zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
