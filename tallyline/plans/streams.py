@@ -139,13 +139,16 @@ def name_state(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = None,
-                        n: int = 10, files_per_batch: int | None = None) -> DataFrame:
+                        n: int = 10, files_per_batch: int | None = None,
+                        records_path: str | None = None) -> DataFrame:
     """The first ``n`` name updates of each micro-batch of the names stream.
 
     ``batch_id, partition, offset, key, name``, as the feed job prints them.
+    ``records_path`` reads landed files instead of the stored table.
     """
     run = _run(spark, "name_update_preview", root)
-    stream = _topic(spark, data_dir, "name_records", files_per_batch)
+    source = records_path or table_path(data_dir, "name_records")
+    stream = replay_stream(spark, source, files_per_batch)
     query = (stream.writeStream.option("checkpointLocation", run.checkpoint)
              .trigger(availableNow=True).foreachBatch(names.preview_writer(run.output(), n))
              .start())
