@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import (delimited_field, floor_div, has_visible_char, java_double,
                                  strip_nul, trim_control)
-from tallyline.sources.tables import RECORD_ID, distinct_records
+from tallyline.sources.tables import RECORD_ID
 
 DEFAULT_OFFSET_RANGE = 10_000
 
@@ -27,23 +27,27 @@ def late_records(records: DataFrame, offset_range: int = DEFAULT_OFFSET_RANGE) -
     ranges of ``offset_range``, so one busy partition is spread over many
     tasks: first the maximum per range and a running maximum over the small
     grid of ranges, then the running maximum inside each range, seeded with
-    the carry-in of all earlier ranges.
+    the carry-in of all earlier ranges. The frame covers strictly lower
+    offsets, so copies of a record get the same result and are dropped
+    inside the window's partitions, without a shuffle of their own.
     """
-    recs = distinct_records(records.select(*RECORD_ID, "key", "value", "timestamp"))
-    t = F.unix_micros("timestamp")
-    rows = recs.withColumn("t", t).withColumn("r", floor_div(F.col("offset"), offset_range))
     part = ["topic", "partition"]
+    rows = (records.select(*RECORD_ID, "key", "value", "timestamp")
+                   .withColumn("t", F.unix_micros("timestamp"))
+                   .withColumn("r", floor_div(F.col("offset"), offset_range)))
     per_range = rows.groupBy(*part, "r").agg(F.max("t").alias("range_max"))
     earlier = (Window.partitionBy(*part).orderBy("r")
                .rowsBetween(Window.unboundedPreceding, -1))
     carry = per_range.select(*part, "r", F.max("range_max").over(earlier).alias("carry"))
     within = (Window.partitionBy(*part, "r").orderBy("offset")
-              .rowsBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(Window.unboundedPreceding, -1))
     seeded = rows.join(carry, [*part, "r"], "left")
     newest_before = F.greatest(F.max("t").over(within), F.col("carry"))
-    return seeded.select(*RECORD_ID, "key", "value", "timestamp",
-                         F.greatest(F.lit(0), newest_before - F.col("t"))
-                          .cast("bigint").alias("lateness_us"))
+    return (seeded.select(*RECORD_ID, "key", "value", "timestamp", "r",
+                          F.greatest(F.lit(0), newest_before - F.col("t"))
+                           .cast("bigint").alias("lateness_us"))
+                  .distinct()
+                  .drop("r"))
 
 
 def topic_partition_health(records: DataFrame, late_after_s: float = 0.0,
@@ -60,21 +64,22 @@ def topic_partition_health(records: DataFrame, late_after_s: float = 0.0,
     volume = records.groupBy(*part).agg(F.count(F.lit(1)).alias("rows"))
     late = late_records(records, offset_range)
     threshold_us = int(round(late_after_s * 1_000_000))
+    # One pass over the distinct records; a retry repeats key, value and time, so the
+    # retries are the records minus the distinct (key, value, timestamp) sends.
     per_part = late.groupBy(*part).agg(
         F.count(F.lit(1)).alias("records"),
+        F.count_distinct(F.struct("key", "value", "timestamp")).alias("sends"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count_if(F.col("lateness_us") > threshold_us).alias("late_records"),
         (F.max("lateness_us") / 1_000_000).alias("max_lateness_s"))
-    sends = (late.groupBy(*part, "key", "value", "timestamp").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy(*part).agg(F.sum(F.col("n") - 1).alias("retries")))
-    return (volume.join(per_part, part).join(sends, part)
+    return (volume.join(per_part, part)
             .select(*part, "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
                     "first_offset", "last_offset",
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
                     .alias("offset_gaps"),
-                    F.col("retries").cast("bigint").alias("retries"), "late_records",
-                    "max_lateness_s"))
+                    (F.col("records") - F.col("sends")).cast("bigint").alias("retries"),
+                    "late_records", "max_lateness_s"))
 
 
 def register_line_quality(raw: DataFrame, index: int = 21) -> DataFrame:
