@@ -81,18 +81,19 @@ def window_token_lists(records: DataFrame, length_s: float = 20, slide_s: float
     """All tokens per sliding window, in ``(timestamp, partition, offset)`` order.
 
     The result row of a window holds every token of that window by design.
-    Records are ordered once inside their pane; whole pane lists are then
-    joined per window in pane order.
+    Records are ordered once inside their pane (dropping copies there);
+    whole pane lists are then joined per window in pane order.
     """
     length_us, slide_us = _micros(length_s), _micros(slide_s)
     pane_us = math.gcd(length_us, slide_us)
-    recs = distinct_records(records.where(F.col("value").isNotNull())
-                            .select(*RECORD_ID, "timestamp", "value"))
+    recs = records.where(F.col("value").isNotNull())
+    # Copies of a record are equal structs in the same pane, so collecting a set
+    # per pane drops them without a shuffle of their own.
     per_pane = (recs.select(floor_div(F.unix_micros("timestamp"), pane_us).alias("pane"),
                             F.struct(F.unix_micros("timestamp").alias("t"), "partition", "offset",
-                                     space_tokens("value").alias("tokens")).alias("r"))
+                                     "topic", space_tokens("value").alias("tokens")).alias("r"))
                     .groupBy("pane")
-                    .agg(F.flatten(F.transform(F.array_sort(F.collect_list("r")),
+                    .agg(F.flatten(F.transform(F.array_sort(F.collect_set("r")),
                                                lambda r: r["tokens"])).alias("tokens")))
     windows = per_pane.select(
         F.explode(_window_range(F.col("pane"), pane_us, length_us, slide_us)).alias("k"),
