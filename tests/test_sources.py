@@ -70,3 +70,32 @@ def test_publish_console_lines_writes_records_and_rejects(spark, scratch):
     assert sorted(r["entry_id"] for r in published.collect()) == [0, 2, 3]
     rejects = spark.read.parquet(f"{scratch}/rejects")
     assert sorted(r["entry_id"] for r in rejects.collect()) == [1, 4]
+
+
+def test_kafka_records_decode_to_text(spark):
+    import datetime as dt
+
+    from tallyline.sources import decode_kafka_records
+    from tallyline.sources.tables import RECORD_COLUMNS
+
+    raw = spark.createDataFrame(
+        [(bytearray(b"ABC"), bytearray(" hi: déjà".encode()), "messages", 3, 42,
+          dt.datetime(2026, 3, 2, 8, 0, 1), 0),
+         (None, bytearray(b"a b"), "words", 0, 7, dt.datetime(2026, 3, 2, 8, 0, 2), 0)],
+        "key BINARY, value BINARY, topic STRING, partition INT, offset LONG, "
+        "timestamp TIMESTAMP, timestampType INT")
+    rows = decode_kafka_records(raw).collect()
+    assert decode_kafka_records(raw).columns == RECORD_COLUMNS
+    assert (rows[0]["key"], rows[0]["value"], rows[0]["offset"]) == ("ABC", " hi: déjà", 42)
+    assert rows[1]["key"] is None and rows[1]["value"] == "a b"
+
+
+def test_publish_to_table_lands_one_folder_per_topic(spark, scratch):
+    from tallyline.sources import publish_to_table
+
+    df = spark.createDataFrame([("k", "v", "messages"), (None, "w", "words")],
+                               "key STRING, value STRING, topic STRING")
+    publish_to_table(df, f"{scratch}/topics")
+    assert {"topic=messages", "topic=words"} <= set(os.listdir(f"{scratch}/topics"))
+    back = spark.read.parquet(f"{scratch}/topics")
+    assert sorted((r["topic"], r["value"]) for r in back.collect()) == [("messages", "v"), ("words", "w")]
