@@ -144,6 +144,14 @@ def report_lines(report: DataFrame) -> DataFrame:
 AUTOMATON_MIN_KEYWORDS = 24
 
 
+def _automaton_available() -> bool:
+    try:
+        import ahocorasick
+    except ImportError:
+        return False
+    return ahocorasick is not None
+
+
 def _keyword_hits_in_scan(lines: DataFrame, words: list[str]) -> DataFrame:
     """``x, kw_index`` rows: one per line (index -1) and one per keyword it contains.
 
@@ -215,7 +223,7 @@ def keyword_reports(raw: DataFrame, keywords: Iterable[str],
     spark = raw.sparkSession
     lines = measured_lines(raw, index, keep=())
     use_automaton = matcher == "automaton" or (
-        matcher == "auto" and len(words) >= AUTOMATON_MIN_KEYWORDS)
+        matcher == "auto" and len(words) >= AUTOMATON_MIN_KEYWORDS and _automaton_available())
     tagged = (_keyword_hits_automaton(lines, words) if use_automaton
               else _keyword_hits_in_scan(lines, words))
     per_index = tagged.groupBy("kw_index").agg(

@@ -160,19 +160,21 @@ def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = N
 # Feed ------------------------------------------------------------------------------
 
 def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
-                 interval_s: float = 5.0, files_per_batch: int | None = None) -> DataFrame:
+                 interval_s: float = 5.0, files_per_batch: int | None = None,
+                 dedupe: str = "state") -> DataFrame:
     """Label every message with its sender's name from the names stream and print-ready lines.
 
     Runs the feed (keyed state, exactly-once file sink) and the name-update
     preview on one checkpoint folder. Returns ``partition, offset, uid, msg,
     name, date, line`` for every message. ``files_per_batch`` caps how many
     landed files of each topic one micro-batch reads, which bounds the rows
-    one key brings to the state function.
+    one key brings to the state function. ``dedupe`` picks how redelivered
+    copies are dropped (see ``tallyline.streaming.feed.tagged_inputs``).
     """
     run = _run(spark, "message_feed", root)
     msgs = _topic(spark, data_dir, "message_records", files_per_batch)
     upd = _topic(spark, data_dir, "name_records", files_per_batch)
-    out = feed.message_feed(msgs, upd, interval_s)
+    out = feed.message_feed(msgs, upd, interval_s, dedupe)
     run_until_done(start(out, run.checkpoint, sink=run.output()))
     name_update_preview(spark, data_dir, run.output("preview"))
     return spark.read.parquet(run.output())

@@ -20,6 +20,7 @@ one micro-batch are bounded by the batch size, which the source caps with
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,32 +37,44 @@ MICROS = 1_000_000
 UPDATE_SIDE = 0
 MESSAGE_SIDE = 1
 
-STATE_SCHEMA = "name STRING, b BIGINT, offset BIGINT"
+STATE_SCHEMA = "name STRING, b BIGINT, offset BIGINT, seen_offset BIGINT"
 LABELLED_SCHEMA = ("partition INT, offset BIGINT, uid STRING, msg STRING, name STRING, "
                    "timestamp TIMESTAMP")
 
 
+DEDUPE_MODES = ("state", "offsets", "none")
+
+
 def tagged_inputs(messages: DataFrame, names: DataFrame, interval_s: float = 5.0,
-                  dedupe: bool = True) -> DataFrame:
+                  dedupe: str = "state") -> DataFrame:
     """Union of both record streams with a side tag and the time bucket.
 
-    ``dedupe`` drops redelivered copies (same topic, partition and offset)
-    across micro-batches; that state grows with the number of records, so
-    sources that never redeliver can switch it off.
+    Copies inside one micro-batch are always dropped by the state function.
+    ``dedupe="state"`` also drops copies that arrive in later micro-batches
+    with Spark's streaming de-duplication, whose state keeps every record id.
+    ``"offsets"`` keeps only each key's highest message offset instead
+    (bounded state; exact when a partition's records arrive in offset order,
+    as from Kafka), and ``"none"`` relies on the source never redelivering.
     """
+    if dedupe not in DEDUPE_MODES:
+        raise ValueError(f"dedupe must be one of {DEDUPE_MODES}")
     interval_us = max(1, int(round(interval_s * MICROS)))
     cols = ["key", "value", "partition", "offset", "timestamp", "topic"]
     m = messages.select(*cols, F.lit(MESSAGE_SIDE).alias("side"))
     n = names.where(F.col("key").isNotNull()).select(*cols, F.lit(UPDATE_SIDE).alias("side"))
     both = m.unionByName(n)
-    if dedupe:
+    if dedupe == "state":
         both = both.dropDuplicates(RECORD_ID)
     return both.withColumn("b", floor_div(F.unix_micros("timestamp"), interval_us)).drop("topic")
 
 
-def _label_key(key: tuple, chunks: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Label one key's messages of this micro-batch and advance its state."""
+def _label_key(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
+               drop_seen: bool = False) -> Iterator[pd.DataFrame]:
+    """Label one key's messages of this micro-batch and advance its state.
+
+    With ``drop_seen``, messages at or below the key's highest message offset
+    of earlier micro-batches are copies already labelled and are skipped.
+    """
     (k,) = key
     parts = list(chunks)
     pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
@@ -74,13 +87,15 @@ def _label_key(key: tuple, chunks: Iterator[pd.DataFrame],
     side, b, off, part = side[order], b[order], off[order], part[order]
     keep = np.ones(len(order), dtype=bool)
     keep[1:] = (side[1:] != side[:-1]) | (off[1:] != off[:-1]) | (part[1:] != part[:-1])
-    order, side, b, off, part = order[keep], side[keep], b[keep], off[keep], part[keep]
-    values = pdf["value"].to_numpy(dtype=object)[order]
 
     if state.exists:
-        s_name, s_b, s_off = state.get
+        s_name, s_b, s_off, s_seen = state.get
     else:
-        s_name, s_b, s_off = None, None, None
+        s_name, s_b, s_off, s_seen = None, None, None, None
+    if drop_seen and s_seen is not None:
+        keep &= (side == UPDATE_SIDE) | (off > s_seen)
+    order, side, b, off, part = order[keep], side[keep], b[keep], off[keep], part[keep]
+    values = pdf["value"].to_numpy(dtype=object)[order]
 
     is_update = side == UPDATE_SIDE
     # Index of the latest batch update at or before each row (-1 when none yet).
@@ -107,30 +122,38 @@ def _label_key(key: tuple, chunks: Iterator[pd.DataFrame],
         "timestamp": pdf["timestamp"].to_numpy()[rows],
     })
 
+    new = (s_name, s_b, s_off, s_seen)
     if is_update.any():
         i = np.flatnonzero(is_update)[-1]
         last_b, last_off = int(b[i]), int(off[i])
         if s_b is None or (last_b, last_off) > (s_b, s_off):
             v = values[i]
-            state.update(("" if v is None or v != v else v, last_b, last_off))
+            new = ("" if v is None or v != v else v, last_b, last_off, s_seen)
+    if drop_seen and msg.any():
+        top = int(off[msg].max())
+        new = new[:3] + (top if s_seen is None else max(s_seen, top),)
+    if new != (s_name, s_b, s_off, s_seen):
+        state.update(new)
 
 
-def labelled_messages(tagged: DataFrame) -> DataFrame:
+def labelled_messages(tagged: DataFrame, drop_seen: bool = False) -> DataFrame:
     """Messages with names from the keyed state: ``partition, offset, uid, msg, name, timestamp``."""
     ship_package(tagged.sparkSession)
+    label = functools.partial(_label_key, drop_seen=drop_seen)
     return tagged.groupBy("key").applyInPandasWithState(
-        _label_key, outputStructType=LABELLED_SCHEMA, stateStructType=STATE_SCHEMA,
+        label, outputStructType=LABELLED_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
 
 
 def message_feed(messages: DataFrame, names: DataFrame, interval_s: float = 5.0,
-                 dedupe: bool = True) -> DataFrame:
+                 dedupe: str = "state") -> DataFrame:
     """The feed: ``partition, offset, uid, msg, name, date, line``.
 
     ``date`` is the time the micro-batch is processed, so the printed line
     shows when the job handled the message.
     """
-    labelled = labelled_messages(tagged_inputs(messages, names, interval_s, dedupe))
+    labelled = labelled_messages(tagged_inputs(messages, names, interval_s, dedupe),
+                                 drop_seen=dedupe == "offsets")
     dated = labelled.withColumn("date", F.current_timestamp())
     return dated.select("partition", "offset", "uid", "msg", "name", "date",
                         feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line"))

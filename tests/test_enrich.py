@@ -100,10 +100,10 @@ def _write_batch(spark, folder, b, msgs, names):
     spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/names/b{b}")
 
 
-def _run_feed(spark, folder):
+def _run_feed(spark, folder, dedupe="state"):
     msgs = replay_stream(spark, f"{folder}/messages/*")
     names = replay_stream(spark, f"{folder}/names/*")
-    q = (feed.message_feed(msgs, names).writeStream
+    q = (feed.message_feed(msgs, names, dedupe=dedupe).writeStream
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).format("parquet").option("path", f"{folder}/out").start())
     q.awaitTermination()
@@ -131,3 +131,13 @@ def test_salted_lookup_join_equals_plain_join(spark):
                                 hot_key_rows=50, salts=8)
     plain = big.join(small, ["key"], "left")
     assert sorted(salted.select(*plain.columns).collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+@pytest.mark.parametrize("dedupe", ["state", "offsets"])
+def test_feed_drops_copies_from_later_batches(spark, scratch, dedupe):
+    batches = BATCHES + [([("A", "m1", 1, 5.1), ("A", "m6", 6, 20.0)], [])]   # m1 redelivered
+    for b, (msgs, names) in enumerate(batches):
+        _write_batch(spark, scratch, b, msgs, names)
+        _run_feed(spark, scratch, dedupe)
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r["msg"] for r in rows) == sorted(list(EXPECTED) + ["m6"])
