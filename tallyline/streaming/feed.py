@@ -20,7 +20,6 @@ one micro-batch are bounded by the batch size, which the source caps with
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,10 +135,16 @@ def _label_key(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
         state.update(new)
 
 
+def _label_key_dropping_seen(key: tuple, chunks: Iterator[pd.DataFrame],
+                             state: GroupState) -> Iterator[pd.DataFrame]:
+    """:func:`_label_key` that also skips messages at or below the key's seen offset."""
+    return _label_key(key, chunks, state, drop_seen=True)
+
+
 def labelled_messages(tagged: DataFrame, drop_seen: bool = False) -> DataFrame:
     """Messages with names from the keyed state: ``partition, offset, uid, msg, name, timestamp``."""
     ship_package(tagged.sparkSession)
-    label = functools.partial(_label_key, drop_seen=drop_seen)
+    label = _label_key_dropping_seen if drop_seen else _label_key
     return tagged.groupBy("key").applyInPandasWithState(
         label, outputStructType=LABELLED_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
