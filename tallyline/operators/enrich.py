@@ -45,6 +45,7 @@ DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_KEYLESS_SPREAD = 256
 DEFAULT_HOT_KEY_ROWS = 1_000_000
 DEFAULT_SALTS = 64
+DEFAULT_MAX_HOT_KEYS = 10_000
 
 _UPDATE = "struct<name:string,b:bigint,offset:bigint>"
 
@@ -61,7 +62,8 @@ def messages_of(records: DataFrame) -> DataFrame:
 def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
                 max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
                 hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
+                salts: int = DEFAULT_SALTS,
+                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
     """Join ``big`` to a per-key table ``small``, broadcasting it only when proven small.
 
     ``small`` is counted first (up to ``max_broadcast_rows + 1`` rows) and
@@ -69,13 +71,14 @@ def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "lef
     more than ``hot_key_rows`` rows in ``big`` are salted: their rows are
     spread over ``salts`` join keys, and their (single) lookup rows are
     copied to each. Hot keys are found with one aggregate over the key
-    columns; at most ``count(big) / hot_key_rows`` of them exist, so their
-    list is bounded and broadcast.
+    columns; the ``max_hot_keys`` busiest are salted, so the broadcast list
+    has a fixed bound (any other key joins unsalted, which is still exact).
     """
     n = small.limit(max_broadcast_rows + 1).count()
     if n <= max_broadcast_rows:
         return big.join(F.broadcast(small), on, how)
     hot = (big.groupBy(*on).count().where(F.col("count") > hot_key_rows)
+              .orderBy(F.desc("count")).limit(max_hot_keys)
               .select(*on, F.lit(True).alias("_hot")))
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
     salted_big = (big.join(F.broadcast(hot), on, "left")

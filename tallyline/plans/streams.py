@@ -20,7 +20,7 @@ from tallyline.operators.register import busiest_make
 from tallyline.session import new_work_dir, table_path
 from tallyline.sources import read_register
 from tallyline.operators.words import word_window_totals
-from tallyline.sources.tables import RECORD_SCHEMA, REGISTER_SCHEMA
+from tallyline.sources.tables import RECORD_ID, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
@@ -193,8 +193,6 @@ def archive_topic_records(spark: SparkSession, data_dir: str, root: str | None =
     ``(topic, partition, offset)``; the file sink's commit log makes a
     retried micro-batch add nothing.
     """
-    from tallyline.sources.tables import RECORD_ID
-
     run = _run(spark, "archive_topic_records", root)
     stream = replay_stream(spark, [table_path(data_dir, t) for t in tables])
     run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, sink=run.output()))
