@@ -33,7 +33,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyline.functions import fallback_name, feed_line, floor_div, stored_name
+from tallyline.functions import (fallback_name, feed_line, floor_div, space_word_count,
+                                 stored_name)
 from tallyline.operators.names import current_names
 from tallyline.sources.tables import distinct_records, keyed_records
 
@@ -225,3 +226,27 @@ def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
     return joined.where(unknown).select("partition", "offset", F.col("key").alias("uid"),
                                         F.col("value").alias("msg"),
                                         F.col("timestamp").alias("date"))
+
+
+def sender_hourly_activity(message_records: DataFrame, name_records: DataFrame,
+                           hour_s: float = 3600.0, range_s: float = DEFAULT_RANGE_S) -> DataFrame:
+    """Per sender and hour: messages, words, first and last message time, and the name.
+
+    ``hour, uid, name, messages, words, first_at, last_at``. ``name`` is the
+    sender's name at the end of that hour (every update of the hour counts),
+    or ``'? uid'``. Words follow the space-split rule; a null message has
+    none. One row per (sender, hour) with at least one distinct message.
+    The name comes from the as-of enrichment with hour-long buckets, so
+    every message of a group carries the same name and the aggregate keys on
+    it without a second join.
+    """
+    hour_us = max(1, int(round(hour_s * MICROS)))
+    named = enrich_as_of(message_records, name_records, hour_s, max(range_s, hour_s))
+    hour = F.timestamp_micros(floor_div(F.unix_micros("date"), hour_us) * F.lit(hour_us))
+    return (named.select(hour.alias("hour"), "uid", "name", "date",
+                         F.coalesce(space_word_count("msg"), F.lit(0)).alias("w"))
+                 .groupBy("hour", "uid", "name")
+                 .agg(F.count(F.lit(1)).alias("messages"),
+                      F.sum("w").cast("bigint").alias("words"),
+                      F.min("date").alias("first_at"), F.max("date").alias("last_at"))
+                 .select("hour", "uid", "name", "messages", "words", "first_at", "last_at"))

@@ -237,6 +237,11 @@ def feed_lines(spark: SparkSession, data_dir: str,
     return enrich.feed_lines(_messages(spark, data_dir), _names(spark, data_dir), interval_s)
 
 
+def sender_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and hour: message and word counts and the sender's name at the hour's end."""
+    return enrich.sender_hourly_activity(_messages(spark, data_dir), _names(spark, data_dir))
+
+
 # Console lines ---------------------------------------------------------------------
 
 def split_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,6 +56,7 @@ JOBS = {
     "archive_topic_records": streams.archive_topic_records,
     "topic_partition_health": batch.topic_partition_health,
     "register_line_quality": batch.register_line_quality,
+    "sender_hourly_activity": batch.sender_hourly_activity,
 }
 
 
