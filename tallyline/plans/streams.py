@@ -59,14 +59,17 @@ def _seconds(duration: str) -> float:
 
 def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = None,
                        length: str = "20 seconds", slide: str = "5 seconds",
-                       files_per_batch: int | None = None) -> DataFrame:
+                       files_per_batch: int | None = None,
+                       records_path: str | None = None) -> DataFrame:
     """Live words per 20 s window sliding by 5 s; returns each window's final total.
 
     Each micro-batch writes the windows it changed; the final table keeps
-    the latest total per window.
+    the latest total per window. ``records_path`` reads landed files instead
+    of the stored table.
     """
     run = _run(spark, "sliding_word_total", root)
-    totals = words.sliding_word_totals(_topic(spark, data_dir, "word_records", files_per_batch),
+    source = records_path or table_path(data_dir, "word_records")
+    totals = words.sliding_word_totals(replay_stream(spark, source, files_per_batch),
                                        length, slide)
     run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
@@ -129,10 +132,16 @@ def word_total_arrival_time(spark: SparkSession, data_dir: str, root: str | None
 
 # Names -----------------------------------------------------------------------------
 
-def name_state(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Every user id's stored name after the last micro-batch: ``key, name``."""
+def name_state(spark: SparkSession, data_dir: str, root: str | None = None,
+               records_path: str | None = None,
+               files_per_batch: int | None = None) -> DataFrame:
+    """Every user id's stored name after the last micro-batch: ``key, name``.
+
+    ``records_path`` reads landed files instead of the stored table.
+    """
     run = _run(spark, "name_state", root)
-    state = names.name_state(_topic(spark, data_dir, "name_records"))
+    source = records_path or table_path(data_dir, "name_records")
+    state = names.name_state(replay_stream(spark, source, files_per_batch))
     run_until_done(start(state, run.checkpoint, batch_sink=run.output(), output_mode="update"))
     batches = read_batches(spark, run.output(), "key STRING, name STRING, offset BIGINT")
     return latest_per_key(batches, ["key"]).select("key", "name")
