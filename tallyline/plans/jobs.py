@@ -91,6 +91,11 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         print_result(result, args.rows)
+    if args.job == "subset_report":
+        # The report job also shows the first ten non-blank lines, in file order.
+        print("first lines:")
+        for row in batch.subset_preview(spark, args.data_dir).orderBy("line_id").collect():
+            print(row["line"])
     return 0
 
 

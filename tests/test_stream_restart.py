@@ -84,3 +84,19 @@ def test_state_at_each_batch_keeps_unchanged_keys(spark, scratch):
     first = {r["key"]: r["name"] for r in state_at(batches, ["key"], 0).collect()}
     second = {r["key"]: r["name"] for r in state_at(batches, ["key"], 1).collect()}
     assert first == {"A": "a1", "B": "b1"} and second == {"A": "a2", "B": "b1"}
+
+
+def test_archive_restart_neither_repeats_nor_skips(spark, scratch):
+    from tallyline.sources.tables import RECORD_ID
+
+    src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
+    _write_records(spark, src, "b0", [("A", "x", "messages", 0, 0, 1), (None, "w", "words", 3, 0, 2)])
+    for i in range(2):
+        if i == 1:   # a redelivered copy of offset 0 and one new record
+            _write_records(spark, src, "b1", [("A", "x", "messages", 0, 0, 1),
+                                              ("A", "y", "messages", 0, 1, 5)])
+        stream = replay_stream(spark, f"{src}/*").dropDuplicates(RECORD_ID)
+        run_until_done(start(stream, ck, sink=out))
+    rows = spark.read.parquet(out).collect()
+    assert sorted((r["topic"], r["partition"], r["offset"]) for r in rows) == \
+        [("messages", 0, 0), ("messages", 0, 1), ("words", 3, 0)]
