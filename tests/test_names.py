@@ -63,19 +63,16 @@ def test_upsert_is_idempotent_and_cutoff_free(spark, scratch):
 
 
 def test_validity_intervals_across_ranges(spark):
-    # One busy key renamed every 7 minutes across hours, with a tie in time.
+    # One busy key renamed every 7 minutes for hours, with two records at the same time.
     rows = [_rec("BUSY", f"n{i}", 0, i, 7 * i) for i in range(30)]
     rows.append(_rec("BUSY", "tie", 0, 100, 7 * 10))
     df = spark.createDataFrame(rows, RECORD_SCHEMA)
-    got = {r["offset"]: (r["valid_from"], r["valid_to"])
+    got = {r["offset"]: (r["valid_to"].timestamp() if r["valid_to"] else None)
            for r in names.name_validity_intervals(df, range_s=1800).collect()}
-    order = sorted(((BASE + dt.timedelta(minutes=7 * i), i) for i in range(30)))
-    order = sorted(order + [(BASE + dt.timedelta(minutes=70), 100)])
-    for (ts, off), nxt in zip(order, order[1:] + [None]):
-        want_to = nxt[0] if nxt else None
-        assert got[off][1] == (want_to.replace(tzinfo=None) if want_to else None) or \
-            (got[off][1] is not None and want_to is not None
-             and got[off][1].timestamp() == want_to.timestamp()), off
+    ordered = sorted((r[5].timestamp(), r[4]) for r in rows)       # by (timestamp, offset)
+    want = {off: (ordered[i + 1][0] if i + 1 < len(ordered) else None)
+            for i, (_ts, off) in enumerate(ordered)}
+    assert got == want
 
 
 def test_upsert_keeps_the_stored_bucket_count(spark, scratch):
