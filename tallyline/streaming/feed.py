@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyline.functions import feed_line, floor_div
+from tallyline.functions import fallback_name, feed_line, floor_div
 from tallyline.session import ship_package
 from tallyline.sources.tables import RECORD_ID
 
@@ -155,10 +155,20 @@ def message_feed(messages: DataFrame, names: DataFrame, interval_s: float = 5.0,
     """The feed: ``partition, offset, uid, msg, name, date, line``.
 
     ``date`` is the time the micro-batch is processed, so the printed line
-    shows when the job handled the message.
+    shows when the job handled the message. Messages without a key can never
+    match a name, so they skip the keyed state and get ``'? null'`` directly;
+    however many there are, they never form one group.
     """
-    labelled = labelled_messages(tagged_inputs(messages, names, interval_s, dedupe),
-                                 drop_seen=dedupe == "offsets")
-    dated = labelled.withColumn("date", F.current_timestamp())
+    tagged = tagged_inputs(messages, names, interval_s, dedupe)
+    keyed = labelled_messages(tagged.where(F.col("key").isNotNull()),
+                              drop_seen=dedupe == "offsets")
+    keyless = tagged.where(F.col("key").isNull() & (F.col("side") == MESSAGE_SIDE))
+    if dedupe == "offsets":
+        keyless = keyless.dropDuplicates(["partition", "offset"])
+    keyless = keyless.select("partition", "offset", F.col("key").alias("uid"),
+                             F.col("value").alias("msg"),
+                             fallback_name(F.lit(None).cast("string"), F.col("key")).alias("name"),
+                             "timestamp")
+    dated = keyed.unionByName(keyless).withColumn("date", F.current_timestamp())
     return dated.select("partition", "offset", "uid", "msg", "name", "date",
                         feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line"))
