@@ -92,26 +92,31 @@ def register_line_quality(raw: DataFrame, index: int = 21) -> DataFrame:
     ``repeated`` (non-blank lines whose text occurs earlier in the file).
     """
     line = strip_nul(F.col("value"))
-    rows = raw.select("file_name", "line_id", line.alias("line"),
+    rows = raw.select("file_name", line.alias("line"),
                       F.col("value").contains("\u0000").alias("nul"))
     field = delimited_field(F.col("line"), index)
+    x = java_double(field)
     visible = has_visible_char(F.col("line"))
-    classified = rows.select(
-        "file_name", "line", "nul", visible.alias("visible"), field.alias("field"),
-        java_double(field).alias("x"))
-    counts = classified.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(~F.col("visible")).alias("blank"),
-        F.count_if(F.col("nul")).alias("with_nul"),
-        F.count_if(F.col("visible") & F.col("field").isNull()).alias("short"),
-        F.count_if(F.col("visible") & F.col("x").isNotNull()).alias("parsed"),
-        F.count_if(F.col("visible") & F.col("field").isNotNull() & F.col("x").isNull()
-                   & (trim_control(F.col("field")) == "")).alias("unparsed_empty"),
-        F.count_if(F.col("visible") & F.col("field").isNotNull() & F.col("x").isNull()
-                   & (trim_control(F.col("field")) != "")).alias("unparsed_text"))
-    repeats = (classified.where("visible").groupBy("file_name", "line")
-               .agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("file_name").agg(F.sum(F.col("n") - 1).cast("bigint").alias("repeated")))
-    return counts.join(repeats, "file_name", "left").select(
-        "file_name", "lines", "blank", "with_nul", "short", "parsed", "unparsed_empty",
-        "unparsed_text", F.coalesce("repeated", F.lit(0)).cast("bigint").alias("repeated"))
+    # Every category is a function of the cleaned line, so one aggregate per
+    # (file, line) carries them all: one scan, and repeated lines collapse
+    # map-side before the shuffle.
+    kind = (F.when(~visible, F.lit("blank"))
+             .when(field.isNull(), F.lit("short"))
+             .when(x.isNotNull(), F.lit("parsed"))
+             .when(trim_control(field) == "", F.lit("unparsed_empty"))
+             .otherwise(F.lit("unparsed_text")))
+    per_line = (rows.groupBy("file_name", "line", kind.alias("kind"))
+                    .agg(F.count(F.lit(1)).alias("n"), F.count_if("nul").alias("n_nul")))
+    n = F.col("n")
+
+    def of(k: str):
+        return F.sum(F.when(F.col("kind") == k, n).otherwise(0)).cast("bigint").alias(k)
+
+    return (per_line.groupBy("file_name")
+            .agg(F.sum(n).cast("bigint").alias("lines"), of("blank"),
+                 F.sum("n_nul").cast("bigint").alias("with_nul"), of("short"), of("parsed"),
+                 of("unparsed_empty"), of("unparsed_text"),
+                 F.sum(F.when(F.col("kind") != "blank", n - 1).otherwise(0))
+                  .cast("bigint").alias("repeated"))
+            .select("file_name", "lines", "blank", "with_nul", "short", "parsed",
+                    "unparsed_empty", "unparsed_text", "repeated"))
