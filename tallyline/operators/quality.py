@@ -19,7 +19,8 @@ DEFAULT_OFFSET_RANGE = 10_000
 
 
 def late_records(records: DataFrame, offset_range: int = DEFAULT_OFFSET_RANGE) -> DataFrame:
-    """Distinct records with ``lateness_us``: how much older than the newest earlier arrival.
+    """Distinct records with ``lateness_us``, how much older than the newest earlier
+    arrival, and ``landed``, how many copies of the record were landed.
 
     Arrival order is offset order within a topic partition. A record is late
     by ``max(timestamp of lower offsets) - timestamp`` when that is positive
@@ -28,8 +29,8 @@ def late_records(records: DataFrame, offset_range: int = DEFAULT_OFFSET_RANGE) -
     tasks: first the maximum per range and a running maximum over the small
     grid of ranges, then the running maximum inside each range, seeded with
     the carry-in of all earlier ranges. The frame covers strictly lower
-    offsets, so copies of a record get the same result and are dropped
-    inside the window's partitions, without a shuffle of their own.
+    offsets, so copies of a record get the same result and are counted and
+    dropped inside the window's partitions, without a shuffle of their own.
     """
     part = ["topic", "partition"]
     rows = (records.select(*RECORD_ID, "key", "value", "timestamp")
@@ -43,10 +44,11 @@ def late_records(records: DataFrame, offset_range: int = DEFAULT_OFFSET_RANGE) -
               .rangeBetween(Window.unboundedPreceding, -1))
     seeded = rows.join(carry, [*part, "r"], "left")
     newest_before = F.greatest(F.max("t").over(within), F.col("carry"))
+    cols = [*RECORD_ID, "key", "value", "timestamp", "r", "lateness_us"]
     return (seeded.select(*RECORD_ID, "key", "value", "timestamp", "r",
                           F.greatest(F.lit(0), newest_before - F.col("t"))
                            .cast("bigint").alias("lateness_us"))
-                  .distinct()
+                  .groupBy(*cols).agg(F.count(F.lit(1)).alias("landed"))
                   .drop("r"))
 
 
@@ -61,19 +63,19 @@ def topic_partition_health(records: DataFrame, late_after_s: float = 0.0,
     more than ``late_after_s`` after a newer record) and ``max_lateness_s``.
     """
     part = ["topic", "partition"]
-    volume = records.groupBy(*part).agg(F.count(F.lit(1)).alias("rows"))
     late = late_records(records, offset_range)
     threshold_us = int(round(late_after_s * 1_000_000))
     # One pass over the distinct records; a retry repeats key, value and time, so the
     # retries are the records minus the distinct (key, value, timestamp) sends.
     per_part = late.groupBy(*part).agg(
+        F.sum("landed").alias("rows"),
         F.count(F.lit(1)).alias("records"),
         F.count_distinct(F.struct("key", "value", "timestamp")).alias("sends"),
         F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"),
         F.count_if(F.col("lateness_us") > threshold_us).alias("late_records"),
         (F.max("lateness_us") / 1_000_000).alias("max_lateness_s"))
-    return (volume.join(per_part, part)
+    return (per_part
             .select(*part, "rows", "records", (F.col("rows") - F.col("records")).alias("copies"),
                     "first_offset", "last_offset",
                     (F.col("last_offset") - F.col("first_offset") + 1 - F.col("records"))
