@@ -32,9 +32,13 @@ FEED_CADENCE = "5 seconds"
 
 def start_word_totals(records: DataFrame, checkpoint: str, out: str,
                       cadence: str = WORDS_CADENCE, length: str = "20 seconds",
-                      slide: str = "5 seconds") -> StreamingQuery:
-    """Words per sliding window, each changed window written per micro-batch to ``out``."""
-    totals = words.sliding_word_totals(records, length, slide)
+                      slide: str = "5 seconds", dedupe: bool = True) -> StreamingQuery:
+    """Words per sliding window, each changed window written per micro-batch to ``out``.
+
+    ``dedupe=False`` suits sources that never redeliver (Kafka), keeping
+    state to one row per window.
+    """
+    totals = words.sliding_word_totals(records, length, slide, dedupe=dedupe)
     return start(totals, checkpoint, batch_sink=out, output_mode="update",
                  trigger={"processingTime": cadence}, query_name=None)
 
@@ -90,7 +94,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(args.master)
     if args.job == "word_totals":
         queries = [start_word_totals(topic_source(spark, "words", args.brokers, args.words),
-                                     args.checkpoint, args.out)]
+                                     args.checkpoint, args.out, dedupe=not args.brokers)]
     elif args.job == "name_state":
         queries = [start_name_state(topic_source(spark, "trigrams", args.brokers, args.names),
                                     args.checkpoint, args.out)]

@@ -209,12 +209,17 @@ def archive_topic_records(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def subset_report_stream(spark: SparkSession, data_dir: str, keyword: str | None = None,
-                         root: str | None = None) -> DataFrame:
-    """The subset report kept current over a stream of register lines; returns the last figures."""
+                         root: str | None = None, records_path: str | None = None,
+                         files_per_batch: int | None = None) -> DataFrame:
+    """The subset report kept current over a stream of register lines; returns the last figures.
+
+    ``records_path`` reads landed register files instead of the stored table.
+    """
     run = _run(spark, "subset_report_stream", root)
     if keyword is None:
         keyword = busiest_make(read_register(spark, data_dir)) or "\u0000no-match"
-    lines = stream_files(spark, table_path(data_dir, "emission_lines"), REGISTER_SCHEMA)
+    lines = stream_files(spark, records_path or table_path(data_dir, "emission_lines"),
+                         REGISTER_SCHEMA, files_per_batch)
     report = register.running_subset_report(lines, keyword)
     run_until_done(start(report, run.checkpoint, batch_sink=run.output(),
                          output_mode="complete"))

@@ -11,19 +11,23 @@ from tallyline.sources.tables import RECORD_ID
 
 def sliding_word_totals(records: DataFrame, length: str = "20 seconds",
                         slide: str = "5 seconds", time_col: str = "timestamp",
-                        watermark: str | None = None) -> DataFrame:
+                        watermark: str | None = None, dedupe: bool = True) -> DataFrame:
     """Words per sliding window of a record stream, updated as records arrive.
 
     Records with a null value are ignored and a redelivered record (same
     topic, partition and offset) counts once. Without ``watermark`` no
     record is ever too late and every window stays open; with one, windows
     close once the watermark passes their end and later records for them
-    are dropped. Run in ``update`` mode for a live display.
+    are dropped. Run in ``update`` mode for a live display. ``dedupe=False``
+    skips the de-duplication (and its state, which grows with the number of
+    records) for sources that never redeliver, such as a Kafka
+    subscription; state then holds one row per window.
     """
     recs = records.where(F.col("value").isNotNull())
     if watermark:
         recs = recs.withWatermark(time_col, watermark)
-    recs = recs.dropDuplicates(RECORD_ID)
+    if dedupe:
+        recs = recs.dropDuplicates(RECORD_ID)
     counted = recs.select(F.window(time_col, length, slide).alias("w"),
                           space_word_count("value").alias("words"))
     return (counted.groupBy("w").agg(F.sum("words").cast("bigint").alias("words"))
