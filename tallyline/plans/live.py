@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.session import build_session
+from tallyline.sources.tables import RECORD_ID
 from tallyline.sources.topics import kafka_stream, replay_stream
 from tallyline.streaming import feed, names, words
 from tallyline.streaming.sinks import start
@@ -68,6 +69,17 @@ def start_name_state(name_records: DataFrame, checkpoint: str, out: str,
                  output_mode="update", trigger={"processingTime": cadence})
 
 
+def start_archive(records: DataFrame, checkpoint: str, out: str,
+                  cadence: str = FEED_CADENCE, dedupe: bool = True) -> StreamingQuery:
+    """Land every record once into ``out`` (exactly-once file sink).
+
+    ``dedupe`` drops redelivered copies across micro-batches; a Kafka
+    subscription never redelivers within one checkpoint and can skip it.
+    """
+    stream = records.dropDuplicates(RECORD_ID) if dedupe else records
+    return start(stream, checkpoint, sink=out, trigger={"processingTime": cadence})
+
+
 def topic_source(spark: SparkSession, topic: str, brokers: str | None = None,
                  folder: str | None = None, max_per_batch: int | None = None) -> DataFrame:
     """A topic as a stream: Kafka when ``brokers`` is given, else files landing in ``folder``."""
@@ -80,11 +92,12 @@ def topic_source(spark: SparkSession, topic: str, brokers: str | None = None,
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Start a long-running tallyline stream.")
-    parser.add_argument("job", choices=["word_totals", "message_feed", "name_state"])
+    parser.add_argument("job", choices=["word_totals", "message_feed", "name_state", "archive"])
     parser.add_argument("--brokers", help="Kafka bootstrap servers")
     parser.add_argument("--words", help="folder of landed word records (without Kafka)")
     parser.add_argument("--messages", help="folder of landed message records")
     parser.add_argument("--names", help="folder of landed name records")
+    parser.add_argument("--records", help="folder of landed records of any topic (archive)")
     parser.add_argument("--checkpoint", required=True, help="checkpoint folder (shared storage)")
     parser.add_argument("--out", required=True, help="output folder")
     parser.add_argument("--master", default=None)
@@ -95,6 +108,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "word_totals":
         queries = [start_word_totals(topic_source(spark, "words", args.brokers, args.words),
                                      args.checkpoint, args.out, dedupe=not args.brokers)]
+    elif args.job == "archive":
+        source = (kafka_stream(spark, args.brokers, ["messages", "trigrams", "words"])
+                  if args.brokers else topic_source(spark, "all", folder=args.records))
+        queries = [start_archive(source, args.checkpoint, args.out, dedupe=not args.brokers)]
     elif args.job == "name_state":
         queries = [start_name_state(topic_source(spark, "trigrams", args.brokers, args.names),
                                     args.checkpoint, args.out)]

@@ -53,3 +53,18 @@ def test_live_feed_labels_each_message_once(spark, scratch):
     assert rows[" hi"]["name"] == "Ann" and rows[" yo"]["name"] == "? B"
     assert rows[" hi"]["line"].endswith("] Ann:  hi")
     assert spark.read.parquet(f"{scratch}/out/preview").count() == 1
+
+
+def test_live_archive_lands_each_record_once(spark, scratch):
+    landed = f"{scratch}/records"
+    _land(spark, landed, "f0", [("A", "x", "messages", 0, 0, 1), (None, "w", "words", 1, 0, 2)])
+    query = live.start_archive(live.topic_source(spark, "all", folder=f"{landed}/*"),
+                               f"{scratch}/ck", f"{scratch}/out", cadence="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        _land(spark, landed, "f1", [("A", "x", "messages", 0, 0, 1), ("A", "y", "messages", 0, 1, 3)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    ids = sorted((r["topic"], r["partition"], r["offset"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert ids == [("messages", 0, 0), ("messages", 0, 1), ("words", 1, 0)]
