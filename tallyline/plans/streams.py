@@ -23,7 +23,8 @@ from tallyline.operators.words import word_window_totals
 from tallyline.sources.tables import RECORD_ID, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
-from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
+from tallyline.streaming.sinks import (latest_per_key, partitions_for, read_batches,
+                                       run_until_done, start)
 
 
 @dataclass
@@ -71,7 +72,8 @@ def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = No
     source = records_path or table_path(data_dir, "word_records")
     totals = words.sliding_word_totals(replay_stream(spark, source, files_per_batch),
                                        length, slide)
-    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update"))
+    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update",
+                         state_partitions=partitions_for(spark, [source])))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
 
@@ -96,7 +98,7 @@ def word_late_drops(spark: SparkSession, data_dir: str, root: str | None = None,
     kept = words.sliding_word_totals(replay_stream(spark, source, files_per_batch), length,
                                      slide, watermark=watermark)
     run_until_done(start(kept, run.checkpoint + "-kept", batch_sink=run.output("kept"),
-                         output_mode="update"))
+                         output_mode="update", state_partitions=partitions_for(spark, [source])))
     # The same records without a watermark: the batch totals give the same figures.
     every = word_window_totals(spark.read.schema(RECORD_SCHEMA).parquet(source),
                                _seconds(length), _seconds(slide))
@@ -125,7 +127,8 @@ def word_total_arrival_time(spark: SparkSession, data_dir: str, root: str | None
     source = records_path or table_path(data_dir, "word_records")
     stamped = words.arrival_time_records(replay_stream(spark, source, files_per_batch))
     totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival")
-    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update"))
+    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update",
+                         state_partitions=partitions_for(spark, [source])))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
 
@@ -142,7 +145,8 @@ def name_state(spark: SparkSession, data_dir: str, root: str | None = None,
     run = _run(spark, "name_state", root)
     source = records_path or table_path(data_dir, "name_records")
     state = names.name_state(replay_stream(spark, source, files_per_batch))
-    run_until_done(start(state, run.checkpoint, batch_sink=run.output(), output_mode="update"))
+    run_until_done(start(state, run.checkpoint, batch_sink=run.output(), output_mode="update",
+                         state_partitions=partitions_for(spark, [source])))
     batches = read_batches(spark, run.output(), "key STRING, name STRING, offset BIGINT")
     return latest_per_key(batches, ["key"]).select("key", "name")
 
@@ -184,7 +188,9 @@ def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
     msgs = _topic(spark, data_dir, "message_records", files_per_batch)
     upd = _topic(spark, data_dir, "name_records", files_per_batch)
     out = feed.message_feed(msgs, upd, interval_s, dedupe)
-    run_until_done(start(out, run.checkpoint, sink=run.output()))
+    sources = [table_path(data_dir, "message_records"), table_path(data_dir, "name_records")]
+    run_until_done(start(out, run.checkpoint, sink=run.output(),
+                         state_partitions=partitions_for(spark, sources)))
     name_update_preview(spark, data_dir, run.output("preview"))
     return spark.read.parquet(run.output())
 
@@ -203,8 +209,10 @@ def archive_topic_records(spark: SparkSession, data_dir: str, root: str | None =
     retried micro-batch add nothing.
     """
     run = _run(spark, "archive_topic_records", root)
-    stream = replay_stream(spark, [table_path(data_dir, t) for t in tables])
-    run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, sink=run.output()))
+    paths = [table_path(data_dir, t) for t in tables]
+    stream = replay_stream(spark, paths)
+    run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, sink=run.output(),
+                         state_partitions=partitions_for(spark, paths)))
     return spark.read.parquet(run.output())
 
 
@@ -222,7 +230,9 @@ def subset_report_stream(spark: SparkSession, data_dir: str, keyword: str | None
                          REGISTER_SCHEMA, files_per_batch)
     report = register.running_subset_report(lines, keyword)
     run_until_done(start(report, run.checkpoint, batch_sink=run.output(),
-                         output_mode="complete"))
+                         output_mode="complete",
+                         state_partitions=partitions_for(spark, [records_path or table_path(
+                             data_dir, "emission_lines")])))
     schema = "count_all BIGINT, count_match BIGINT, avg_match DOUBLE, avg_all DOUBLE"
     batches = read_batches(spark, run.output(), schema)
     last = batches.agg(F.max_by(F.struct("count_all", "count_match", "avg_match", "avg_all"),

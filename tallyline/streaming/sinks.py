@@ -30,13 +30,26 @@ def epoch_writer(target: str) -> Callable[[DataFrame, int], None]:
 
 def start(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
           batch_sink: str | None = None, output_mode: str = "append",
-          trigger: dict | None = None, query_name: str | None = None) -> StreamingQuery:
+          trigger: dict | None = None, query_name: str | None = None,
+          state_partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` with a checkpoint and one of the two sinks.
 
     ``trigger`` defaults to ``availableNow``: read everything available, in
     bounded micro-batches, then stop. Pass ``{"processingTime": "5 seconds"}``
-    for a live job.
+    for a live job. ``state_partitions`` sets the shuffle width of this
+    query only (a query copies the session's settings when it starts; the
+    checkpoint then keeps the width for every later run).
     """
+    if state_partitions:
+        spark = stream.sparkSession
+        key = "spark.sql.shuffle.partitions"
+        old = spark.conf.get(key)
+        spark.conf.set(key, str(state_partitions))
+        try:
+            return start(stream, checkpoint, sink=sink, batch_sink=batch_sink,
+                         output_mode=output_mode, trigger=trigger, query_name=query_name)
+        finally:
+            spark.conf.set(key, old)
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
     if query_name:
@@ -76,3 +89,22 @@ def state_at(batches: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     key, the row of the greatest batch id not after ``batch_id``.
     """
     return latest_per_key(batches.where(F.col(BATCH_COL) <= F.lit(batch_id)), keys)
+
+
+def partitions_for(spark: SparkSession, paths: list[str],
+                   bytes_per_partition: int = 128 * 1024 * 1024) -> int:
+    """A shuffle width for streaming state sized to the input files.
+
+    One partition per ``bytes_per_partition`` of input, at least one and at
+    most the session's ``spark.sql.shuffle.partitions``.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        for status in fs.globStatus(p) or []:
+            total += fs.getContentSummary(status.getPath()).getLength()
+    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(cap, -(-total // bytes_per_partition)))
