@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import console, enrich, names, quality, register, words
-from tallyline.session import new_work_dir
+from tallyline.session import new_work_dir, partitions_for, table_path
 from tallyline.sources import land_register, read_records, read_register, read_table
 
 # The default audit time and upsert cutoff: the middle of the sample day.
@@ -194,7 +194,9 @@ def names_table_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     target = target or new_work_dir(spark, "names_table")
     rows = names.as_name_rows(names.changelog(_names(spark, data_dir)))
     t = F.lit(_utc(cutoff)).cast("timestamp")
-    table = NameTable(spark, target)
+    # A new table gets a bucket count sized to its input (one per 128 MB).
+    table = NameTable(spark, target,
+                      buckets=partitions_for(spark, [table_path(data_dir, "name_records")]))
     table.create(names.merge_latest(rows.limit(0), rows.where(F.col("timestamp") < t)))
     table.upsert(rows.where(F.col("timestamp") >= t))
     return table.read()

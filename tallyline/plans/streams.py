@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.register import busiest_make
-from tallyline.session import new_work_dir, table_path
+from tallyline.session import new_work_dir, partitions_for, table_path
 from tallyline.sources import read_register
 from tallyline.operators.words import word_window_totals
 from tallyline.sources.tables import RECORD_ID, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
-from tallyline.streaming.sinks import (latest_per_key, partitions_for, read_batches,
-                                       run_until_done, start)
+from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
 
 
 @dataclass

@@ -89,22 +89,3 @@ def state_at(batches: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
     key, the row of the greatest batch id not after ``batch_id``.
     """
     return latest_per_key(batches.where(F.col(BATCH_COL) <= F.lit(batch_id)), keys)
-
-
-def partitions_for(spark: SparkSession, paths: list[str],
-                   bytes_per_partition: int = 128 * 1024 * 1024) -> int:
-    """A shuffle width for streaming state sized to the input files.
-
-    One partition per ``bytes_per_partition`` of input, at least one and at
-    most the session's ``spark.sql.shuffle.partitions``.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        for status in fs.globStatus(p) or []:
-            total += fs.getContentSummary(status.getPath()).getLength()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-total // bytes_per_partition)))
