@@ -117,8 +117,10 @@ def partitions_for(spark: SparkSession, paths: list[str],
                    bytes_per_partition: int = 128 * 1024 * 1024) -> int:
     """A shuffle width for streaming state sized to the input files.
 
-    One partition per ``bytes_per_partition`` of input, at least one and at
-    most the session's ``spark.sql.shuffle.partitions``.
+    One partition per ``bytes_per_partition`` of input, but at least the
+    cluster's default parallelism (per-key state work is CPU-bound and
+    should use every core) and at most the session's
+    ``spark.sql.shuffle.partitions``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -129,4 +131,5 @@ def partitions_for(spark: SparkSession, paths: list[str],
         for status in fs.globStatus(p) or []:
             total += fs.getContentSummary(status.getPath()).getLength()
     cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(cap, -(-total // bytes_per_partition)))
+    floor = spark.sparkContext.defaultParallelism
+    return max(1, min(cap, max(floor, -(-total // bytes_per_partition))))
