@@ -15,7 +15,8 @@ message exactly as if each bucket had been its own batch:
 
 State is as large as the number of named keys. The rows one key brings to
 one micro-batch are bounded by the batch size, which the source caps with
-``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``.
+``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``. Messages without a key
+never match a name and bypass the keyed state altogether.
 """
 
 from __future__ import annotations
