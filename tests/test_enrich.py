@@ -141,3 +141,17 @@ def test_feed_drops_copies_from_later_batches(spark, scratch, dedupe):
         _run_feed(spark, scratch, dedupe)
     rows = spark.read.parquet(f"{scratch}/out").collect()
     assert sorted(r["msg"] for r in rows) == sorted(list(EXPECTED) + ["m6"])
+
+
+def test_sender_hourly_activity_uses_the_name_at_the_hours_end(spark):
+    hour = 3600
+    updates = [_rec("A", "early", "trigrams", 0, 0, 10), _rec("A", "late", "trigrams", 0, 1, hour - 1),
+               _rec("A", "next", "trigrams", 0, 2, hour + 5)]
+    messages = [_rec("A", "a b", "messages", 1, 0, 20), _rec("A", None, "messages", 1, 1, 30),
+                _rec("A", "c", "messages", 1, 2, hour + 10), _rec(None, "x y z", "messages", 1, 3, 40),
+                _rec("A", "a b", "messages", 1, 0, 20)]                       # a redelivered copy
+    rows = enrich.sender_hourly_activity(spark.createDataFrame(messages, RECORD_SCHEMA),
+                                         spark.createDataFrame(updates, RECORD_SCHEMA)).collect()
+    got = {(int((r["hour"].replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()), r["uid"]):
+           (r["name"], r["messages"], r["words"]) for r in rows}
+    assert got == {(0, "A"): ("late", 2, 2), (hour, "A"): ("next", 1, 1), (0, None): ("? null", 1, 3)}
