@@ -27,11 +27,33 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_register(spark, data_dir)
 
 
+_BUSIEST: dict[tuple, str] = {}
+
+
+def _table_version(spark: SparkSession, path: str) -> tuple:
+    """Modification time and length of a stored table, to notice a changed file."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return (fs.getFileStatus(p).getModificationTime(), summary.getLength(),
+            summary.getFileCount())
+
+
 def _keyword(spark: SparkSession, data_dir: str, keyword: str | None) -> str:
+    """The given keyword, or the register's busiest make.
+
+    The busiest make is worked out once per application and register
+    version, since several reports of one run use it.
+    """
     if keyword is not None:
         return keyword
-    found = register.busiest_make(_register(spark, data_dir))
-    return found if found is not None else NO_MATCH_KEYWORD
+    path = table_path(data_dir, "emission_lines")
+    key = (spark.sparkContext.applicationId, path, _table_version(spark, path))
+    if key not in _BUSIEST:
+        found = register.busiest_make(_register(spark, data_dir))
+        _BUSIEST[key] = found if found is not None else NO_MATCH_KEYWORD
+    return _BUSIEST[key]
 
 
 # Register reports ------------------------------------------------------------------
