@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tallyline.operators import register
 from tallyline.sources import land_register
@@ -128,3 +130,17 @@ def test_keyword_matchers_agree(spark, raw):
         for col in ("avg_match", "avg_all"):
             assert (a[col] is None and b[col] is None) or str(a[col]) == str(b[col]), (k, col)
     assert scan["PEUGEOT"]["count_match"] == 8 and scan["EOT"]["count_match"] == 8
+
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.text(alphabet="ABa\t -1.", max_size=12), min_size=1, max_size=25),
+       st.lists(st.text(alphabet="ABa-", min_size=1, max_size=3), min_size=1, max_size=6))
+def test_keyword_matchers_agree_on_generated_lines(spark, lines, keywords):
+    rows = [(i, "f", i, "\t".join([line] * 22)) for i, line in enumerate(lines)]
+    raw = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING")
+    scan = {r["keyword"]: (r["count_match"], r["value_count"]) for r in
+            register.keyword_reports(raw, keywords, matcher="scan").collect()}
+    auto = {r["keyword"]: (r["count_match"], r["value_count"]) for r in
+            register.keyword_reports(raw, keywords, matcher="automaton").collect()}
+    assert scan == auto
