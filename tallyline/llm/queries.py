@@ -5,8 +5,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyline.llm.packing import pack_documents
+from tallyline.llm.repeated_passages import remove_repeated_passages
+from tallyline.llm.simhash import near_copies
 from tallyline.llm.token_counts import count_tokens
 from tallyline.session import table_path
 
@@ -30,3 +33,15 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return pack_documents(_table(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER))
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of near-copies among all documents: 3-word shingles, 2 bits apart at most."""
+    return near_copies(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without 50-word passages of earlier ones."""
+    left = remove_repeated_passages(_table(spark, data_dir, "documents"), length=50)
+    return left.select("doc_id", "n_words", "n_removed",
+                       F.sha2("kept_text", 256).alias("kept_sha256"))
