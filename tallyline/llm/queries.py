@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.cotraining import classify_quality
 from tallyline.llm.packing import pack_documents
+from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.simhash import near_copies
 from tallyline.llm.token_counts import count_tokens
@@ -45,3 +47,28 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     left = remove_repeated_passages(_table(spark, data_dir, "documents"), length=50)
     return left.select("doc_id", "n_words", "n_removed",
                        F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def trusted_documents(labels: DataFrame) -> DataFrame:
+    """The documents that people found good and not toxic."""
+    return labels.filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality figures of every document, and whether to keep it."""
+    judged = judge_quality(_table(spark, data_dir, "documents"),
+                           trusted_documents(_table(spark, data_dir, "labels")))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "ratio")
+
+
+def good_or_not(labels: DataFrame) -> DataFrame:
+    """Labels for the classifier: a good document is of high quality and not toxic."""
+    return labels.select("doc_id", F.expr("quality = 1 AND toxic = 0").alias("good"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, and whether to keep it."""
+    scored = classify_quality(_table(spark, data_dir, "documents"),
+                              good_or_not(_table(spark, data_dir, "labels")))
+    return scored.select("row.doc_id", "text_score", "page_score", "score", "kept")
