@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.words import WordHashes, text_groups, utf8
+from tallyline.llm.words import WordHashes, text_groups, utf8, with_row
 
 #: Features of a view fall into so many buckets.
 BUCKETS = 1 << 16
@@ -239,5 +239,5 @@ def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_00
                     ["row", *(field.split()[0] for field in SCORES.split(", "))])
 
     rows = docs.select(F.struct("*").alias("row"))
-    return (rows.mapInArrow(score, f"row {rows.schema['row'].dataType.simpleString()}, {SCORES}")
+    return (rows.mapInArrow(score, with_row(rows, SCORES))
             .withColumn("kept", F.col("score") >= threshold))

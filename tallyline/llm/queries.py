@@ -15,11 +15,12 @@ from tallyline.llm.simhash import near_copies
 from tallyline.llm.token_counts import count_tokens
 from tallyline.session import table_path
 
-#: The tokenizer file, in the folder that TOKENIZER_DIR names.
+#: A byte-level pair encoder of 50,257 tokens.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_file(name: str) -> str:
+    """The path of a tokenizer file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -29,12 +30,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every document, and whether it is over 512."""
-    return count_tokens(_table(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER))
+    return count_tokens(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
-    return pack_documents(_table(spark, data_dir, "documents"), _tokenizer(BYTE_TOKENIZER))
+    return pack_documents(_table(spark, data_dir, "documents"), tokenizer_file(BYTE_TOKENIZER))
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +46,9 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-word passages of earlier ones."""
     left = remove_repeated_passages(_table(spark, data_dir, "documents"), length=50)
-    return left.select("doc_id", "n_words", "n_removed",
-                       F.sha2("kept_text", 256).alias("kept_sha256"))
+    spaced = F.translate("kept_text", "\t\n\v\f\r", " " * 5)
+    words = F.trim(F.regexp_replace(spaced, " {2,}", " "))
+    return left.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.llm.words import (WordHashes, mix, run_hashes, sliding_minimum, text_groups,
-                                 utf8)
+                                 utf8, with_row)
 from tallyline.session import new_work_dir
 
+WORD = re.compile(rb"[^\x20\x09-\x0D]+")
+
 SEEDS = "anchor long, context long, doc_id long, text_key int, first int, windows int"
 WINDOWS = "anchor long, window_hash long, doc_id long, text_key int, first int"
 
@@ -122,41 +126,51 @@ def repeated_runs(docs: DataFrame, length: int, anchor_words: int) -> DataFrame:
     return whole.union(single)
 
 
+def _without(text: bytes, removed: np.ndarray) -> bytes:
+    """The text without the words that ``removed`` marks, its other parts a space apart."""
+    words = list(WORD.finditer(text))
+    edges = np.flatnonzero(np.diff(np.r_[True, removed, True]))
+    return b" ".join(text[words[first].start():words[end - 1].end()]
+                     for first, end in edges.reshape(-1, 2).tolist())
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50,
                              anchor_words: int = 16) -> DataFrame:
-    """Each document without the passages that a document with a smaller doc_id holds.
+    """Each row of ``docs`` (doc_id, text, ...) as ``row``, with what is left of its text.
 
     A window is ``length`` consecutive words. Every word is removed that lies in a
     window whose word sequence also starts in a document with a smaller doc_id;
     windows are judged on the input, so what is removed there still counts.
 
-    Returns doc_id, n_words, n_removed and kept_text (the kept words joined by one
-    space), a row for each input row. A null text has no words. Rows with a null
-    doc_id are kept whole and not compared. Rows that share a doc_id are judged
-    one by one and never against each other. Other columns are left out.
+    ``n_words`` and ``n_removed`` count the text's words. ``kept_text`` is the
+    text itself if no word goes; otherwise the parts between removed passages,
+    joined by a space. A null text is empty. Rows with a null doc_id are kept
+    whole and not compared. Rows that share a doc_id are judged one by one and
+    never against each other. Extra columns stay inside ``row``.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"),
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long"),
+                        F.coalesce("text", F.lit("")).alias("text"),
                         F.hash("text").alias("text_key"))
-    runs = (repeated_runs(texts.filter("doc_id IS NOT NULL"), length, anchor_words)
+    runs = (repeated_runs(keyed.filter("doc_id IS NOT NULL").drop("row"), length, anchor_words)
             .distinct().groupBy("doc_id", "text_key")
             .agg(F.collect_list(F.struct("first", "windows")).alias("runs")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for text, runs in zip(utf8(batch.column("text")), batch.column("runs").to_pylist()):
-                words = text.split()
-                kept = np.ones(len(words), bool)
+            n_words, n_removed, kept = [], [], []
+            texts = utf8(pc.struct_field(batch.column("row"), "text"))
+            for text, runs in zip(texts, batch.column("runs").to_pylist()):
+                removed = np.zeros(len(text.split()), bool)
                 for run in runs or ():
-                    kept[run["first"]:run["first"] + run["windows"] + length - 1] = False
-                left = words if kept.all() else [words[i] for i in np.flatnonzero(kept)]
-                rows.append((len(words), len(words) - len(left), b" ".join(left).decode()))
-            n_words, n_removed, texts = zip(*rows) if rows else ((), (), ())
+                    removed[run["first"]:run["first"] + run["windows"] + length - 1] = True
+                n_words.append(len(removed))
+                n_removed.append(int(removed.sum()))
+                kept.append((_without(text, removed) if runs else text).decode())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(n_words, pa.int64()),
-                 pa.array(n_removed, pa.int64()), pa.array(texts, pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept_text"])
+                [batch.column("row"), pa.array(n_words, pa.int64()),
+                 pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
+                ["row", "n_words", "n_removed", "kept_text"])
 
-    return (texts.join(runs.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
-            .select("doc_id", "text", "runs")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_text string"))
+    rows = (keyed.join(runs.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
+            .select("row", "runs"))
+    return rows.mapInArrow(cut, with_row(rows, "n_words long, n_removed long, kept_text string"))

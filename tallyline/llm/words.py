@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Texts of one Arrow batch are worked on in groups of about this many bytes.
 GROUP_BYTES = 4_000_000
@@ -96,3 +98,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     if not rest:
         return values
     return np.minimum(values[:-rest], values[rest:]) if len(values) > rest else values[:0]
+
+
+def with_row(rows: DataFrame, figures: str) -> StructType:
+    """The schema of ``row``, as ``rows`` has it, and further columns."""
+    return StructType([rows.schema["row"], *StructType.fromDDL(figures)])
