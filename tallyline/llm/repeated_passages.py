@@ -50,8 +50,8 @@ def _seeds(docs: DataFrame, length: int, anchor_words: int) -> DataFrame:
                 place = np.arange(len(anchor)) - np.repeat(run, windows)
                 context = np.add.reduceat(
                     mix(run_hashes(hashes, length)[at], place.astype(np.uint64)), run)
-                own = batch.slice(group.start, group.stop - group.start).take(
-                    pa.array(document[run]))
+                own = batch.select(["doc_id", "text_key"]).take(
+                    pa.array(group.start + document[run]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[run].view(np.int64)), pa.array(context.view(np.int64)),
                      own.column("doc_id"), own.column("text_key"),
@@ -69,16 +69,16 @@ def _windows(docs_with_runs: DataFrame, length: int) -> DataFrame:
             texts = utf8(batch.column("text"))
             for group in text_groups(texts):
                 hashes, starts = word_hashes.arrays([text.split() for text in texts[group]])
-                own = batch.slice(group.start, group.stop - group.start)
-                runs = own.column("runs")
-                document = np.repeat(np.arange(len(own)), runs.value_lengths().to_numpy())
+                runs = batch.column("runs").slice(group.start, group.stop - group.start)
+                document = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
                 anchor, first, windows = (
                     field.to_numpy(zero_copy_only=False) for field in runs.flatten().flatten())
                 run = np.repeat(np.arange(len(first)), windows)
                 first = first[run] + np.arange(len(run)) - np.repeat(
                     np.cumsum(windows) - windows, windows)
                 found = run_hashes(hashes, length)[starts[document[run]] + first]
-                own = own.take(pa.array(document[run]))
+                own = batch.select(["doc_id", "text_key"]).take(
+                    pa.array(group.start + document[run]))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor[run]), pa.array(found.view(np.int64)),
                      own.column("doc_id"), own.column("text_key"),
