@@ -12,6 +12,7 @@ from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.simhash import near_copies
+from tallyline.llm.suffix_tree_model import score_texts
 from tallyline.llm.token_counts import count_tokens
 from tallyline.session import table_path
 
@@ -74,3 +75,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = classify_quality(_table(spark, data_dir, "documents"),
                               good_or_not(_table(spark, data_dir, "labels")))
     return scored.select("row.doc_id", "text_score", "page_score", "score", "kept")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability under a suffix tree and under word counts."""
+    return score_texts(_table(spark, data_dir, "documents"))
