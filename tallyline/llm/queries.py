@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.cotraining import classify_quality
+from tallyline.llm.embedding_links import link_embeddings
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
@@ -80,3 +81,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a suffix tree and under word counts."""
     return score_texts(_table(spark, data_dir, "documents"))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of all embeddings that are linked by a cosine of 0.9 or more."""
+    return link_embeddings(_table(spark, data_dir, "embeddings"), cosine=0.9)
