@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyline.llm.cotraining import classify_quality
 from tallyline.llm.embedding_links import link_embeddings
+from tallyline.llm.license_scan import find_licenses
 from tallyline.llm.packing import pack_documents
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
@@ -86,3 +87,8 @@ def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of all embeddings that are linked by a cosine of 0.9 or more."""
     return link_embeddings(_table(spark, data_dir, "embeddings"), cosine=0.9)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in every document."""
+    return find_licenses(_table(spark, data_dir, "documents"))
