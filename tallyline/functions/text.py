@@ -72,11 +72,6 @@ def delimited_field(col: Column | str, index: int, sep: str = "\t") -> Column:
     return F.get(split_fields(col, sep, index + 2), index)
 
 
-def field_count(col: Column | str, sep: str = "\t") -> Column:
-    """Number of ``sep``-separated pieces (one for text without ``sep``)."""
-    return F.size(split_fields(col, sep))
-
-
 def java_double(col: Column | str) -> Column:
     """Parse text as a double by Java's ``Double.parseDouble`` rules.
 

@@ -43,13 +43,13 @@ def publish_console_lines(lines: DataFrame, records_target: str, rejects_target:
                           keyed_topics: Iterable[str] = KEYED_TOPICS) -> DataFrame:
     """Append publishable records to ``records_target`` and rejects to ``rejects_target``.
 
-    Records are range-partitioned and sorted by ``entry_id`` so each output
-    file holds a contiguous run in typing order; rejects keep the original
-    line. Returns every line's outcome (``console_records``).
+    Each task holds a contiguous run of lines. Its records are sorted by topic,
+    as the writer needs them, and in typing order within each topic, so every
+    output file is in typing order. Rejects keep the original line. Returns every line's outcome (``console_records``).
     """
     out = console_records(lines, keyed_topics)
     published = out.where("published").select("entry_id", "topic", "key", "value")
-    (published.repartitionByRange("entry_id").sortWithinPartitions("entry_id")
+    (published.repartitionByRange("entry_id").sortWithinPartitions("topic", "entry_id")
               .write.mode("append").partitionBy("topic").parquet(records_target))
     keyed = F.col("topic").isin(list(keyed_topics))
     rejects = lines.where(keyed & ~F.coalesce(has_separator(F.col("line")), F.lit(False))) \

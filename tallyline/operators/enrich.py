@@ -42,11 +42,7 @@ MICROS = 1_000_000
 MIN_BIGINT = -(2 ** 63)
 DEFAULT_INTERVAL_S = 5.0
 DEFAULT_RANGE_S = 10.0
-DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
 DEFAULT_KEYLESS_SPREAD = 256
-DEFAULT_HOT_KEY_ROWS = 1_000_000
-DEFAULT_SALTS = 64
-DEFAULT_MAX_HOT_KEYS = 10_000
 
 _UPDATE = "struct<name:string,b:bigint,offset:bigint>"
 
@@ -60,36 +56,20 @@ def messages_of(records: DataFrame) -> DataFrame:
                                            "timestamp"))
 
 
-def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
-                max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-                hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
-                salts: int = DEFAULT_SALTS,
-                max_hot_keys: int = DEFAULT_MAX_HOT_KEYS) -> DataFrame:
-    """Join ``big`` to a per-key table ``small``, broadcasting it only when proven small.
-
-    ``small`` is counted first (up to ``max_broadcast_rows + 1`` rows) and
-    broadcast when it fits. Otherwise both sides are shuffled, and keys with
-    more than ``hot_key_rows`` rows in ``big`` are salted: their rows are
-    spread over ``salts`` join keys, and their (single) lookup rows are
-    copied to each. Hot keys are found with one aggregate over the key
-    columns; the ``max_hot_keys`` busiest are salted, so the broadcast list
-    has a fixed bound (any other key joins unsalted, which is still exact).
+def lookup_join(records: DataFrame, names: DataFrame,
+                keyless_spread: int = DEFAULT_KEYLESS_SPREAD) -> DataFrame:
+    """Left join message records to a table with one row per ``key``.
+
+    Adaptive execution broadcasts the table if its bytes allow and otherwise
+    splits the partitions of busy keys. Records without a key match nothing;
+    they are spread over ``keyless_spread`` groups so that a flood of them
+    doesn't meet in one task.
     """
-    n = small.limit(max_broadcast_rows + 1).count()
-    if n <= max_broadcast_rows:
-        return big.join(F.broadcast(small), on, how)
-    hot = (big.groupBy(*on).count().where(F.col("count") > hot_key_rows)
-              .orderBy(F.desc("count")).limit(max_hot_keys)
-              .select(*on, F.lit(True).alias("_hot")))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
-    salted_big = (big.join(F.broadcast(hot), on, "left")
-                     .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)))
-                     .drop("_hot"))
-    spread = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
-        F.array(F.lit(0)))
-    salted_small = (small.join(F.broadcast(hot), on, "left")
-                         .withColumn("_salt", F.explode(spread)).drop("_hot"))
-    return salted_big.join(salted_small, [*on, "_salt"], how).drop("_salt")
+    group = F.when(F.col("key").isNull(),
+                   F.pmod(F.xxhash64("partition", "offset"), F.lit(keyless_spread)) + 1)
+    return (records.withColumn("_group", F.coalesce(group, F.lit(0)))
+            .join(names.withColumn("_group", F.lit(0).cast("bigint")), ["key", "_group"], "left")
+            .drop("_group"))
 
 
 def _bucketed(df: DataFrame, interval_us: int, range_buckets: int) -> DataFrame:
@@ -192,24 +172,21 @@ def feed_lines(message_records: DataFrame, name_records: DataFrame,
                            feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line"))
 
 
-def left_join_latest(message_records: DataFrame, name_records: DataFrame,
-                     max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+def left_join_latest(message_records: DataFrame, name_records: DataFrame) -> DataFrame:
     """Every message with its sender's name after all updates, or the fallback.
 
-    ``partition, offset, uid, msg, name``. The current-name table has one
-    row per key and is broadcast only when its counted size allows.
+    ``partition, offset, uid, msg, name``.
     """
     msgs = messages_of(message_records)
     names = current_names(name_records)
-    joined = lookup_join(msgs, names, ["key"], "left", max_broadcast_rows)
+    joined = lookup_join(msgs, names)
     return joined.select("partition", "offset", F.col("key").alias("uid"),
                          F.col("value").alias("msg"),
                          fallback_name(F.col("name"), F.col("key")).alias("name"))
 
 
 def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
-                            interval_s: float = DEFAULT_INTERVAL_S,
-                            max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
+                            interval_s: float = DEFAULT_INTERVAL_S) -> DataFrame:
     """Messages whose sender had no name record in or before the message's bucket.
 
     A key is known from the bucket of its first name record on (a record
@@ -221,7 +198,7 @@ def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
     first_seen = (keyed_records(name_records)
                   .groupBy("key").agg(F.min(bucket).alias("first_b")))
     msgs = messages_of(message_records).withColumn("b", bucket)
-    joined = lookup_join(msgs, first_seen, ["key"], "left", max_broadcast_rows)
+    joined = lookup_join(msgs, first_seen)
     unknown = F.col("first_b").isNull() | (F.col("first_b") > F.col("b"))
     return joined.where(unknown).select("partition", "offset", F.col("key").alias("uid"),
                                         F.col("value").alias("msg"),
@@ -229,24 +206,32 @@ def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
 
 
 def sender_hourly_activity(message_records: DataFrame, name_records: DataFrame,
-                           hour_s: float = 3600.0, range_s: float = DEFAULT_RANGE_S) -> DataFrame:
+                           hour_s: float = 3600.0) -> DataFrame:
     """Per sender and hour: messages, words, first and last message time, and the name.
 
     ``hour, uid, name, messages, words, first_at, last_at``. ``name`` is the
     sender's name at the end of that hour (every update of the hour counts),
     or ``'? uid'``. Words follow the space-split rule; a null message has
     none. One row per (sender, hour) with at least one distinct message.
-    The name comes from the as-of enrichment with hour-long buckets, so
-    every message of a group carries the same name and the aggregate keys on
-    it without a second join.
+    Messages are counted before they are named, so only a sender's hours meet,
+    never its messages.
     """
     hour_us = max(1, int(round(hour_s * MICROS)))
-    named = enrich_as_of(message_records, name_records, hour_s, max(range_s, hour_s))
-    hour = F.timestamp_micros(floor_div(F.unix_micros("date"), hour_us) * F.lit(hour_us))
-    return (named.select(hour.alias("hour"), "uid", "name", "date",
-                         F.coalesce(space_word_count("msg"), F.lit(0)).alias("w"))
-                 .groupBy("hour", "uid", "name")
-                 .agg(F.count(F.lit(1)).alias("messages"),
-                      F.sum("w").cast("bigint").alias("words"),
-                      F.min("date").alias("first_at"), F.max("date").alias("last_at"))
-                 .select("hour", "uid", "name", "messages", "words", "first_at", "last_at"))
+    hour = floor_div(F.unix_micros("timestamp"), hour_us).alias("hour")
+    counted = (messages_of(message_records)
+               .groupBy("key", hour)
+               .agg(F.count(F.lit(1)).alias("messages"),
+                    F.sum(F.coalesce(space_word_count("value"), F.lit(0))).cast("bigint")
+                    .alias("words"),
+                    F.min("timestamp").alias("first_at"), F.max("timestamp").alias("last_at")))
+    updates = (keyed_records(name_records).groupBy("key", hour)
+               .agg(F.max_by(stored_name("value"), "offset").alias("update")))
+    hours = counted.unionByName(updates, allowMissingColumns=True).groupBy("key", "hour").agg(
+        *[F.max(name).alias(name) for name in [*counted.columns[2:], "update"]])
+    so_far = (Window.partitionBy("key").orderBy("hour")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (hours.withColumn("name", F.last("update", ignorenulls=True).over(so_far))
+            .where("messages IS NOT NULL")
+            .select(F.timestamp_micros(F.col("hour") * F.lit(hour_us)).alias("hour"),
+                    F.col("key").alias("uid"), fallback_name(F.col("name"), F.col("key")).alias("name"),
+                    "messages", "words", "first_at", "last_at"))

@@ -141,18 +141,7 @@ def report_lines(report: DataFrame) -> DataFrame:
                  F.coalesce(F.col("r.text"), F.lit("null"))).alias("line"))
 
 
-AUTOMATON_MIN_KEYWORDS = 24
-
-
-def _automaton_available() -> bool:
-    try:
-        import ahocorasick
-    except ImportError:
-        return False
-    return ahocorasick is not None
-
-
-def _keyword_hits_in_scan(lines: DataFrame, words: list[str]) -> DataFrame:
+def _keyword_hits(lines: DataFrame, words: list[str]) -> DataFrame:
     """``x, kw_index`` rows: one per line (index -1) and one per keyword it contains.
 
     Every keyword is tested with ``contains`` inside the scan (JVM, code
@@ -165,46 +154,8 @@ def _keyword_hits_in_scan(lines: DataFrame, words: list[str]) -> DataFrame:
                  .where(F.col("kw_index").isNotNull()))
 
 
-def _keyword_hits_automaton(lines: DataFrame, words: list[str]) -> DataFrame:
-    """The same rows as :func:`_keyword_hits_in_scan`, found with an Aho-Corasick automaton.
-
-    The automaton is built once per task from the keyword list and finds
-    every (also overlapping) keyword in one pass over a line, so the cost
-    no longer grows with the number of keywords. Lines travel to Python as
-    Arrow batches and the numbers are repeated with Arrow's ``take``, which
-    keeps nulls and NaN apart.
-    """
-    from tallyline.session import ship_package
-
-    ship_package(lines.sparkSession)
-    keyword_list = list(words)
-
-    def find(batches):
-        import ahocorasick
-        import pyarrow as pa
-
-        automaton = ahocorasick.Automaton()
-        for i, word in enumerate(keyword_list):
-            automaton.add_word(word, i)
-        automaton.make_automaton()
-        for batch in batches:
-            rows, hits = [], []
-            for r, line in enumerate(batch.column(0).to_pylist()):
-                rows.append(r)
-                hits.append(-1)
-                if line:
-                    for i in {i for _end, i in automaton.iter(line)}:
-                        rows.append(r)
-                        hits.append(i)
-            x = batch.column(1).take(pa.array(rows, pa.int64()))
-            yield pa.RecordBatch.from_arrays([x, pa.array(hits, pa.int32())],
-                                             names=["x", "kw_index"])
-
-    return lines.select("line", "x").mapInArrow(find, "x DOUBLE, kw_index INT")
-
-
 def keyword_reports(raw: DataFrame, keywords: Iterable[str],
-                    index: int = DEFAULT_FIELD, matcher: str = "auto") -> DataFrame:
+                    index: int = DEFAULT_FIELD) -> DataFrame:
     """The subset report for many keywords in one pass over the register.
 
     One row per distinct keyword: ``keyword, count_match, value_count,
@@ -212,21 +163,14 @@ def keyword_reports(raw: DataFrame, keywords: Iterable[str],
     list inside the scan (a line may match several keywords); the matches are
     exploded and aggregated per keyword with map-side combining, and the
     whole-register figures come from the same pass. Keywords that match
-    nothing still get a row. ``matcher`` picks how lines are tested:
-    ``"scan"`` (built-in ``contains`` per keyword), ``"automaton"``
-    (Aho-Corasick over Arrow batches) or ``"auto"`` (the automaton from
-    ``AUTOMATON_MIN_KEYWORDS`` keywords on).
+    nothing still get a row.
     """
     words = list(dict.fromkeys(k for k in keywords if k is not None))
     if not words:
         raise ValueError("keyword_reports needs at least one keyword")
     spark = raw.sparkSession
     lines = measured_lines(raw, index, keep=())
-    use_automaton = matcher == "automaton" or (
-        matcher == "auto" and len(words) >= AUTOMATON_MIN_KEYWORDS and _automaton_available())
-    tagged = (_keyword_hits_automaton(lines, words) if use_automaton
-              else _keyword_hits_in_scan(lines, words))
-    per_index = tagged.groupBy("kw_index").agg(
+    per_index = _keyword_hits(lines, words).groupBy("kw_index").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count("x").alias("n_values"),
         F.avg("x").alias("mean"))
     keyword_table = spark.createDataFrame(
@@ -293,17 +237,19 @@ def busiest_make(raw: DataFrame) -> str | None:
     return top[0]["make"] if top else None
 
 
-def distinct_upper_makes(raw: DataFrame) -> list[str]:
+def distinct_upper_makes(raw: DataFrame, most: int = 10_000) -> list[str]:
     """Distinct makes (field 3, trimmed) written in upper case, sorted.
 
-    The list is as long as the catalogue of makes, which is small by nature;
-    it is meant as the keyword list of :func:`keyword_reports`.
+    Meant as the keyword list of :func:`keyword_reports`. A register with more
+    than ``most`` of them has another field there, which is an error.
     """
     makes = (nonblank(clean_lines(raw, keep=()))
              .select(make_of("line").alias("make"))
              .where(has_visible_char(F.col("make")) & (F.col("make") == F.upper("make")))
-             .distinct())
-    return sorted(r["make"] for r in makes.collect())
+             .distinct().limit(most + 1).collect())
+    if len(makes) > most:
+        raise ValueError(f"over {most} makes; name the keywords to report on")
+    return sorted(row["make"] for row in makes)
 
 
 def value_counts(values: DataFrame, col: str = "n") -> DataFrame:

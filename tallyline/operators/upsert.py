@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyline.operators.names import merge_latest
 from tallyline.session import checkpoint_root
+from tallyline.sources.files import exists, read_line, write_line
 
 TABLE_SCHEMA = "key STRING, name STRING, offset BIGINT, timestamp TIMESTAMP, bucket INT"
 
@@ -26,43 +27,15 @@ class NameTable:
     """Current names per key, stored at ``path``.
 
     The bucket count is part of the stored layout: it is chosen when the
-    table is created (by default the session's shuffle partitions) and kept
+    table is created (by default one bucket per core of the cluster) and kept
     in a ``_buckets`` file that later upserts read back.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        stored = self._stored_buckets()
-        if stored is not None:
-            self.buckets = stored
-        else:
-            self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-
-    def _fs_path(self, name: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
-
-    def _stored_buckets(self) -> int | None:
-        fs, p = self._fs_path(BUCKETS_FILE)
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            return int(reader.readLine().strip())
-        finally:
-            stream.close()
-
-    def _store_buckets(self) -> None:
-        fs, p = self._fs_path(BUCKETS_FILE)
-        stream = fs.create(p, True)
-        try:
-            stream.write(bytearray(str(self.buckets).encode("ascii")))
-        finally:
-            stream.close()
+        stored = read_line(spark, f"{path}/{BUCKETS_FILE}")
+        self.buckets = int(stored) if stored else buckets or spark.sparkContext.defaultParallelism
 
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket",
@@ -75,8 +48,11 @@ class NameTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the initial table from ``key, name, offset, timestamp`` rows."""
-        self._write(self._with_bucket(rows), "errorifexists")
-        self._store_buckets()
+        if exists(self.spark, self.path):
+            raise FileExistsError(self.path)
+        # First, so that no rows are ever there without the count that placed them.
+        write_line(self.spark, f"{self.path}/{BUCKETS_FILE}", str(self.buckets))
+        self._write(self._with_bucket(rows), "append")
 
     def stored(self) -> DataFrame:
         return self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
@@ -85,9 +61,9 @@ class NameTable:
         """Merge ``key, name, offset, timestamp`` records into the table."""
         checkpoint_root(self.spark)
         upd = self._with_bucket(updates)
-        touched = upd.select("bucket").distinct()
-        # At most `buckets` rows, so this side is bounded for broadcasting.
-        current = self.stored().join(F.broadcast(touched), "bucket", "left_semi")
+        # At most ``buckets`` numbers; as a filter they keep the scan to these folders.
+        touched = [row.bucket for row in upd.select("bucket").distinct().collect()]
+        current = self.stored().where(F.col("bucket").isin(touched))
         merged = self._with_bucket(merge_latest(current, upd)).checkpoint(eager=True)
         self._write(merged, "overwrite")
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators import console, enrich, names, quality, register, words
-from tallyline.session import new_work_dir, partitions_for, table_path
+from tallyline.session import new_work_dir
 from tallyline.sources import land_register, read_records, read_register, read_table
 
 # The default audit time and upsert cutoff: the middle of the sample day.
@@ -27,33 +27,11 @@ def _register(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_register(spark, data_dir)
 
 
-_BUSIEST: dict[tuple, str] = {}
-
-
-def _table_version(spark: SparkSession, path: str) -> tuple:
-    """Modification time and length of a stored table, to notice a changed file."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    summary = fs.getContentSummary(p)
-    return (fs.getFileStatus(p).getModificationTime(), summary.getLength(),
-            summary.getFileCount())
-
-
 def _keyword(spark: SparkSession, data_dir: str, keyword: str | None) -> str:
-    """The given keyword, or the register's busiest make.
-
-    The busiest make is worked out once per application and register
-    version, since several reports of one run use it.
-    """
-    if keyword is not None:
-        return keyword
-    path = table_path(data_dir, "emission_lines")
-    key = (spark.sparkContext.applicationId, path, _table_version(spark, path))
-    if key not in _BUSIEST:
-        found = register.busiest_make(_register(spark, data_dir))
-        _BUSIEST[key] = found if found is not None else NO_MATCH_KEYWORD
-    return _BUSIEST[key]
+    """The given keyword, or the register's busiest make."""
+    if keyword is None:
+        keyword = register.busiest_make(_register(spark, data_dir))
+    return NO_MATCH_KEYWORD if keyword is None else keyword
 
 
 # Register reports ------------------------------------------------------------------
@@ -216,9 +194,7 @@ def names_table_upsert(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT
     target = target or new_work_dir(spark, "names_table")
     rows = names.as_name_rows(names.changelog(_names(spark, data_dir)))
     t = F.lit(_utc(cutoff)).cast("timestamp")
-    # A new table gets a bucket count sized to its input (one per 128 MB).
-    table = NameTable(spark, target,
-                      buckets=partitions_for(spark, [table_path(data_dir, "name_records")]))
+    table = NameTable(spark, target)
     table.create(names.merge_latest(rows.limit(0), rows.where(F.col("timestamp") < t)))
     table.upsert(rows.where(F.col("timestamp") >= t))
     return table.read()

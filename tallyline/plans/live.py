@@ -3,7 +3,7 @@
 These start the streaming jobs as continuous queries, the way they run in
 production: read topics (Kafka, or landed files arriving in a folder), keep
 state and progress in a checkpoint, deliver every micro-batch, and keep
-going until stopped. Each function returns the started queries.
+going until stopped. Each function returns the started query.
 
 Command line::
 
@@ -40,32 +40,25 @@ def start_word_totals(records: DataFrame, checkpoint: str, out: str,
     state to one row per window.
     """
     totals = words.sliding_word_totals(records, length, slide, dedupe=dedupe)
-    return start(totals, checkpoint, batch_sink=out, output_mode="update",
-                 trigger={"processingTime": cadence}, query_name=None)
+    return start(totals, checkpoint, out, output_mode="update",
+                 trigger={"processingTime": cadence})
 
 
 def start_message_feed(messages: DataFrame, name_records: DataFrame, checkpoint: str,
                        out: str, cadence: str = FEED_CADENCE, interval_s: float = 5.0,
-                       dedupe: str = "offsets") -> list[StreamingQuery]:
-    """The message feed to ``out`` and the name-update preview to ``out``/preview.
+                       dedupe: bool = True) -> StreamingQuery:
+    """The message feed below ``out``: messages, printed lines and name updates.
 
-    On Kafka a partition's records arrive in offset order, so the bounded
-    ``"offsets"`` copy filter is the default here.
+    ``dedupe=False`` suits sources that never redeliver (Kafka).
     """
-    feed_query = start(feed.message_feed(messages, name_records, interval_s, dedupe),
-                       f"{checkpoint}/feed", sink=out, trigger={"processingTime": cadence})
-    preview_query = (name_records.writeStream
-                     .option("checkpointLocation", f"{checkpoint}/preview")
-                     .trigger(processingTime=cadence)
-                     .foreachBatch(names.preview_writer(f"{out}/preview"))
-                     .start())
-    return [feed_query, preview_query]
+    return start(feed.feed_records(messages, name_records, dedupe), checkpoint, out,
+                 write=feed.feed_writer(out, interval_s), trigger={"processingTime": cadence})
 
 
 def start_name_state(name_records: DataFrame, checkpoint: str, out: str,
                      cadence: str = FEED_CADENCE) -> StreamingQuery:
     """Each key's current name, changed keys written per micro-batch to ``out``."""
-    return start(names.name_state(name_records), checkpoint, batch_sink=out,
+    return start(names.name_state(name_records), checkpoint, out,
                  output_mode="update", trigger={"processingTime": cadence})
 
 
@@ -77,7 +70,7 @@ def start_archive(records: DataFrame, checkpoint: str, out: str,
     subscription never redelivers within one checkpoint and can skip it.
     """
     stream = records.dropDuplicates(RECORD_ID) if dedupe else records
-    return start(stream, checkpoint, sink=out, trigger={"processingTime": cadence})
+    return start(stream, checkpoint, out, append=True, trigger={"processingTime": cadence})
 
 
 def topic_source(spark: SparkSession, topic: str, brokers: str | None = None,
@@ -106,26 +99,25 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = build_session(args.master)
     if args.job == "word_totals":
-        queries = [start_word_totals(topic_source(spark, "words", args.brokers, args.words),
-                                     args.checkpoint, args.out, dedupe=not args.brokers)]
+        query = start_word_totals(topic_source(spark, "words", args.brokers, args.words),
+                                     args.checkpoint, args.out, dedupe=not args.brokers)
     elif args.job == "archive":
         source = (kafka_stream(spark, args.brokers, ["messages", "trigrams", "words"])
                   if args.brokers else topic_source(spark, "all", folder=args.records))
-        queries = [start_archive(source, args.checkpoint, args.out, dedupe=not args.brokers)]
+        query = start_archive(source, args.checkpoint, args.out, dedupe=not args.brokers)
     elif args.job == "name_state":
-        queries = [start_name_state(topic_source(spark, "trigrams", args.brokers, args.names),
-                                    args.checkpoint, args.out)]
+        query = start_name_state(topic_source(spark, "trigrams", args.brokers, args.names),
+                                    args.checkpoint, args.out)
     else:
-        queries = start_message_feed(
+        query = start_message_feed(
             topic_source(spark, "messages", args.brokers, args.messages),
             topic_source(spark, "trigrams", args.brokers, args.names),
-            args.checkpoint, args.out)
+            args.checkpoint, args.out, dedupe=not args.brokers)
     if args.for_seconds:
-        queries[0].awaitTermination(args.for_seconds)
-        for q in queries:
-            q.stop()
+        query.awaitTermination(args.for_seconds)
+        query.stop()
     else:
-        spark.streams.awaitAnyTermination()
+        query.awaitTermination()
     return 0
 
 

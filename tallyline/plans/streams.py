@@ -11,21 +11,27 @@ topics from the earliest record.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.operators.register import busiest_make
-from tallyline.session import new_work_dir, partitions_for, table_path
+from tallyline.session import new_work_dir, table_path
 from tallyline.sources import read_register
 from tallyline.operators.words import word_window_totals
+from tallyline.sources.files import read_line, write_line
 from tallyline.sources.tables import RECORD_ID, RECORD_SCHEMA, REGISTER_SCHEMA
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
 
 
+#: Holds, in a checkpoint, when its job first started (microseconds since 1970).
+STARTED_FILE = "_started"
+
+
 @dataclass
 class StreamRun:
     """Folders of one streaming job: checkpoint and outputs."""
@@ -48,13 +54,6 @@ def _topic(spark: SparkSession, data_dir: str, table: str, max_files: int | None
     return replay_stream(spark, table_path(data_dir, table), max_files)
 
 
-def _seconds(duration: str) -> float:
-    """Seconds in a duration such as ``"20 seconds"`` or ``"1 minute"``."""
-    amount, unit = duration.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return float(amount) * scale
-
-
 # Words -----------------------------------------------------------------------------
 
 def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -71,8 +70,7 @@ def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = No
     source = records_path or table_path(data_dir, "word_records")
     totals = words.sliding_word_totals(replay_stream(spark, source, files_per_batch),
                                        length, slide)
-    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update",
-                         state_partitions=partitions_for(spark, [source])))
+    run_until_done(start(totals, run.checkpoint, run.output(), output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
 
@@ -96,11 +94,11 @@ def word_late_drops(spark: SparkSession, data_dir: str, root: str | None = None,
     source = records_path or table_path(data_dir, "word_records")
     kept = words.sliding_word_totals(replay_stream(spark, source, files_per_batch), length,
                                      slide, watermark=watermark)
-    run_until_done(start(kept, run.checkpoint + "-kept", batch_sink=run.output("kept"),
-                         output_mode="update", state_partitions=partitions_for(spark, [source])))
+    run_until_done(start(kept, run.checkpoint + "-kept", run.output("kept"),
+                         output_mode="update"))
     # The same records without a watermark: the batch totals give the same figures.
     every = word_window_totals(spark.read.schema(RECORD_SCHEMA).parquet(source),
-                               _seconds(length), _seconds(slide))
+                               words.seconds(length), words.seconds(slide))
     kept_final = latest_per_key(read_batches(spark, run.output("kept"), schema),
                                 ["window_start"])
     return (every.withColumnRenamed("words", "all_words")
@@ -119,15 +117,20 @@ def word_total_arrival_time(spark: SparkSession, data_dir: str, root: str | None
     """Word totals on windows of processing time, as a job on arrival-time batches counts.
 
     Every record is stamped with the time its micro-batch runs; a backlog
-    read at once lands in the same windows. ``records_path`` and
+    read at once lands in the same windows. The first window starts with the
+    job's first run, which its checkpoint remembers. ``records_path`` and
     ``files_per_batch`` let landed files arrive over several micro-batches.
     """
     run = _run(spark, "word_total_arrival_time", root)
     source = records_path or table_path(data_dir, "word_records")
     stamped = words.arrival_time_records(replay_stream(spark, source, files_per_batch))
-    totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival")
-    run_until_done(start(totals, run.checkpoint, batch_sink=run.output(), output_mode="update",
-                         state_partitions=partitions_for(spark, [source])))
+    started = read_line(spark, f"{run.checkpoint}/{STARTED_FILE}")
+    if started is None:
+        started = str(time.time_ns() // 1000)
+        write_line(spark, f"{run.checkpoint}/{STARTED_FILE}", started)
+    totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival",
+                                       first_start_us=int(started))
+    run_until_done(start(totals, run.checkpoint, run.output(), output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
 
@@ -144,8 +147,7 @@ def name_state(spark: SparkSession, data_dir: str, root: str | None = None,
     run = _run(spark, "name_state", root)
     source = records_path or table_path(data_dir, "name_records")
     state = names.name_state(replay_stream(spark, source, files_per_batch))
-    run_until_done(start(state, run.checkpoint, batch_sink=run.output(), output_mode="update",
-                         state_partitions=partitions_for(spark, [source])))
+    run_until_done(start(state, run.checkpoint, run.output(), output_mode="update"))
     batches = read_batches(spark, run.output(), "key STRING, name STRING, offset BIGINT")
     return latest_per_key(batches, ["key"]).select("key", "name")
 
@@ -161,10 +163,8 @@ def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = N
     run = _run(spark, "name_update_preview", root)
     source = records_path or table_path(data_dir, "name_records")
     stream = replay_stream(spark, source, files_per_batch)
-    query = (stream.writeStream.option("checkpointLocation", run.checkpoint)
-             .trigger(availableNow=True).foreachBatch(names.preview_writer(run.output(), n))
-             .start())
-    run_until_done(query)
+    run_until_done(start(stream, run.checkpoint, run.output(),
+                         write=names.preview_writer(run.output(), n)))
     return spark.read.schema(f"{names.PREVIEW_SCHEMA}, batch_id BIGINT").parquet(run.output()) \
         .select("batch_id", "partition", "offset", "key", "name")
 
@@ -172,26 +172,20 @@ def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = N
 # Feed ------------------------------------------------------------------------------
 
 def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
-                 interval_s: float = 5.0, files_per_batch: int | None = None,
-                 dedupe: str = "state") -> DataFrame:
-    """Label every message with its sender's name from the names stream and print-ready lines.
-
-    Runs the feed (keyed state, exactly-once file sink) and the name-update
-    preview on one checkpoint folder. Returns ``partition, offset, uid, msg,
-    name, date, line`` for every message. ``files_per_batch`` caps how many
-    landed files of each topic one micro-batch reads, which bounds the rows
-    one key brings to the state function. ``dedupe`` picks how redelivered
-    copies are dropped (see ``tallyline.streaming.feed.tagged_inputs``).
+                 interval_s: float = 5.0, files_per_batch: int | None = None) -> DataFrame:
+    """Label every message with its sender's name from the names stream, with print-ready lines.
+
+    Returns ``partition, offset, uid, msg, name, date, line`` for every message. The
+    output folder also has the lines as text and the first name updates of each
+    micro-batch. ``files_per_batch`` caps how many landed files of each topic one
+    micro-batch reads.
     """
     run = _run(spark, "message_feed", root)
-    msgs = _topic(spark, data_dir, "message_records", files_per_batch)
-    upd = _topic(spark, data_dir, "name_records", files_per_batch)
-    out = feed.message_feed(msgs, upd, interval_s, dedupe)
-    sources = [table_path(data_dir, "message_records"), table_path(data_dir, "name_records")]
-    run_until_done(start(out, run.checkpoint, sink=run.output(),
-                         state_partitions=partitions_for(spark, sources)))
-    name_update_preview(spark, data_dir, run.output("preview"))
-    return spark.read.parquet(run.output())
+    records = feed.feed_records(_topic(spark, data_dir, "message_records", files_per_batch),
+                                _topic(spark, data_dir, "name_records", files_per_batch))
+    run_until_done(start(records, run.checkpoint, run.output(),
+                         write=feed.feed_writer(run.output(), interval_s)))
+    return read_batches(spark, run.output("out/feed"), feed.FEED_SCHEMA).drop("batch_id")
 
 
 # Archive and register --------------------------------------------------------------
@@ -210,8 +204,7 @@ def archive_topic_records(spark: SparkSession, data_dir: str, root: str | None =
     run = _run(spark, "archive_topic_records", root)
     paths = [table_path(data_dir, t) for t in tables]
     stream = replay_stream(spark, paths)
-    run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, sink=run.output(),
-                         state_partitions=partitions_for(spark, paths)))
+    run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, run.output(), append=True))
     return spark.read.parquet(run.output())
 
 
@@ -228,10 +221,8 @@ def subset_report_stream(spark: SparkSession, data_dir: str, keyword: str | None
     lines = stream_files(spark, records_path or table_path(data_dir, "emission_lines"),
                          REGISTER_SCHEMA, files_per_batch)
     report = register.running_subset_report(lines, keyword)
-    run_until_done(start(report, run.checkpoint, batch_sink=run.output(),
-                         output_mode="complete",
-                         state_partitions=partitions_for(spark, [records_path or table_path(
-                             data_dir, "emission_lines")])))
+    run_until_done(start(report, run.checkpoint, run.output(),
+                         output_mode="complete"))
     schema = "count_all BIGINT, count_match BIGINT, avg_match DOUBLE, avg_all DOUBLE"
     batches = read_batches(spark, run.output(), schema)
     last = batches.agg(F.max_by(F.struct("count_all", "count_match", "avg_match", "avg_all"),

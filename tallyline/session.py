@@ -66,70 +66,3 @@ def table_path(data_dir: str, name: str) -> str:
     """Path of a stored table ``name`` inside ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \
         else f"{data_dir.rstrip('/')}/{name}.parquet"
-
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (like ``--py-files``).
-
-    Pandas functions used by the jobs live in this package; the workers
-    import it from a zip the driver adds once per application. In local mode
-    the zip sits next to the driver; on a cluster it is written to the
-    shared checkpoint folder, where every executor can fetch it.
-    """
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    import io
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(folder, name)
-                    zf.write(full, os.path.relpath(full, parent))
-    if (sc.master or "").startswith("local"):
-        out_dir = tempfile.mkdtemp(prefix="tallyline-pkg-")
-        archive = os.path.join(out_dir, "tallyline.zip")
-        with open(archive, "wb") as fh:
-            fh.write(buffer.getvalue())
-    else:
-        archive = f"{checkpoint_root(spark).rstrip('/')}/tallyline/pkg-{uuid.uuid4().hex[:12]}.zip"
-        jvm = sc._jvm
-        path = jvm.org.apache.hadoop.fs.Path(archive)
-        stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, False)
-        try:
-            stream.write(bytearray(buffer.getvalue()))
-        finally:
-            stream.close()
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
-
-
-def partitions_for(spark: SparkSession, paths: list[str],
-                   bytes_per_partition: int = 128 * 1024 * 1024) -> int:
-    """A shuffle width for streaming state sized to the input files.
-
-    One partition per ``bytes_per_partition`` of input, but at least the
-    cluster's default parallelism (per-key state work is CPU-bound and
-    should use every core) and at most the session's
-    ``spark.sql.shuffle.partitions``.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        for status in fs.globStatus(p) or []:
-            total += fs.getContentSummary(status.getPath()).getLength()
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    floor = spark.sparkContext.defaultParallelism
-    return max(1, min(cap, max(floor, -(-total // bytes_per_partition))))

@@ -1,10 +1,9 @@
 """Table, text and topic sources, landing and publishing."""
 
 from tallyline.sources.landing import (cleaned_register, land_if_absent, land_register,
-                                       land_utf16_register, read_utf16_register,
-                                       target_exists)
+                                       land_utf16_register, read_utf16_register)
 from tallyline.sources.tables import (RECORD_COLUMNS, RECORD_ID, RECORD_SCHEMA,
-                                      distinct_records, inline_values, keyed_records,
+                                      distinct_records, keyed_records,
                                       read_records,
                                       first_text_lines, read_register, read_register_text,
                                       read_table)
@@ -14,8 +13,8 @@ from tallyline.sources.topics import (decode_kafka_records, kafka_stream, publis
 __all__ = [
     "cleaned_register", "land_if_absent", "land_register", "land_utf16_register",
     "read_utf16_register",
-    "target_exists", "RECORD_COLUMNS", "RECORD_ID", "RECORD_SCHEMA", "distinct_records",
-    "first_text_lines", "inline_values", "keyed_records", "read_records", "read_register", "read_register_text", "read_table",
+    "RECORD_COLUMNS", "RECORD_ID", "RECORD_SCHEMA", "distinct_records",
+    "first_text_lines", "keyed_records", "read_records", "read_register", "read_register_text", "read_table",
     "decode_kafka_records", "kafka_stream", "publish_to_kafka", "publish_to_table",
     "replay_stream",
 ]

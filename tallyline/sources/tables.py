@@ -22,12 +22,6 @@ FLAG_SCHEMA = "reading_id BIGINT, n INT"
 CONSOLE_SCHEMA = "entry_id BIGINT, topic STRING, line STRING"
 
 
-def inline_values(spark: SparkSession, values, col: str = "n",
-                  col_type: str = "INT") -> DataFrame:
-    """A one-column table from a literal list (for examples and small lookups)."""
-    return spark.createDataFrame([(v,) for v in values], f"{col} {col_type}")
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the stored table ``name`` from ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))

@@ -1,175 +1,75 @@
 """The live message feed: messages labelled with their sender's current name.
 
-Both topics are read as streams, tagged and unioned, then grouped by key.
-For every key, Spark keeps one state row (the stored name and the
-``(bucket, offset)`` of the update that set it) with no expiry. Within a
-micro-batch a key's rows are ordered by bucket, updates before messages,
-then offset, so a micro-batch that holds several buckets labels each
-message exactly as if each bucket had been its own batch:
-
-* a message sees every update of its own bucket, even one that arrived
-  after it, and the state of earlier buckets;
-* an update older than the stored one (a late record) never replaces it;
-* a message whose key has no name yet gets ``'? key'`` at once, and rows
-  already emitted are never corrected.
-
-State is as large as the number of named keys. The rows one key brings to
-one micro-batch are bounded by the batch size, which the source caps with
-``maxOffsetsPerTrigger`` or ``maxFilesPerTrigger``. Messages without a key
-never match a name and bypass the keyed state altogether.
+Both topics are read as one stream. Every micro-batch first adds its name
+updates to a stored history of names and then labels its messages against
+that history with the batch enrichment, so
+
+* a message sees every update of its own interval and of earlier ones, also
+  when it arrives in a later micro-batch than they did;
+* an update older than the current one (a late record) never replaces it;
+* a message whose sender has no name yet gets ``'? key'`` at once, and rows
+  already written are never corrected.
+
+Each micro-batch writes folders of its own below the feed's root, and a retry
+writes them anew: ``names`` (the history), ``feed`` (a row per message),
+``lines`` (the printed lines as text) and ``preview`` (the first name updates).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyline.functions import fallback_name, feed_line, floor_div
-from tallyline.session import ship_package
+from tallyline.functions import feed_line
+from tallyline.operators.enrich import enrich_as_of
 from tallyline.sources.tables import RECORD_ID
+from tallyline.streaming.names import preview_writer
+from tallyline.streaming.sinks import BATCH_COL, epoch_writer, read_batches
 
-MICROS = 1_000_000
-UPDATE_SIDE = 0
-MESSAGE_SIDE = 1
-
-STATE_SCHEMA = "name STRING, b BIGINT, offset BIGINT, seen_offset BIGINT"
-LABELLED_SCHEMA = ("partition INT, offset BIGINT, uid STRING, msg STRING, name STRING, "
-                   "timestamp TIMESTAMP")
-
-
-DEDUPE_MODES = ("state", "offsets", "none")
-
-
-def tagged_inputs(messages: DataFrame, names: DataFrame, interval_s: float = 5.0,
-                  dedupe: str = "state") -> DataFrame:
-    """Union of both record streams with a side tag and the time bucket.
-
-    Copies inside one micro-batch are always dropped by the state function.
-    ``dedupe="state"`` also drops copies that arrive in later micro-batches
-    with Spark's streaming de-duplication, whose state keeps every record id.
-    ``"offsets"`` keeps only each key's highest message offset instead
-    (bounded state; exact when a partition's records arrive in offset order,
-    as from Kafka), and ``"none"`` relies on the source never redelivering.
-    """
-    if dedupe not in DEDUPE_MODES:
-        raise ValueError(f"dedupe must be one of {DEDUPE_MODES}")
-    interval_us = max(1, int(round(interval_s * MICROS)))
-    cols = ["key", "value", "partition", "offset", "timestamp", "topic"]
-    m = messages.select(*cols, F.lit(MESSAGE_SIDE).alias("side"))
-    n = names.where(F.col("key").isNotNull()).select(*cols, F.lit(UPDATE_SIDE).alias("side"))
-    both = m.unionByName(n)
-    if dedupe == "state":
-        both = both.dropDuplicates(RECORD_ID)
-    return both.withColumn("b", floor_div(F.unix_micros("timestamp"), interval_us)).drop("topic")
+HISTORY_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
+FEED_SCHEMA = ("partition INT, offset BIGINT, uid STRING, msg STRING, name STRING, "
+               "date TIMESTAMP, line STRING")
 
 
-def _label_key(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState,
-               drop_seen: bool = False) -> Iterator[pd.DataFrame]:
-    """Label one key's messages of this micro-batch and advance its state.
+def feed_records(messages: DataFrame, names: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Both topics as one stream, ``is_name`` telling them apart.
 
-    With ``drop_seen``, messages at or below the key's highest message offset
-    of earlier micro-batches are copies already labelled and are skipped.
+    ``dedupe`` drops copies that are delivered again in a later micro-batch, for
+    which the state store keeps every record's id. A Kafka subscription doesn't
+    deliver again and can do without.
     """
-    (k,) = key
-    parts = list(chunks)
-    pdf = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    side = pdf["side"].to_numpy()
-    b = pdf["b"].to_numpy()
-    off = pdf["offset"].to_numpy()
-    part = pdf["partition"].to_numpy()
-    # Order by (bucket, updates first, offset); copies of a record end up adjacent.
-    order = np.lexsort((part, off, side, b))
-    side, b, off, part = side[order], b[order], off[order], part[order]
-    keep = np.ones(len(order), dtype=bool)
-    keep[1:] = (side[1:] != side[:-1]) | (off[1:] != off[:-1]) | (part[1:] != part[:-1])
-
-    if state.exists:
-        s_name, s_b, s_off, s_seen = state.get
-    else:
-        s_name, s_b, s_off, s_seen = None, None, None, None
-    if drop_seen and s_seen is not None:
-        keep &= (side == UPDATE_SIDE) | (off > s_seen)
-    order, side, b, off, part = order[keep], side[keep], b[keep], off[keep], part[keep]
-    values = pdf["value"].to_numpy(dtype=object)[order]
-
-    is_update = side == UPDATE_SIDE
-    # Index of the latest batch update at or before each row (-1 when none yet).
-    last_upd = np.maximum.accumulate(np.where(is_update, np.arange(len(side)), -1))
-    seen = last_upd >= 0
-    lu = np.where(seen, last_upd, 0)
-    if s_b is None:
-        newer = seen
-    else:
-        newer = seen & ((b[lu] > s_b) | ((b[lu] == s_b) & (off[lu] > s_off)))
-    upd_names = np.array(["" if v is None or v != v else v for v in values[lu]], dtype=object) \
-        if len(lu) else np.array([], dtype=object)
-    fallback = s_name if s_name is not None else "? " + ("null" if k is None else str(k))
-    names = np.where(newer, upd_names, fallback)
-
-    msg = ~is_update
-    rows = order[msg]
-    yield pd.DataFrame({
-        "partition": part[msg].astype("int32"),
-        "offset": off[msg].astype("int64"),
-        "uid": k,
-        "msg": values[msg],
-        "name": names[msg],
-        "timestamp": pdf["timestamp"].to_numpy()[rows],
-    })
-
-    new = (s_name, s_b, s_off, s_seen)
-    if is_update.any():
-        i = np.flatnonzero(is_update)[-1]
-        last_b, last_off = int(b[i]), int(off[i])
-        if s_b is None or (last_b, last_off) > (s_b, s_off):
-            v = values[i]
-            new = ("" if v is None or v != v else v, last_b, last_off, s_seen)
-    if drop_seen and msg.any():
-        top = int(off[msg].max())
-        new = new[:3] + (top if s_seen is None else max(s_seen, top),)
-    if new != (s_name, s_b, s_off, s_seen):
-        state.update(new)
-
-
-def _label_key_dropping_seen(key: tuple, chunks: Iterator[pd.DataFrame],
-                             state: GroupState) -> Iterator[pd.DataFrame]:
-    """:func:`_label_key` that also skips messages at or below the key's seen offset."""
-    return _label_key(key, chunks, state, drop_seen=True)
-
-
-def labelled_messages(tagged: DataFrame, drop_seen: bool = False) -> DataFrame:
-    """Messages with names from the keyed state: ``partition, offset, uid, msg, name, timestamp``."""
-    ship_package(tagged.sparkSession)
-    label = _label_key_dropping_seen if drop_seen else _label_key
-    return tagged.groupBy("key").applyInPandasWithState(
-        label, outputStructType=LABELLED_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
+    both = messages.withColumn("is_name", F.lit(False)).unionByName(
+        names.withColumn("is_name", F.lit(True)))
+    return both.dropDuplicates(RECORD_ID) if dedupe else both
 
 
-def message_feed(messages: DataFrame, names: DataFrame, interval_s: float = 5.0,
-                 dedupe: str = "state") -> DataFrame:
-    """The feed: ``partition, offset, uid, msg, name, date, line``.
+def feed_writer(root: str, interval_s: float = 5.0,
+                preview: int = 10) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that writes a micro-batch of ``feed_records`` to ``root``.
 
-    ``date`` is the time the micro-batch is processed, so the printed line
-    shows when the job handled the message. Messages without a key can never
-    match a name, so they skip the keyed state and get ``'? null'`` directly;
-    however many there are, they never form one group.
+    ``date`` is the time at which the micro-batch is processed.
     """
-    tagged = tagged_inputs(messages, names, interval_s, dedupe)
-    keyed = labelled_messages(tagged.where(F.col("key").isNotNull()),
-                              drop_seen=dedupe == "offsets")
-    keyless = tagged.where(F.col("key").isNull() & (F.col("side") == MESSAGE_SIDE))
-    if dedupe == "offsets":
-        keyless = keyless.dropDuplicates(["partition", "offset"])
-    keyless = keyless.select("partition", "offset", F.col("key").alias("uid"),
-                             F.col("value").alias("msg"),
-                             fallback_name(F.lit(None).cast("string"), F.col("key")).alias("name"),
-                             "timestamp")
-    dated = keyed.unionByName(keyless).withColumn("date", F.current_timestamp())
-    return dated.select("partition", "offset", "uid", "msg", "name", "date",
-                        feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line"))
+    add_names, add_messages = epoch_writer(f"{root}/names"), epoch_writer(f"{root}/feed")
+    show_names = preview_writer(f"{root}/preview", preview)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        try:
+            names = batch.where("is_name AND key IS NOT NULL")
+            add_names(names.select("key", "value", "partition", "offset", "timestamp"), batch_id)
+            show_names(names, batch_id)
+            history = (read_batches(spark, f"{root}/names", HISTORY_SCHEMA)
+                       .where(F.col(BATCH_COL) <= batch_id))
+            labelled = (enrich_as_of(batch.where("NOT is_name"), history, interval_s)
+                        .withColumn("date", F.current_timestamp()))
+            line = feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line")
+            add_messages(labelled.select("partition", "offset", "uid", "msg", "name", "date", line),
+                         batch_id)
+        finally:
+            batch.unpersist()
+        written = spark.read.schema(FEED_SCHEMA).parquet(f"{root}/feed/{BATCH_COL}={batch_id}")
+        written.select("line").write.mode("overwrite").text(f"{root}/lines/{BATCH_COL}={batch_id}")
+    return write

@@ -12,13 +12,20 @@ Two delivery patterns are used:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyline.sources.files import exists, read_line, write_line
+
 BATCH_COL = "batch_id"
+#: Holds, in a checkpoint and in its output, the name that ties them together.
+OWNER_FILE = "_owner"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def epoch_writer(target: str) -> Callable[[DataFrame, int], None]:
@@ -28,38 +35,66 @@ def epoch_writer(target: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def start(stream: DataFrame, checkpoint: str, *, sink: str | None = None,
-          batch_sink: str | None = None, output_mode: str = "append",
-          trigger: dict | None = None, query_name: str | None = None,
+def claim_output(spark: SparkSession, checkpoint: str, output: str) -> None:
+    """Tie an output folder to the checkpoint that writes it, or stop.
+
+    A new checkpoint starts at batch 0 and reads everything again. In the output of
+    another one, its batches would be taken for written already, or lose against
+    older ones. Such a replay needs an output folder of its own.
+    """
+    own = read_line(spark, f"{checkpoint}/{OWNER_FILE}")
+    if own is None:
+        own = uuid.uuid4().hex
+        write_line(spark, f"{checkpoint}/{OWNER_FILE}", own)
+    owner = read_line(spark, f"{output}/{OWNER_FILE}")
+    if owner is None and not exists(spark, output):
+        write_line(spark, f"{output}/{OWNER_FILE}", own)
+    elif owner != own:
+        raise FileExistsError(f"{output} wasn't written from the checkpoint {checkpoint}; "
+                              "give a new checkpoint a new output folder")
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the time being; a query keeps those that it started with."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def start(stream: DataFrame, checkpoint: str, output: str, *,
+          write: Callable[[DataFrame, int], None] | None = None, append: bool = False,
+          output_mode: str = "append", trigger: dict | None = None,
           state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``stream`` with a checkpoint and one of the two sinks.
+    """Start ``stream`` with a checkpoint and an output folder that belongs to it.
+
+    Micro-batches go to ``write``, by default a folder of ``output`` for each
+    (:func:`epoch_writer`); with ``append``, to Spark's file sink. ``trigger``
+    defaults to ``availableNow``: read everything there is, then stop. Pass
+    ``{"processingTime": "5 seconds"}`` for a live job.
 
-    ``trigger`` defaults to ``availableNow``: read everything available, in
-    bounded micro-batches, then stop. Pass ``{"processingTime": "5 seconds"}``
-    for a live job. ``state_partitions`` sets the shuffle width of this
-    query only (a query copies the session's settings when it starts; the
-    checkpoint then keeps the width for every later run).
+    State is kept in RocksDB, on disk. It is cut into ``state_partitions``, which
+    the checkpoint keeps for good: by default one for each core of the cluster
+    that starts it. Name more if the cluster is to grow.
     """
-    if state_partitions:
-        spark = stream.sparkSession
-        key = "spark.sql.shuffle.partitions"
-        old = spark.conf.get(key)
-        spark.conf.set(key, str(state_partitions))
-        try:
-            return start(stream, checkpoint, sink=sink, batch_sink=batch_sink,
-                         output_mode=output_mode, trigger=trigger, query_name=query_name)
-        finally:
-            spark.conf.set(key, old)
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint))
-    if query_name:
-        writer = writer.queryName(query_name)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    if sink is not None:
-        return writer.format("parquet").option("path", sink).start()
-    if batch_sink is not None:
-        return writer.foreachBatch(epoch_writer(batch_sink)).start()
-    raise ValueError("give a sink or a batch_sink")
+    spark = stream.sparkSession
+    claim_output(spark, checkpoint, output)
+    writer = (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    if append:
+        writer = writer.format("parquet").option("path", output)
+    else:
+        writer = writer.foreachBatch(write or epoch_writer(output))
+    with _settings(spark, {
+            "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
+            "spark.sql.shuffle.partitions":
+                str(state_partitions or spark.sparkContext.defaultParallelism)}):
+        return writer.start()
 
 
 def run_until_done(query: StreamingQuery) -> None:

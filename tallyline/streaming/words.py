@@ -9,9 +9,16 @@ from tallyline.functions import space_word_count
 from tallyline.sources.tables import RECORD_ID
 
 
+def seconds(duration: str) -> float:
+    """Seconds in a duration such as ``"20 seconds"`` or ``"1 minute"``."""
+    amount, unit = duration.split()
+    return float(amount) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
 def sliding_word_totals(records: DataFrame, length: str = "20 seconds",
                         slide: str = "5 seconds", time_col: str = "timestamp",
-                        watermark: str | None = None, dedupe: bool = True) -> DataFrame:
+                        watermark: str | None = None, dedupe: bool = True,
+                        first_start_us: int | None = None) -> DataFrame:
     """Words per sliding window of a record stream, updated as records arrive.
 
     Records with a null value are ignored and a redelivered record (same
@@ -21,15 +28,20 @@ def sliding_word_totals(records: DataFrame, length: str = "20 seconds",
     are dropped. Run in ``update`` mode for a live display. ``dedupe=False``
     skips the de-duplication (and its state, which grows with the number of
     records) for sources that never redeliver, such as a Kafka
-    subscription; state then holds one row per window.
+    subscription; state then holds one row per window. Windows are aligned to
+    the epoch, or start at ``first_start_us`` (microseconds) and from then on.
     """
     recs = records.where(F.col("value").isNotNull())
     if watermark:
         recs = recs.withWatermark(time_col, watermark)
     if dedupe:
         recs = recs.dropDuplicates(RECORD_ID)
-    counted = recs.select(F.window(time_col, length, slide).alias("w"),
-                          space_word_count("value").alias("words"))
+    slide_us = round(seconds(slide) * 1_000_000)
+    window = F.window(time_col, length, slide,
+                      None if first_start_us is None else f"{first_start_us % slide_us} microseconds")
+    counted = recs.select(window.alias("w"), space_word_count("value").alias("words"))
+    if first_start_us is not None:
+        counted = counted.where(F.unix_micros("w.start") >= first_start_us)
     return (counted.groupBy("w").agg(F.sum("words").cast("bigint").alias("words"))
                    .select(F.col("w.start").alias("window_start"),
                            F.col("w.end").alias("window_end"), "words"))

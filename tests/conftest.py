@@ -49,3 +49,12 @@ def spark():
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture()
+def uncoalesced(spark):
+    """A session that keeps small shuffle partitions apart, as large ones are."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(key, "false")
+    yield spark
+    spark.conf.unset(key)

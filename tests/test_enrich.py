@@ -6,11 +6,13 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators import enrich
 from tallyline.sources.tables import RECORD_SCHEMA
 from tallyline.streaming import feed
 from tallyline.sources.topics import replay_stream
+from tallyline.streaming.sinks import run_until_done, start
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -100,47 +102,59 @@ def _write_batch(spark, folder, b, msgs, names):
     spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/names/b{b}")
 
 
-def _run_feed(spark, folder, dedupe="state"):
-    msgs = replay_stream(spark, f"{folder}/messages/*")
-    names = replay_stream(spark, f"{folder}/names/*")
-    q = (feed.message_feed(msgs, names, dedupe=dedupe).writeStream
-         .option("checkpointLocation", f"{folder}/checkpoint")
-         .trigger(availableNow=True).format("parquet").option("path", f"{folder}/out").start())
-    q.awaitTermination()
-    assert q.exception() is None
+def _run_feed(spark, folder):
+    records = feed.feed_records(replay_stream(spark, f"{folder}/messages/*"),
+                                replay_stream(spark, f"{folder}/names/*"))
+    run_until_done(start(records, f"{folder}/checkpoint", f"{folder}/out",
+                         write=feed.feed_writer(f"{folder}/out")))
+    return spark.read.parquet(f"{folder}/out/feed").collect()
 
 
 def test_feed_batches_and_restart(spark, scratch):
     for b, (msgs, names) in enumerate(BATCHES):
         _write_batch(spark, scratch, b, msgs, names)
-        _run_feed(spark, scratch)           # every run restarts on the same checkpoint
-    rows = spark.read.parquet(f"{scratch}/out").collect()
+        rows = _run_feed(spark, scratch)           # every run restarts on the same checkpoint
     assert sorted(r["msg"] for r in rows) == sorted(EXPECTED)   # no repeats, no losses
     assert {r["msg"]: r["name"] for r in rows} == EXPECTED
     line = next(r["line"] for r in rows if r["msg"] == "m4")
     assert line.startswith("[") and line.endswith("] ? null: m4")
 
 
-def test_salted_lookup_join_equals_plain_join(spark):
-    # One hot key holds most rows; the lookup side is forced past the broadcast bound.
-    big = spark.createDataFrame([(i, "HOT" if i % 4 else f"k{i % 7}", f"m{i}") for i in range(400)]
-                                + [(1000, None, "keyless")], "id INT, key STRING, msg STRING")
-    small = spark.createDataFrame([("HOT", "Hot Name")] + [(f"k{i}", f"n{i}") for i in range(5)],
-                                  "key STRING, name STRING")
-    salted = enrich.lookup_join(big, small, ["key"], "left", max_broadcast_rows=0,
-                                hot_key_rows=50, salts=8)
-    plain = big.join(small, ["key"], "left")
-    assert sorted(salted.select(*plain.columns).collect(), key=repr) == sorted(plain.collect(), key=repr)
-
-
-@pytest.mark.parametrize("dedupe", ["state", "offsets"])
-def test_feed_drops_copies_from_later_batches(spark, scratch, dedupe):
-    batches = BATCHES + [([("A", "m1", 1, 5.1), ("A", "m6", 6, 20.0)], [])]   # m1 redelivered
-    for b, (msgs, names) in enumerate(batches):
+def test_feed_keeps_late_messages_and_drops_copies(spark, scratch):
+    late = [
+        # m1 again, m6 with a lower offset than others, m7 from before A was renamed
+        ([("A", "m1", 1, 5.1), ("A", "m7", 8, 7.0), ("A", "m8", 9, 21.0)], [("A", "a3", 4, 20.0)]),
+        ([("A", "m6", 7, 8.0)], []),
+    ]
+    for b, (msgs, names) in enumerate(BATCHES + late):
         _write_batch(spark, scratch, b, msgs, names)
-        _run_feed(spark, scratch, dedupe)
-    rows = spark.read.parquet(f"{scratch}/out").collect()
-    assert sorted(r["msg"] for r in rows) == sorted(list(EXPECTED) + ["m6"])
+        rows = _run_feed(spark, scratch)
+    assert len(rows) == len(EXPECTED) + 3
+    assert {r["msg"]: r["name"] for r in rows} == EXPECTED | {"m6": "a2", "m7": "a2", "m8": "a3"}
+
+
+def test_retried_feed_batch_adds_nothing(spark, scratch):
+    records = [_rec("A", "hi", "messages", 0, 0, 6), _rec("A", "Ann", "trigrams", 0, 0, 5)]
+    batch = (spark.createDataFrame(records, RECORD_SCHEMA)
+             .withColumn("is_name", F.col("topic") == "trigrams"))
+    write = feed.feed_writer(f"{scratch}/out")
+    for _ in range(2):
+        write(batch, 0)
+    rows = spark.read.parquet(f"{scratch}/out/feed").collect()
+    assert [(r["msg"], r["name"]) for r in rows] == [("hi", "Ann")]
+
+
+def test_lookup_join_with_a_busy_key_and_many_keyless_records(uncoalesced):
+    big = uncoalesced.createDataFrame(
+        [(0, i, "HOT" if i % 4 else f"k{i % 7}") for i in range(400)]
+        + [(1, i, None) for i in range(1000)], "partition INT, offset BIGINT, key STRING")
+    small = uncoalesced.createDataFrame([("HOT", "Hot Name")] + [(f"k{i}", f"n{i}") for i in range(5)],
+                                  "key STRING, name STRING")
+    joined = enrich.lookup_join(big, small.hint("merge"))
+    plain = big.join(small, ["key"], "left").select(*joined.columns)
+    assert sorted(joined.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    keyless = joined.where("key IS NULL").groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in keyless) < 1000
 
 
 def test_sender_hourly_activity_uses_the_name_at_the_hours_end(spark):

@@ -39,20 +39,20 @@ def test_live_feed_labels_each_message_once(spark, scratch):
     msgs, names = f"{scratch}/m", f"{scratch}/n"
     _land(spark, names, "n0", [("A", "Ann", "trigrams", 0, 0, 1)])
     _land(spark, msgs, "m0", [("A", " hi", "messages", 1, 0, 2), ("B", " yo", "messages", 2, 0, 3)])
-    queries = live.start_message_feed(live.topic_source(spark, "messages", folder=f"{msgs}/*"),
-                                      live.topic_source(spark, "trigrams", folder=f"{names}/*"),
-                                      f"{scratch}/ck", f"{scratch}/out", cadence="100 milliseconds")
+    query = live.start_message_feed(live.topic_source(spark, "messages", folder=f"{msgs}/*"),
+                                    live.topic_source(spark, "trigrams", folder=f"{names}/*"),
+                                    f"{scratch}/ck", f"{scratch}/out", cadence="100 milliseconds")
     try:
-        for q in queries:
-            q.processAllAvailable()
+        query.processAllAvailable()
     finally:
-        for q in queries:
-            q.stop()
-    rows = {r["msg"]: r for r in spark.read.parquet(f"{scratch}/out").collect()}
+        query.stop()
+    rows = {r["msg"]: r for r in spark.read.parquet(f"{scratch}/out/feed").collect()}
     assert set(rows) == {" hi", " yo"}
     assert rows[" hi"]["name"] == "Ann" and rows[" yo"]["name"] == "? B"
     assert rows[" hi"]["line"].endswith("] Ann:  hi")
     assert spark.read.parquet(f"{scratch}/out/preview").count() == 1
+    lines = {r["value"] for r in spark.read.text(f"{scratch}/out/lines").collect()}
+    assert lines == {r["line"] for r in rows.values()}
 
 
 def test_live_archive_lands_each_record_once(spark, scratch):

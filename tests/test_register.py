@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from tallyline.operators import register
 from tallyline.sources import land_register
@@ -114,33 +112,13 @@ def test_landing_twice_changes_nothing(spark, raw, scratch):
     assert all("\x00" not in r["line"] for r in first)
 
 
-def test_keyword_matchers_agree(spark, raw):
-    extra = [(100, "f.tsv", 101, "PEUGEOT-VOLT\t" + "\t".join(["x"] * 20) + "\tNaN"),
-             (101, "f.tsv", 102, "EX-PEUGEOT\tdéjà\t" + "\t".join(["x"] * 19) + "\t7")]
-    lines = raw.unionByName(spark.createDataFrame(extra, raw.schema))
-    keywords = ["PEUGEOT", "PEUGEOT-VOLT", "EOT", "déjà", "FORD", "ZZZ", "x\tx"]
-    scan = {r["keyword"]: r for r in register.keyword_reports(lines, keywords, matcher="scan").collect()}
-    auto = {r["keyword"]: r for r in
-            register.keyword_reports(lines, keywords, matcher="automaton").collect()}
-    assert set(scan) == set(auto) == set(keywords)
-    for k in keywords:
-        a, b = scan[k], auto[k]
-        assert (a["count_match"], a["value_count"], a["count_all"]) == \
-            (b["count_match"], b["value_count"], b["count_all"]), k
-        for col in ("avg_match", "avg_all"):
-            assert (a[col] is None and b[col] is None) or str(a[col]) == str(b[col]), (k, col)
-    assert scan["PEUGEOT"]["count_match"] == 8 and scan["EOT"]["count_match"] == 8
-
-
-
-@settings(max_examples=15, deadline=None)
-@given(st.lists(st.text(alphabet="ABa\t -1.", max_size=12), min_size=1, max_size=25),
-       st.lists(st.text(alphabet="ABa-", min_size=1, max_size=3), min_size=1, max_size=6))
-def test_keyword_matchers_agree_on_generated_lines(spark, lines, keywords):
-    rows = [(i, "f", i, "\t".join([line] * 22)) for i, line in enumerate(lines)]
-    raw = spark.createDataFrame(rows, "line_id BIGINT, file_name STRING, line_no BIGINT, value STRING")
-    scan = {r["keyword"]: (r["count_match"], r["value_count"]) for r in
-            register.keyword_reports(raw, keywords, matcher="scan").collect()}
-    auto = {r["keyword"]: (r["count_match"], r["value_count"]) for r in
-            register.keyword_reports(raw, keywords, matcher="automaton").collect()}
-    assert scan == auto
+@pytest.mark.parametrize("n", [3, 23, 24, 60])
+def test_keyword_reports_hold_for_lists_of_any_length(spark, raw, n):
+    keywords = ["", "PEUGEOT", "EOT", *[f"none-{i}" for i in range(n - 3)]]
+    rows = {r["keyword"]: r for r in register.keyword_reports(raw, keywords).collect()}
+    assert set(rows) == set(keywords)
+    assert rows[""]["count_match"] == rows[""]["count_all"] > rows["PEUGEOT"]["count_match"]
+    for keyword in keywords:
+        want = register.subset_report(raw, keyword).first()
+        assert (rows[keyword]["count_match"], rows[keyword]["avg_match"]) == \
+            (want["count_match"], want["avg_match"])

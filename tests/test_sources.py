@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+import pytest
+
+from tallyline.operators.console import publish_console_lines
 from tallyline.sources import land_if_absent, land_utf16_register, read_utf16_register
 
 # Made-up register lines for the test, with letters outside Latin-1 and an empty line.
@@ -31,14 +36,6 @@ def test_utf16_landing_is_skipped_when_target_exists(spark, scratch):
     assert sorted(r["line"] for r in again.collect()) == sorted(LINES)
 
 
-def test_land_if_absent_treats_empty_folder_as_present(spark, scratch):
-    os.makedirs(f"{scratch}/empty")
-    df = spark.createDataFrame([(1,)], "a INT")
-    assert land_if_absent(df, f"{scratch}/empty") is False
-    assert os.listdir(f"{scratch}/empty") == []
-    assert land_if_absent(df, f"{scratch}/fresh") is True
-
-
 def test_text_register_in_file_order(spark, scratch):
     from tallyline.operators import register
     from tallyline.sources import first_text_lines, read_register_text
@@ -99,3 +96,29 @@ def test_publish_to_table_lands_one_folder_per_topic(spark, scratch):
     assert {"topic=messages", "topic=words"} <= set(os.listdir(f"{scratch}/topics"))
     back = spark.read.parquet(f"{scratch}/topics")
     assert sorted((r["topic"], r["value"]) for r in back.collect()) == [("messages", "v"), ("words", "w")]
+
+
+def test_failed_landing_is_repaired_and_an_empty_target_stays(spark, scratch):
+    from pyspark.errors import PySparkException
+
+    target = f"{scratch}/landed"
+    rows = spark.range(4)
+    with pytest.raises(PySparkException):
+        land_if_absent(rows.selectExpr("id", "raise_error('disk full') AS x"), target)
+    assert not os.path.exists(target)
+    assert land_if_absent(rows, target).count() == 4
+    empty = f"{scratch}/empty"
+    os.mkdir(empty)
+    assert land_if_absent(rows, empty).count() == 0 and os.listdir(empty) == []
+
+
+def test_published_records_stay_in_typing_order(uncoalesced, scratch):
+    lines = uncoalesced.range(0, 3000, 1, 7).selectExpr(
+        "id AS entry_id", "element_at(array('messages', 'words'), int(id % 2) + 1) AS topic",
+        "concat('k:', id) AS line").repartition(5)
+    publish_console_lines(lines, f"{scratch}/records", f"{scratch}/rejects").count()
+    files = glob.glob(f"{scratch}/records/*/*.parquet")
+    assert len(files) > 2
+    for file in files:
+        ids = pq.read_table(file, columns=["entry_id"], partitioning=None)["entry_id"].to_pylist()
+        assert ids == sorted(ids)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators import register
@@ -29,7 +30,7 @@ def test_word_totals_resume_without_double_counting(spark, scratch):
     for i, rows in enumerate([first, second]):
         _write_records(spark, src, f"part{i}", rows)
         totals = words.sliding_word_totals(replay_stream(spark, f"{src}/*"))
-        run_until_done(start(totals, ck, batch_sink=out, output_mode="update"))
+        run_until_done(start(totals, ck, out, output_mode="update"))
     schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
     final = latest_per_key(read_batches(spark, out, schema), ["window_start"])
     by_end = {int((r["window_end"].replace(tzinfo=dt.timezone.utc) - BASE).total_seconds()):
@@ -43,10 +44,10 @@ def test_name_state_survives_restart(spark, scratch):
     _write_records(spark, src, "b1", [("A", None, "trigrams", 0, 1, 3), ("C", "c1", "trigrams", 2, 0, 4)])
     for i in range(2):
         state = names.name_state(replay_stream(spark, f"{src}/*", 1))
-        run_until_done(start(state, ck, batch_sink=out, output_mode="update"))
+        run_until_done(start(state, ck, out, output_mode="update"))
     _write_records(spark, src, "b2", [("B", "b2", "trigrams", 1, 5, 9)])
     state = names.name_state(replay_stream(spark, f"{src}/*", 1))
-    run_until_done(start(state, ck, batch_sink=out, output_mode="update"))
+    run_until_done(start(state, ck, out, output_mode="update"))
     batches = read_batches(spark, out, "key STRING, name STRING, offset BIGINT")
     got = {r["key"]: r["name"] for r in latest_per_key(batches, ["key"]).collect()}
     assert got == {"A": "", "B": "b2", "C": "c1"}
@@ -63,7 +64,7 @@ def test_running_report_counts_each_line_once(spark, scratch):
         rows = [(i * 10 + j, "f", i * 10 + j, v) for j, v in enumerate(chunk)]
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/p{i}")
         report = running_subset_report(stream_files(spark, f"{src}/*", schema), "PEUGEOT", 2)
-        run_until_done(start(report, ck, batch_sink=out, output_mode="complete"))
+        run_until_done(start(report, ck, out, output_mode="complete"))
     batches = read_batches(spark, out, "count_all BIGINT, count_match BIGINT, avg_match DOUBLE, avg_all DOUBLE")
     last = batches.orderBy(F.desc("batch_id")).first()
     whole = spark.createDataFrame([(i, "f", i, v) for i, v in enumerate(lines)], schema)
@@ -79,7 +80,7 @@ def test_state_at_each_batch_keeps_unchanged_keys(spark, scratch):
     _write_records(spark, src, "b0", [("A", "a1", "trigrams", 0, 0, 1), ("B", "b1", "trigrams", 1, 0, 2)])
     _write_records(spark, src, "b1", [("A", "a2", "trigrams", 0, 1, 3)])
     state = names.name_state(replay_stream(spark, f"{src}/*", 1))
-    run_until_done(start(state, ck, batch_sink=out, output_mode="update"))
+    run_until_done(start(state, ck, out, output_mode="update"))
     batches = read_batches(spark, out, "key STRING, name STRING, offset BIGINT")
     first = {r["key"]: r["name"] for r in state_at(batches, ["key"], 0).collect()}
     second = {r["key"]: r["name"] for r in state_at(batches, ["key"], 1).collect()}
@@ -96,7 +97,32 @@ def test_archive_restart_neither_repeats_nor_skips(spark, scratch):
             _write_records(spark, src, "b1", [("A", "x", "messages", 0, 0, 1),
                                               ("A", "y", "messages", 0, 1, 5)])
         stream = replay_stream(spark, f"{src}/*").dropDuplicates(RECORD_ID)
-        run_until_done(start(stream, ck, sink=out))
+        run_until_done(start(stream, ck, out, append=True))
     rows = spark.read.parquet(out).collect()
     assert sorted((r["topic"], r["partition"], r["offset"]) for r in rows) == \
         [("messages", 0, 0), ("messages", 0, 1), ("words", 3, 0)]
+
+
+@pytest.mark.parametrize("append", [True, False])
+def test_new_checkpoint_needs_an_output_of_its_own(spark, scratch, append):
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    _write_records(spark, src, "b0", [("A", "x", "messages", 0, 0, 1)])
+    run_until_done(start(replay_stream(spark, f"{src}/*"), f"{scratch}/ck0", out, append=append))
+    _write_records(spark, src, "b1", [("A", "y", "messages", 0, 1, 2)])
+    with pytest.raises(FileExistsError):
+        start(replay_stream(spark, f"{src}/*"), f"{scratch}/ck1", out, append=append)
+    replayed = f"{scratch}/replayed"
+    run_until_done(start(replay_stream(spark, f"{src}/*"), f"{scratch}/ck1", replayed, append=append))
+    assert sorted(r["value"] for r in spark.read.parquet(replayed).collect()) == ["x", "y"]
+
+
+def test_arrival_windows_start_with_the_first_run(spark, scratch):
+    from tallyline.plans.streams import STARTED_FILE, word_total_arrival_time
+
+    src = f"{scratch}/src"
+    for i in range(2):
+        _write_records(spark, src, f"b{i}", [(None, "a b", "words", 0, i, i)])
+        totals = word_total_arrival_time(spark, "", f"{scratch}/job", records_path=f"{src}/*")
+        first = totals.agg(F.min(F.unix_micros("window_start"))).first()[0]
+        with open(f"{scratch}/job/checkpoint/{STARTED_FILE}") as started:
+            assert int(started.read()) == first
