@@ -56,20 +56,15 @@ def messages_of(records: DataFrame) -> DataFrame:
                                            "timestamp"))
 
 
-def lookup_join(records: DataFrame, names: DataFrame,
-                keyless_spread: int = DEFAULT_KEYLESS_SPREAD) -> DataFrame:
+def lookup_join(records: DataFrame, names: DataFrame) -> DataFrame:
     """Left join message records to a table with one row per ``key``.
 
     Adaptive execution broadcasts the table if its bytes allow and otherwise
-    splits the partitions of busy keys. Records without a key match nothing;
-    they are spread over ``keyless_spread`` groups so that a flood of them
-    doesn't meet in one task.
+    splits the partitions of busy keys. Records without a key match nothing.
+    They stay out of the join, where they would all meet in one task.
     """
-    group = F.when(F.col("key").isNull(),
-                   F.pmod(F.xxhash64("partition", "offset"), F.lit(keyless_spread)) + 1)
-    return (records.withColumn("_group", F.coalesce(group, F.lit(0)))
-            .join(names.withColumn("_group", F.lit(0).cast("bigint")), ["key", "_group"], "left")
-            .drop("_group"))
+    keyed = records.where("key IS NOT NULL").join(names, "key", "left")
+    return keyed.unionByName(records.where("key IS NULL"), allowMissingColumns=True)
 
 
 def _bucketed(df: DataFrame, interval_us: int, range_buckets: int) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -153,8 +154,9 @@ def test_lookup_join_with_a_busy_key_and_many_keyless_records(uncoalesced):
     joined = enrich.lookup_join(big, small.hint("merge"))
     plain = big.join(small, ["key"], "left").select(*joined.columns)
     assert sorted(joined.collect(), key=repr) == sorted(plain.collect(), key=repr)
-    keyless = joined.where("key IS NULL").groupBy(F.spark_partition_id()).count().collect()
-    assert max(r["count"] for r in keyless) < 1000
+    tasks = Counter(r["task"] for r in joined.withColumn("task", F.spark_partition_id()).collect()
+                    if r["key"] is None)
+    assert max(tasks.values()) < 500
 
 
 def test_sender_hourly_activity_uses_the_name_at_the_hours_end(spark):
