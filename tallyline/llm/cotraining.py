@@ -194,7 +194,9 @@ def _sampled(docs: DataFrame, labels: DataFrame, n_labelled: int, n_unlabelled:
               .orderBy(*order).limit(n_unlabelled).collect())
     table = docs.sparkSession.createDataFrame([tuple(row) for row in chosen],
                                               "sample_id long, good boolean")
-    return docs.join(F.broadcast(table), F.col("doc_id") == F.col("sample_id"))
+    rows = docs.select(F.struct("*").alias("row"))
+    return (rows.join(F.broadcast(table), F.col("row.doc_id") == F.col("sample_id"))
+            .select("good", F.struct("row.text", "row.lang", "row.source").alias("row")))
 
 
 def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_000,
@@ -222,12 +224,11 @@ def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_00
                 yield pa.RecordBatch.from_arrays([good, *lists], ["good", "text", "page"])
 
     sample = (_sampled(docs, labels, n_labelled, n_unlabelled)
-              .select("sample_id", "good", F.struct("text", "lang", "source").alias("row"))
               .mapInArrow(extract, "good boolean, text array<int>, page array<int>").toArrow())
     good = sample.column("good")
-    model = co_train(*(Features.joined([np.asarray(x.values, np.int64) for x in sample.column(view)])
-                       for view in ("text", "page")),
-                     good.fill_null(False).to_numpy(), good.is_valid().to_numpy())
+    views = (Features.joined([np.asarray(x.values, np.int64) for x in sample.column(view)])
+             for view in ("text", "page"))
+    model = co_train(*views, good.fill_null(False).to_numpy(), good.is_valid().to_numpy())
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hashes = WordHashes()

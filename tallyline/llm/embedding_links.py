@@ -119,8 +119,8 @@ def _linked_ranges(a: Tree, b: Tree, cosine: float) -> Iterator[tuple[slice, sli
             near, whole = apart <= radii + reach + SLACK, apart + radii <= reach - SLACK
             last = level == len(RADII) - 1
             for x in np.flatnonzero(near if last else whole):
-                yield (slice(*a.starts[level][i[x]:i[x] + 2]), slice(*b.starts[level][j[x]:j[x] + 2]),
-                       bool(whole[x]))
+                yield (slice(*a.starts[level][i[x]:i[x] + 2]),
+                       slice(*b.starts[level][j[x]:j[x] + 2]), bool(whole[x]))
             if not last:
                 open_pairs = near & ~whole
                 i, j = _products(a, b, level, i[open_pairs], j[open_pairs])
@@ -240,8 +240,8 @@ def link_embeddings(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         return _with_units(frame.filter(F.size("embedding") == dimension), dimension, pivots)
 
     sample = distinct.orderBy(F.xxhash64("node")).limit(min(PIVOTS, -(-n // BLOCK)))
-    units = units_of(sample, np.empty((0, dimension))).select("unit").toArrow()
-    pivots = _units(units.column("unit").combine_chunks()) if len(units) else np.zeros((1, dimension))
+    units = units_of(sample, np.empty((0, dimension))).select("unit").toArrow().column("unit")
+    pivots = _units(units.combine_chunks()) if len(units) else np.zeros((1, dimension))
     units_of(distinct, pivots).write.parquet(f"{folder}/units")
     dealt = spark.read.parquet(f"{folder}/units")
     cells = (dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("apart").alias("radius"))

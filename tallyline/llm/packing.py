@@ -44,13 +44,14 @@ def best_fillings(prices: np.ndarray) -> list[int]:
     return last
 
 
-def fractional_plan(demand: np.ndarray, rounds: int = 40, step: float = 0.25,
+def fractional_plan(demand: np.ndarray, rounds: int = 40, step: float = 0.5,
                     rate: float = 0.05) -> dict[Configuration, float]:
     """How often to use which configuration, in fractions, to meet ``demand[length]``.
 
     This is the configuration linear program (fewest sequences that hold every
     length as often as demanded) solved by multiplicative weights. A length's
-    price starts at its share of a sequence. In each round a knapsack finds the
+    price starts at its share of a sequence, long ones at somewhat more, as they
+    are harder to place. In each round a knapsack finds the
     worthiest configuration around every length still in demand, which is used
     for ``step`` of what it can serve. Then the prices of lengths that lag
     behind rise by a factor, and the others fall. Lengths of which less than
@@ -58,7 +59,7 @@ def fractional_plan(demand: np.ndarray, rounds: int = 40, step: float = 0.25,
     """
     size = len(demand) - 1
     left, asked = demand.astype(float), demand > 0
-    prices = np.arange(size + 1) / size
+    prices = (np.arange(size + 1) / size) ** 1.2
     plan: dict[Configuration, float] = defaultdict(float)
     for _ in range(rounds):
         offered = np.where(left >= 1, prices, 0)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.llm.cotraining import classify_quality
@@ -49,12 +49,17 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(_table(spark, data_dir, "documents"), shingle_words=3, max_bits=2)
 
 
+def words_digest(text: Column) -> Column:
+    """The SHA-256 of a text's words, joined by single spaces."""
+    spaced = F.translate(text, "\t\n\v\f\r", " " * 5)
+    return F.sha2(F.trim(F.regexp_replace(spaced, " {2,}", " ")), 256)
+
+
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without 50-word passages of earlier ones."""
     left = remove_repeated_passages(_table(spark, data_dir, "documents"), length=50)
-    spaced = F.translate("kept_text", "\t\n\v\f\r", " " * 5)
-    words = F.trim(F.regexp_replace(spaced, " {2,}", " "))
-    return left.select("row.doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return left.select("row.doc_id", "n_words", "n_removed",
+                       words_digest(F.col("kept_text")).alias("kept_sha256"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

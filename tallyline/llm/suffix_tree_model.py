@@ -159,10 +159,11 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 symbols = (hashes & np.uint64(SYMBOLS - 1)).astype(np.int64)
                 doc_ids = batch.column("doc_id").slice(part.start, n)
                 held = np.array(held_out(doc_ids.to_pylist()))
-                documents = pa.StructArray.from_arrays([doc_ids, pa.array(held), *map(pa.array, (
-                    np.diff(starts), np.add.reduceat(common_known[symbols].astype(np.int64), starts[:-1]),
-                    np.add.reduceat(common_logs[symbols], starts[:-1]),
-                    np.add.reduceat(tree[_contexts(symbols, starts)], starts[:-1])))],
+                sums = [np.add.reduceat(values, starts[:-1]) for values in (
+                    common_known[symbols].astype(np.int64), common_logs[symbols],
+                    tree[_contexts(symbols, starts)])]
+                documents = pa.StructArray.from_arrays(
+                    [doc_ids, pa.array(held), *map(pa.array, (np.diff(starts), *sums))],
                     ["doc_id", "held_out", "n_tokens", "n_common", "common_logs", "context_logs"])
                 rows = pa.array(next_row + np.arange(n))
                 # A document's own row meets no others: its word is its negative row number.
