@@ -200,6 +200,20 @@ def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
                                         F.col("timestamp").alias("date"))
 
 
+def feed_corrections(unknown: DataFrame, name_records: DataFrame) -> DataFrame:
+    """Messages from then unknown senders with the first name that these published later.
+
+    ``unknown`` is the result of :func:`unknown_sender_messages`. Returns
+    ``partition, offset, uid, msg, date, name, named_at``; messages whose sender
+    never published a name that isn't empty are left out.
+    """
+    first = (keyed_records(name_records).where("value <> ''").groupBy("key")
+             .agg(F.min(F.struct("timestamp", "offset", "value")).alias("first")))
+    return (unknown.join(first, F.col("uid") == F.col("key"))
+            .select("partition", "offset", "uid", "msg", "date", F.col("first.value").alias("name"),
+                    F.col("first.timestamp").alias("named_at")))
+
+
 def sender_hourly_activity(message_records: DataFrame, name_records: DataFrame,
                            hour_s: float = 3600.0) -> DataFrame:
     """Per sender and hour: messages, words, first and last message time, and the name.

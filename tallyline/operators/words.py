@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import floor_div, space_tokens, space_word_count
 from tallyline.sources.tables import RECORD_ID, distinct_records
 
 MICROS = 1_000_000
+HOUR_US = 3600 * MICROS
 
 
 def _micros(seconds: float) -> int:
@@ -104,3 +105,28 @@ def window_token_lists(records: DataFrame, length_s: float = 20, slide_s: float
                    .select(F.timestamp_micros(F.col("k") * slide_us).alias("window_start"),
                            F.timestamp_micros(F.col("k") * slide_us + length_us).alias("window_end"),
                            "tokens"))
+
+
+def trending_words(records: DataFrame, top: int = 10) -> DataFrame:
+    """Per hour, the ``top`` words whose use grew most over the hour before.
+
+    ``hour_start, position, word, uses, uses_before``, words in lower case. Each
+    hour's counts are also the next one's ``uses_before``, so both meet in one
+    aggregate, and only each task's best words go on to the ranking.
+    """
+    hour = floor_div(F.unix_micros("timestamp"), HOUR_US).alias("hour")
+    used = (distinct_records(records.where("value IS NOT NULL"))
+            .select(hour, F.explode(F.split(F.lower("value"), " ")).alias("word"))
+            .where("word <> ''").groupBy("hour", "word").agg(F.count("*").alias("n")))
+    none = F.lit(0).cast("bigint")
+    this_hour = F.struct("hour", "word", F.col("n").alias("uses"), none.alias("before"))
+    next_hour = F.struct((F.col("hour") + 1).alias("hour"), "word", none.alias("uses"),
+                         F.col("n").alias("before"))
+    both = (used.select(F.explode(F.array(this_hour, next_hour)).alias("w"))
+            .groupBy("w.hour", "w.word").agg(F.sum("w.uses").alias("uses"),
+                                             F.sum("w.before").alias("uses_before")))
+    best = Window.partitionBy("hour").orderBy(F.desc(F.col("uses") - F.col("uses_before")), "word")
+    return (both.where("uses > uses_before").withColumn("position", F.row_number().over(best))
+            .where(F.col("position") <= top)
+            .select(F.timestamp_micros(F.col("hour") * HOUR_US).alias("hour_start"), "position",
+                    "word", "uses", "uses_before"))

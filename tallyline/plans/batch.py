@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import console, enrich, names, quality, register, words
+from tallyline.operators import console, enrich, names, quality, register, vehicles, words
 from tallyline.session import new_work_dir
 from tallyline.sources import land_register, read_records, read_register, read_table
 
@@ -126,6 +126,32 @@ def land_register_file(spark: SparkSession, data_dir: str,
     return land_register(_register(spark, data_dir), target)
 
 
+def _vehicles(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The vehicle table as written to ``folder``, beside the lines set aside."""
+    raw = _register(spark, data_dir)
+    vehicles.short_lines(raw).write.parquet(f"{folder}/quarantine")
+    vehicles.vehicle_table(raw).write.parquet(f"{folder}/vehicles")
+    return spark.read.parquet(f"{folder}/vehicles")
+
+
+def vehicle_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The register as typed vehicles, each once; short lines go to a quarantine table."""
+    return _vehicles(spark, data_dir, target or new_work_dir(spark, "vehicles"))
+
+
+def implausible_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the vehicles with CO2 far from that of their fuel to a table for review."""
+    target = target or new_work_dir(spark, "implausible")
+    vehicles.implausible_values(_vehicles(spark, data_dir, target)).write.parquet(f"{target}/review")
+    return spark.read.parquet(f"{target}/review")
+
+
+def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CO2 per manufacturer group, and what the mass of its vehicles suggests."""
+    table = _vehicles(spark, data_dir, new_work_dir(spark, "vehicles"))
+    return vehicles.fleet_report(table, vehicles.implausible_values(table))
+
+
 # Words -----------------------------------------------------------------------------
 
 def record_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,6 +173,11 @@ def window_token_lists(spark: SparkSession, data_dir: str, length_s: float = 20,
                                     length_s, slide_s)
 
 
+def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour of the words topic, the ten words whose use grew most."""
+    return words.trending_words(read_records(spark, data_dir, "word_records"))
+
+
 # Names -----------------------------------------------------------------------------
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +268,12 @@ def feed_lines(spark: SparkSession, data_dir: str,
     return enrich.feed_lines(_messages(spark, data_dir), _names(spark, data_dir), interval_s)
 
 
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages from senders unknown at the time, with the name they published later."""
+    unknown = enrich.unknown_sender_messages(_messages(spark, data_dir), _names(spark, data_dir))
+    return enrich.feed_corrections(unknown, _names(spark, data_dir))
+
+
 def sender_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender and hour: message and word counts and the sender's name at the hour's end."""
     return enrich.sender_hourly_activity(_messages(spark, data_dir), _names(spark, data_dir))

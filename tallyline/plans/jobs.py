@@ -56,6 +56,11 @@ JOBS = {
     "archive_topic_records": streams.archive_topic_records,
     "topic_partition_health": batch.topic_partition_health,
     "register_line_quality": batch.register_line_quality,
+    "vehicle_table": batch.vehicle_table,
+    "implausible_values": batch.implausible_values,
+    "fleet_report": batch.fleet_report,
+    "trending_words": batch.trending_words,
+    "feed_corrections": batch.feed_corrections,
     "sender_hourly_activity": batch.sender_hourly_activity,
 }
 
