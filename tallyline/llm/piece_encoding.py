@@ -7,8 +7,9 @@ edges of a graph over text positions, in which the encoding is a path.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,9 @@ from tallyline.llm.words import text_groups, utf8, with_row
 SPACE = "▁"
 #: No piece joins a visible character to a following space, so texts are cut there.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 2_000_000
+#: Rows decoded at a time.
+DECODED_ROWS = 500
 NONE, UNKNOWN = -1, -2
 NEVER = np.int64(1) << 40
 
@@ -113,6 +116,10 @@ class BatchEncoder:
         letters = sorted({c for text in pieces.text for c in text})
         self.code = np.zeros(0x110000, np.int64)
         self.code[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        #: The characters of all pieces, a column each, 0 after their ends.
+        self.letters = np.zeros((self.longest, len(pieces.text)), np.int64)
+        for column, text in enumerate(pieces.text):
+            self.letters[:len(text), column] = self.code[[ord(c) for c in text]]
 
     def _matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and piece of all occurrences of all pieces, by a suffix array of ``codes``."""
@@ -124,26 +131,25 @@ class BatchEncoder:
         n_keys = -(-self.longest // per_key)
         text = np.r_[dense[codes], np.zeros(n_keys * per_key, np.int64)]
 
-        def packed(values: np.ndarray) -> np.ndarray:
-            key = np.zeros(values.shape[1:], np.int64)
+        def packed(values: Iterable[np.ndarray]) -> np.ndarray:
+            key = np.int64(0)
             for value in values:
                 key = key << bits | value
             return key
 
         n = len(codes)
-        keys = [packed(np.stack([text[k * per_key + i:][:n] for i in range(per_key)]))
+        keys = [packed(text[k * per_key + i:][:n] for i in range(per_key))
                 for k in range(n_keys)]
         suffixes = np.lexsort(keys[::-1])
         keys = [key[suffixes] for key in keys]
 
-        wanted = [r for r, t in enumerate(self.pieces.text)
-                  if t and all(dense[self.code[ord(c)]] for c in t)]
+        letters = dense[self.letters]
+        wanted = np.flatnonzero((self.letters[0] > 0)
+                                & ((letters > 0) | (self.letters == 0)).all(0))
         bounds = []
         for fill in (0, (1 << bits) - 1):
             rows = np.full((n_keys * per_key, len(wanted)), fill, np.int64)
-            for column, r in enumerate(wanted):
-                letters = dense[self.code[[ord(c) for c in self.pieces.text[r]]]]
-                rows[:len(letters), column] = letters
+            rows[:self.longest] = np.where(self.letters > 0, letters, fill)[:, wanted]
             target = [packed(rows[k * per_key:(k + 1) * per_key]) for k in range(n_keys)]
             low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), n)
             while (low < high).any():
@@ -159,7 +165,7 @@ class BatchEncoder:
         n_found = bounds[1] - bounds[0]
         nth = np.arange(n_found.sum()) - np.repeat(np.cumsum(n_found) - n_found, n_found)
         return (suffixes[np.repeat(bounds[0], n_found) + nth],
-                np.repeat(np.array(wanted, np.int64), n_found))
+                np.repeat(wanted, n_found))
 
     def encode(self, segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all segments in a row, and where each segment's start (and the end)."""
@@ -176,6 +182,8 @@ class BatchEncoder:
         start = np.concatenate([start, unknown])
         piece = np.concatenate([piece, np.full(len(unknown), UNKNOWN)])
         place = start - np.repeat(begins, sizes + 1)[start]
+        if len(place) and place.max() < 1 << 16:
+            place = place.astype(np.uint16)  # sorts much faster
         order = np.argsort(place, kind="stable")
         start, piece = start[order], piece[order]
         end = start + np.where(piece == UNKNOWN, 1, size_of[piece])
@@ -218,34 +226,56 @@ def _gathered(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray
                   + np.repeat(starts[chosen] - ends + sizes, sizes)], ends
 
 
+class SegmentIds:
+    """The ids of segments met so far, each encoded once."""
+
+    #: Segments kept at most; the store starts anew beyond.
+    LIMIT = 500_000
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.encoder = BatchEncoder(pieces)
+        self.clear()
+
+    def clear(self) -> None:
+        self.number: dict[str, int] = {}
+        self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of normalised texts in a row, and where each text's start (and the end)."""
+        if len(self.number) > self.LIMIT:
+            self.clear()
+        number, known = self.number, len(self.number)
+        documents = [[number.setdefault(segment, len(number)) for segment in SEGMENT.findall(text)]
+                     for text in texts]
+        ids, starts = self.encoder.encode(list(islice(number, known, None)))
+        self.ids = np.concatenate([self.ids, ids])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])
+        ids, ends = _gathered(self.ids, self.starts,
+                              np.fromiter(chain.from_iterable(documents), np.int64))
+        last = np.cumsum([0, *map(len, documents)])
+        return ids, np.r_[0, ends][last]
+
+
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Each row of ``docs`` (doc_id, text, ...) as ``row``, with its text's ``ids``.
 
     The ids are those that the ``sentencepiece`` library gives for a model of the
     pair-merging kind, without begin and end. Null and empty texts have none.
-    Distinct words of a batch are encoded once. Repeated rows stay, and extra
-    columns stay inside ``row``.
+    Repeated rows stay, and extra columns stay inside ``row``.
     """
     model = Path(model_file).read_bytes()
     pieces = Pieces.load(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library, encoder = SentencePieceProcessor(model_proto=model), BatchEncoder(pieces)
+        library, segments = SentencePieceProcessor(model_proto=model), SegmentIds(pieces)
         for batch in batches:
             texts = utf8(pc.struct_field(batch.column("row"), "text"))
             for part in text_groups(texts, GROUP_BYTES):
-                number: dict[str, int] = {}
-                documents = [[number.setdefault(segment, len(number))
-                              for segment in SEGMENT.findall(text)]
-                             for text in library.normalize([t.decode() for t in texts[part]])]
-                chosen = np.array([i for document in documents for i in document], np.int64)
-                ids, ends = _gathered(*encoder.encode(list(number)), chosen)
-                last = np.cumsum([len(document) for document in documents])
-                offsets = np.r_[0, np.r_[0, ends][last]].astype(np.int32)
+                ids, starts = segments.of(library.normalize([t.decode() for t in texts[part]]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(part.start, len(documents)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids.astype(np.int32)))],
-                    ["row", "ids"])
+                    [batch.column("row").slice(part.start, part.stop - part.start),
+                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
+                                              pa.array(ids, pa.int32()))], ["row", "ids"])
 
     rows = docs.select(F.struct("*").alias("row"))
     return rows.mapInArrow(encode, with_row(rows, "ids array<int>"))
@@ -257,17 +287,24 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     Null ids decode to an empty text, and bytes that form no character to U+FFFD.
     """
     library = SentencePieceProcessor(model_file=model_file)
-    spelled = [b"" if library.is_control(i) else bytes([int(library.id_to_piece(i)[3:5], 16)])
-               if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode()
-               for i in range(library.get_piece_size())]
+    spelled = pa.array([
+        b"" if library.is_control(i) else bytes([int(library.id_to_piece(i)[3:5], 16)])
+        if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode()
+        for i in range(library.get_piece_size())], pa.binary())
     # The encoder puts a space before each text if the model asks for it.
     added = len(library.normalize("a")) - 1
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([spelled[i] for i in ids or ()])[added:].decode(errors="replace")
-                     for ids in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
-                                             ["row", "ids", "decoded"])
+            for first in range(0, len(batch), DECODED_ROWS):
+                part = batch.slice(first, DECODED_ROWS)
+                ids = part.column("ids")
+                lists = pa.ListArray.from_arrays(
+                    pa.array(np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))], pa.int32()),
+                    spelled.take(ids.flatten()))
+                texts = [text[added:].decode(errors="replace")
+                         for text in pc.binary_join(lists, b"").to_pylist()]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 ["row", "ids", "decoded"])
 
     return encoded.mapInArrow(decode, with_row(encoded, "ids array<int>, decoded string"))
