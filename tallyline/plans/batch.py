@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tallyline.operators import console, enrich, names, quality, register, vehicles, words
 from tallyline.session import new_work_dir
-from tallyline.sources import land_register, read_records, read_register, read_table
+from tallyline.sources import land_if_absent, land_register, read_records, read_register, read_table
+from tallyline.sources.utf16_blocks import utf16_block_lines
 
 # The default audit time and upsert cutoff: the middle of the sample day.
 DEFAULT_AUDIT_TIME = "2026-03-02 14:00:00"
@@ -126,6 +127,13 @@ def land_register_file(spark: SparkSession, data_dir: str,
     return land_register(_register(spark, data_dir), target)
 
 
+def land_register_utf16(spark: SparkSession, data_dir: str,
+                        target: str | None = None) -> DataFrame:
+    """Land the register's UTF-16 files from their blocks of bytes, letters decoded correctly."""
+    lines = utf16_block_lines(read_table(spark, data_dir, "register_blocks"))
+    return land_if_absent(lines, target or new_work_dir(spark, "register_utf16"))
+
+
 def _vehicles(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The vehicle table as written to ``folder``, beside the lines set aside."""
     raw = _register(spark, data_dir)

@@ -9,60 +9,16 @@ from __future__ import annotations
 
 import argparse
 import sys
+from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
 from tallyline.plans import batch, streams
 from tallyline.session import build_session
 
-JOBS = {
-    "value_counts": batch.value_counts,
-    "nonblank_lines": batch.nonblank_lines,
-    "keyword_lines": batch.keyword_lines,
-    "field_at_index": batch.field_at_index,
-    "parsed_field_values": batch.parsed_field_values,
-    "parse_rejects": batch.parse_rejects,
-    "field_sum": batch.field_sum,
-    "subset_report": batch.subset_report,
-    "report_lines": batch.report_lines,
-    "subset_preview": batch.subset_preview,
-    "keyword_reports": batch.keyword_reports,
-    "make_report": batch.make_report,
-    "report_by_file": batch.report_by_file,
-    "land_register_file": batch.land_register_file,
-    "subset_report_stream": streams.subset_report_stream,
-    "record_word_counts": batch.record_word_counts,
-    "word_window_totals": batch.word_window_totals,
-    "window_token_lists": batch.window_token_lists,
-    "sliding_word_total": streams.sliding_word_total,
-    "word_late_drops": streams.word_late_drops,
-    "word_total_arrival_time": streams.word_total_arrival_time,
-    "latest_names": batch.latest_names,
-    "compacted_names": batch.compacted_names,
-    "name_changelog": batch.name_changelog,
-    "names_as_of": batch.names_as_of,
-    "name_validity_intervals": batch.name_validity_intervals,
-    "names_table_upsert": batch.names_table_upsert,
-    "name_state": streams.name_state,
-    "name_update_preview": streams.name_update_preview,
-    "history_enrich": batch.history_enrich,
-    "asof_enrich": batch.asof_enrich,
-    "left_join_latest": batch.left_join_latest,
-    "unknown_sender_messages": batch.unknown_sender_messages,
-    "feed_lines": batch.feed_lines,
-    "message_feed": streams.message_feed,
-    "split_keyed_lines": batch.split_keyed_lines,
-    "publish_console_lines": batch.publish_console_lines,
-    "archive_topic_records": streams.archive_topic_records,
-    "topic_partition_health": batch.topic_partition_health,
-    "register_line_quality": batch.register_line_quality,
-    "vehicle_table": batch.vehicle_table,
-    "implausible_values": batch.implausible_values,
-    "fleet_report": batch.fleet_report,
-    "trending_words": batch.trending_words,
-    "feed_corrections": batch.feed_corrections,
-    "sender_hourly_activity": batch.sender_hourly_activity,
-}
+#: Every public function of the two job modules, by name.
+JOBS = {name: job for module in (batch, streams) for name, job in vars(module).items()
+        if isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"}
 
 
 def print_result(df: DataFrame, rows: int) -> None:
