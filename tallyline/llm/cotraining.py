@@ -45,12 +45,13 @@ class Features:
         n = len(starts) - 1
         keys = np.unique(np.repeat(np.arange(n), np.diff(starts)) * BUCKETS
                          + (hashes >> np.uint64(48)).astype(np.int64))
-        return cls(keys % BUCKETS, keys // BUCKETS, n)
+        return cls((keys % BUCKETS).astype(np.int32), (keys // BUCKETS).astype(np.int32), n)
 
     @classmethod
     def joined(cls, lists: list[np.ndarray]) -> Features:
-        return cls(np.concatenate([np.empty(0, np.int64), *lists]),
-                   np.repeat(np.arange(len(lists)), [len(x) for x in lists]), len(lists))
+        return cls(np.concatenate([np.empty(0, np.int32), *lists]),
+                   np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists]),
+                   len(lists))
 
     def totals(self, weights: np.ndarray) -> np.ndarray:
         """The sum of its features' weights for each document."""
@@ -199,8 +200,8 @@ def _sampled(docs: DataFrame, labels: DataFrame, n_labelled: int, n_unlabelled:
             .select("good", F.struct("row.text", "row.lang", "row.source").alias("row")))
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_000,
-                     n_unlabelled: int = 10_000, threshold: float = 0.5) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 12_000,
+                     n_unlabelled: int = 6_000, threshold: float = 0.5) -> DataFrame:
     """Each row of ``docs`` (doc_id, text, lang, source, ...) as ``row``, with scores and ``kept``.
 
     ``labels`` (doc_id, good) marks known documents; of contradicting labels the
@@ -226,7 +227,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_00
     sample = (_sampled(docs, labels, n_labelled, n_unlabelled)
               .mapInArrow(extract, "good boolean, text array<int>, page array<int>").toArrow())
     good = sample.column("good")
-    views = (Features.joined([np.asarray(x.values, np.int64) for x in sample.column(view)])
+    views = (Features.joined([np.asarray(x.values, np.int32) for x in sample.column(view)])
              for view in ("text", "page"))
     model = co_train(*views, good.fill_null(False).to_numpy(), good.is_valid().to_numpy())
 
