@@ -24,7 +24,7 @@ from tallyline.llm.words import text_groups, utf8, with_row
 SPACE = "▁"
 #: No piece joins a visible character to a following space, so texts are cut there.
 SEGMENT = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 800_000
 #: Rows decoded at a time.
 DECODED_ROWS = 500
 NONE, UNKNOWN = -1, -2
@@ -226,6 +226,22 @@ def _gathered(values: np.ndarray, starts: np.ndarray, chosen: np.ndarray
                   + np.repeat(starts[chosen] - ends + sizes, sizes)], ends
 
 
+def _segments(text: str) -> list[str]:
+    """The segments of a normalised text."""
+    if SPACE + SPACE in text or "\0" in text:
+        return SEGMENT.findall(text)
+    segments = text.replace(SPACE, f"\0{SPACE}").split("\0")  # as above, but faster
+    return segments if segments[0] else segments[1:]
+
+
+class _Numbers(dict):
+    """Numbers segments in the order in which they are first met."""
+
+    def __missing__(self, segment: str) -> int:
+        number = self[segment] = len(self)
+        return number
+
+
 class SegmentIds:
     """The ids of segments met so far, each encoded once."""
 
@@ -237,7 +253,7 @@ class SegmentIds:
         self.clear()
 
     def clear(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.ids, self.starts = np.zeros(0, np.int64), np.zeros(1, np.int64)
 
     def of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -245,8 +261,7 @@ class SegmentIds:
         if len(self.number) > self.LIMIT:
             self.clear()
         number, known = self.number, len(self.number)
-        documents = [[number.setdefault(segment, len(number)) for segment in SEGMENT.findall(text)]
-                     for text in texts]
+        documents = [list(map(number.__getitem__, _segments(text))) for text in texts]
         ids, starts = self.encoder.encode(list(islice(number, known, None)))
         self.ids = np.concatenate([self.ids, ids])
         self.starts = np.concatenate([self.starts, self.starts[-1] + starts[1:]])

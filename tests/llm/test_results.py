@@ -29,7 +29,7 @@ from tallyline.llm.token_counts import count_tokens
 
 #: Parts of texts on which tokenizers tend to differ.
 PARTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "a", "B", "é", "1", "²", "!", "'s", "the", "ing",
-         "<|endoftext|>", "☃", "中", "𝒳", "\r\n", "aaa", "x" * 20]
+         "<|endoftext|>", "☃", "中", "𝒳", "\r\n", "aaa", "x" * 20, "\0"]
 
 
 def random_texts(n, seed=0):
