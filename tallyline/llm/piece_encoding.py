@@ -242,11 +242,29 @@ class _Numbers(dict):
         return number
 
 
+class Spelling:
+    """Gives the texts that ids stand for."""
+
+    def __init__(self, library: SentencePieceProcessor) -> None:
+        self.pieces = pa.array([
+            b"" if library.is_control(i) else bytes([int(library.id_to_piece(i)[3:5], 16)])
+            if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode()
+            for i in range(library.get_piece_size())], pa.binary())
+        # The encoder puts a space before each text if the model asks for it.
+        self.added = len(library.normalize("a")) - 1
+
+    def texts(self, ids: pa.ListArray) -> list[bytes]:
+        ends = np.cumsum(ids.value_lengths().fill_null(0))
+        spelled = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),
+                                           self.pieces.take(ids.flatten()))
+        return [text[self.added:] for text in pc.binary_join(spelled, b"").to_pylist()]
+
+
 class SegmentIds:
     """The ids of segments met so far, each encoded once."""
 
     #: Segments kept at most; the store starts anew beyond.
-    LIMIT = 500_000
+    LIMIT = 400_000
 
     def __init__(self, pieces: Pieces) -> None:
         self.encoder = BatchEncoder(pieces)
@@ -276,50 +294,44 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
 
     The ids are those that the ``sentencepiece`` library gives for a model of the
     pair-merging kind, without begin and end. Null and empty texts have none.
-    Repeated rows stay, and extra columns stay inside ``row``.
+    ``lossless`` tells whether they decode to the text again. Repeated rows stay,
+    and extra columns stay inside ``row``.
     """
     model = Path(model_file).read_bytes()
     pieces = Pieces.load(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library, segments = SentencePieceProcessor(model_proto=model), SegmentIds(pieces)
+        spelling = Spelling(library)
         for batch in batches:
             texts = utf8(pc.struct_field(batch.column("row"), "text"))
             for part in text_groups(texts, GROUP_BYTES):
                 ids, starts = segments.of(library.normalize([t.decode() for t in texts[part]]))
+                ids = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
+                lossless = [a == b for a, b in zip(spelling.texts(ids), texts[part])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row").slice(part.start, part.stop - part.start),
-                     pa.ListArray.from_arrays(pa.array(starts, pa.int32()),
-                                              pa.array(ids, pa.int32()))], ["row", "ids"])
+                    [batch.column("row").slice(part.start, len(ids)), ids, pa.array(lossless)],
+                    ["row", "ids", "lossless"])
 
     rows = docs.select(F.struct("*").alias("row"))
-    return rows.mapInArrow(encode, with_row(rows, "ids array<int>"))
+    return rows.mapInArrow(encode, with_row(rows, "ids array<int>, lossless boolean"))
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
-    """``encoded`` (row, ids) with the text that the ids stand for, as ``decoded``.
+    """Each row of ``encoded`` (row, ids, ...) with the text that its ids stand for, as ``decoded``.
 
     Null ids decode to an empty text, and bytes that form no character to U+FFFD.
     """
-    library = SentencePieceProcessor(model_file=model_file)
-    spelled = pa.array([
-        b"" if library.is_control(i) else bytes([int(library.id_to_piece(i)[3:5], 16)])
-        if library.is_byte(i) else library.id_to_piece(i).replace(SPACE, " ").encode()
-        for i in range(library.get_piece_size())], pa.binary())
-    # The encoder puts a space before each text if the model asks for it.
-    added = len(library.normalize("a")) - 1
+    model = Path(model_file).read_bytes()
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spelling = Spelling(SentencePieceProcessor(model_proto=model))
         for batch in batches:
             for first in range(0, len(batch), DECODED_ROWS):
                 part = batch.slice(first, DECODED_ROWS)
-                ids = part.column("ids")
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.r_[0, np.cumsum(ids.value_lengths().fill_null(0))], pa.int32()),
-                    spelled.take(ids.flatten()))
-                texts = [text[added:].decode(errors="replace")
-                         for text in pc.binary_join(lists, b"").to_pylist()]
+                texts = [text.decode(errors="replace") for text in spelling.texts(part.column("ids"))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  ["row", "ids", "decoded"])
 
-    return encoded.mapInArrow(decode, with_row(encoded, "ids array<int>, decoded string"))
+    return encoded.select("row", "ids").mapInArrow(
+        decode, with_row(encoded, "ids array<int>, decoded string"))

@@ -11,7 +11,7 @@ from tallyline.llm.cotraining import classify_quality
 from tallyline.llm.embedding_links import link_embeddings
 from tallyline.llm.license_scan import find_licenses
 from tallyline.llm.packing import pack_documents
-from tallyline.llm.piece_encoding import decode_pieces, encode_pieces
+from tallyline.llm.piece_encoding import encode_pieces
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.simhash import near_copies
@@ -104,8 +104,5 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they give back its text."""
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = decode_pieces(encode_pieces(_table(spark, data_dir, "documents"), model), model)
-    text = F.coalesce("row.text", F.lit(""))
-    return decoded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"),
-                          (F.col("decoded") == text).alias("lossless"))
+    encoded = encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
+    return encoded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), "lossless")
