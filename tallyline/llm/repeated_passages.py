@@ -96,26 +96,29 @@ def repeated_runs(docs: DataFrame, length: int, anchor_words: int) -> DataFrame:
 
     Documents meet on anchors. A run whose whole context is in a smaller document
     repeats as a whole. Otherwise the match is extended from the anchor window by
-    window, against one document for each different context of that anchor, the
-    smallest. A passage thus costs as much as its contexts differ, not as many
-    pairs of documents hold it.
+    window, against the smallest document for each different context of that
+    anchor; all of its runs with the context take part, as one text may hold a
+    passage several times. A passage thus costs as much as its contexts differ,
+    not as many pairs of documents hold it.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "passages")
     _seeds(docs, length, anchor_words).write.parquet(f"{folder}/seeds")
     seeds = spark.read.parquet(f"{folder}/seeds")
-    contexts = seeds.groupBy("anchor", "context").agg(
-        F.min(F.struct("doc_id", "text_key", "first", "windows")).alias("least"))
-    contexts.write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
+    smallest = seeds.groupBy("anchor", "context").agg(F.min("doc_id").alias("smallest_id"))
+    (seeds.join(smallest, ["anchor", "context"]).drop("context")
+     .write.parquet(f"{folder}/compared"))
+    compared = spark.read.parquet(f"{folder}/compared")
 
-    whole = (seeds.join(contexts, ["anchor", "context"]).filter("doc_id > least.doc_id")
+    whole = (compared.filter("doc_id > smallest_id")
              .select("doc_id", "text_key", "first", "windows"))
 
-    various = contexts.groupBy("anchor").count().filter("count > 1").select("anchor")
-    runs = (contexts.join(various, "anchor").select("least.*", "anchor")
-            .groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("anchor", "first", "windows")).alias("runs")))
+    unmatched = compared.filter("doc_id = smallest_id")
+    shared = (unmatched.groupBy("anchor")
+              .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+              .filter("low < high").select("anchor"))
+    runs = (unmatched.join(shared, "anchor").groupBy("doc_id", "text_key")
+            .agg(F.collect_set(F.struct("anchor", "first", "windows")).alias("runs")))
     _windows(docs.join(runs.hint("shuffle_hash"), ["doc_id", "text_key"])
              .select("doc_id", "text_key", "text", "runs"), length
              ).write.parquet(f"{folder}/windows")

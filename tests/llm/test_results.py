@@ -109,6 +109,39 @@ def test_near_copies_by_brute_force(documents, prose):
         i: (f"{bits[i]:016x}", wanted[i]) for i in wanted}
 
 
+def _without_repeats(texts, ids, length):
+    """Words, removed words and the words left of each text, by comparing all windows."""
+    first, found = {}, []
+    for i, text in zip(ids, texts):
+        words = (text or "").split()
+        for start in range(len(words) - length + 1):
+            window = tuple(words[start:start + length])
+            first[window] = min(first.get(window, i), i)
+    for i, text in zip(ids, texts):
+        words = (text or "").split()
+        kept = [True] * len(words)
+        for start in range(len(words) - length + 1):
+            if first[tuple(words[start:start + length])] < i:
+                kept[start:start + length] = [False] * length
+        found.append((i, len(words), kept.count(False), [w for w, k in zip(words, kept) if k]))
+    return found
+
+
+def test_passages_that_one_document_holds_several_times(documents, prose):
+    texts, ids = [], []
+    for case in range(20):
+        block = prose(case, 120, 5000)
+        passage = " ".join(block.split()[30:90])
+        texts += [f"{prose(-case, 40)} {passage} {prose(case + 50, 40)}",
+                  f"{block} {prose(case + 100, 30)} {block}", f"{block} another row of that document"]
+        ids += [2 * case + 1, 2 * case + 2, 2 * case + 2]
+    rows = remove_repeated_passages(documents(texts, ids), 50).collect()
+    wanted = _without_repeats(texts, ids, 50)
+    assert sorted((r.row.doc_id, r.n_words, r.n_removed, r.kept_text.split())
+                  for r in rows) == sorted(wanted)
+    assert [removed for _, _, removed, _ in wanted] == [0, 120, 60] * 20
+
+
 def test_repeated_passages_by_brute_force(documents, prose):
     rng, length = random.Random(3), 50
     passages = [prose(100 + i, 70) for i in range(3)] + ["same " * 80]
