@@ -7,17 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyline.llm.chat_format import collect_turns, format_chats, read_chats
 from tallyline.llm.cotraining import classify_quality
 from tallyline.llm.embedding_links import link_embeddings
 from tallyline.llm.license_scan import find_licenses
 from tallyline.llm.packing import pack_documents
+from tallyline.llm.periodic_runs import collapse_runs
 from tallyline.llm.piece_encoding import encode_pieces
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.simhash import near_copies
 from tallyline.llm.suffix_tree_model import score_texts
 from tallyline.llm.token_counts import count_tokens
-from tallyline.session import table_path
+from tallyline.llm.vector_codes import compress_vectors
+from tallyline.session import new_work_dir, table_path
 
 #: A byte-level pair encoder of 50,257 tokens.
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -106,3 +109,55 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether they give back its text."""
     encoded = encode_pieces(_table(spark, data_dir, "documents"), tokenizer_file(PIECE_MODEL))
     return encoded.select("row.doc_id", "ids", F.size("ids").alias("n_pieces"), "lossless")
+
+
+def word_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of every document: how many, the one that repeats most, and digests.
+
+    The run of the greatest length in periods is given with its start, length, period and
+    that figure in thousandths; of equal ones, the first with the smallest period.
+    """
+    found = collapse_runs(docs, min_length=6, min_repeats=4)
+    most = F.array_max(F.transform("runs", lambda run: F.struct(
+        (run["length"] / run["period"]).alias("times"), (-run["start"]).alias("start"),
+        (-run["period"]).alias("period"), run["length"].alias("length"))))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return (found.select("row.doc_id", F.size("runs").cast("long").alias("n_runs"),
+                         most.alias("most"), F.sha2(listed, 256).alias("runs_sha256"),
+                         words_digest(F.col("collapsed_text")).alias("collapsed_sha256"))
+            .select("doc_id", "n_runs", (-F.col("most.start")).alias("start"), "most.length",
+                    (-F.col("most.period")).alias("period"),
+                    F.expr("1000 * most.length div -most.period").alias("exponent_milli"),
+                    "runs_sha256", "collapsed_sha256"))
+
+
+def chat_texts(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training and read back: sizes and digests.
+
+    ``turns`` has a row for each turn. Digests are of all turns' roles and texts, and of
+    the text that a model learns to write.
+    """
+    chats = read_chats(format_chats(collect_turns(turns)))
+    told = F.array_join(F.transform("turns", lambda turn: F.concat(
+        turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))), "")
+    return chats.select("row.conv_id", F.size("turns").cast("long").alias("n_turns"),
+                        F.sha2(told, 256).alias("turns_sha256"),
+                        F.length("learned_text").cast("long").alias("loss_chars"),
+                        F.sha2("learned_text", 256).alias("loss_sha256"),
+                        F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as four bytes in hex, with its error and that of all with its label."""
+    codes = compress_vectors(_table(spark, data_dir, "embeddings"))
+    folder = new_work_dir(spark, "vector-codes")
+    (codes.rows.select("row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error")
+     .write.parquet(f"{folder}/codes"))
+    coded = spark.read.parquet(f"{folder}/codes")
+    (coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+     .write.parquet(f"{folder}/labels"))
+    labels = spark.read.parquet(f"{folder}/labels").withColumnRenamed("label", "of_label")
+    return (coded.join(labels, F.col("label").eqNullSafe(F.col("of_label")))
+            .select("vec_id", "code", "error", "label_error",
+                    F.lit(codes.codebooks_sha256()).alias("codebooks_sha256")))
