@@ -15,4 +15,11 @@ functions that compose with ``DataFrame.transform``:
   runnable by name from the command line.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __all__ = ["functions", "sources", "operators", "streaming", "plans"]
+
+# Functions that run in Python workers are sent whole, so workers don't need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -40,14 +40,14 @@ def start_word_totals(records: DataFrame, checkpoint: str, out: str,
     state to one row per window.
     """
     totals = words.sliding_word_totals(records, length, slide, dedupe=dedupe)
-    return start(totals, checkpoint, out, output_mode="update",
+    return start(totals, checkpoint, out, output_mode="update", keys=("window_start",),
                  trigger={"processingTime": cadence})
 
 
 def start_message_feed(messages: DataFrame, name_records: DataFrame, checkpoint: str,
                        out: str, cadence: str = FEED_CADENCE, interval_s: float = 5.0,
                        dedupe: bool = True) -> StreamingQuery:
-    """The message feed below ``out``: messages, printed lines and name updates.
+    """The message feed below ``out``: messages with their printed lines, and name updates.
 
     ``dedupe=False`` suits sources that never redeliver (Kafka).
     """
@@ -59,7 +59,7 @@ def start_name_state(name_records: DataFrame, checkpoint: str, out: str,
                      cadence: str = FEED_CADENCE) -> StreamingQuery:
     """Each key's current name, changed keys written per micro-batch to ``out``."""
     return start(names.name_state(name_records), checkpoint, out,
-                 output_mode="update", trigger={"processingTime": cadence})
+                 output_mode="update", keys=("key",), trigger={"processingTime": cadence})
 
 
 def start_archive(records: DataFrame, checkpoint: str, out: str,

@@ -16,20 +16,23 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.operators.register import busiest_make
 from tallyline.session import new_work_dir, table_path
 from tallyline.sources import read_register
-from tallyline.operators.words import word_window_totals
 from tallyline.sources.files import read_line, write_line
-from tallyline.sources.tables import RECORD_ID, RECORD_SCHEMA, REGISTER_SCHEMA
+from tallyline.sources.tables import RECORD_ID, REGISTER_SCHEMA, read_records
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
+from tallyline.streaming.replay import PERIOD_S, replay_by_arrival
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
 
 
 #: Holds, in a checkpoint, when its job first started (microseconds since 1970).
 STARTED_FILE = "_started"
+#: Runs each micro-batch as soon as there is something to read, until stopped.
+AT_ONCE = {"processingTime": "0 seconds"}
 
 
 @dataclass
@@ -70,69 +73,67 @@ def sliding_word_total(spark: SparkSession, data_dir: str, root: str | None = No
     source = records_path or table_path(data_dir, "word_records")
     totals = words.sliding_word_totals(replay_stream(spark, source, files_per_batch),
                                        length, slide)
-    run_until_done(start(totals, run.checkpoint, run.output(), output_mode="update"))
-    schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
-    return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
+    run_until_done(start(totals, run.checkpoint, run.output(), output_mode="update",
+                         keys=("window_start",)))
+    return latest_per_key(read_batches(spark, run.output(), words.TOTALS_SCHEMA), ["window_start"])
 
 
 def word_late_drops(spark: SparkSession, data_dir: str, root: str | None = None,
                     watermark: str = "1 minute", length: str = "20 seconds",
-                    slide: str = "5 seconds", records_path: str | None = None,
-                    files_per_batch: int | None = None) -> DataFrame:
-    """Live word totals with a watermark, per window, beside the totals without one.
-
-    The words topic is read as a stream (from ``records_path`` when given,
-    for example landed files in arrival order, else the stored table) with
-    a watermark of ``watermark`` behind the newest record time. A window's
-    records that arrive after the watermark passed its end are dropped.
-    Returns ``window_start, window_end, words`` (kept), ``all_words`` (the
-    same records without a watermark, from the batch window totals) and
-    ``dropped_words``.
+                    slide: str = "5 seconds", period_s: float = PERIOD_S) -> DataFrame:
+    """Live word totals with a watermark, and the records that come too late for them.
+
+    The words topic is replayed in arrival order, a micro-batch for each
+    ``period_s`` seconds. The watermark trails the newest record time of earlier
+    micro-batches by ``watermark``; a record is dropped by each of its windows that
+    ended by then. Returns ``window_start, window_end, words, dropped, partition, offset,
+    timestamp``: a row for each window with the total that remains, and one for each
+    record and window that dropped it, with the words lost. A window's rows add up to its total
+    without a watermark.
     """
     run = _run(spark, "word_late_drops", root)
-    schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
-    source = records_path or table_path(data_dir, "word_records")
-    kept = words.sliding_word_totals(replay_stream(spark, source, files_per_batch), length,
-                                     slide, watermark=watermark)
-    run_until_done(start(kept, run.checkpoint + "-kept", run.output("kept"),
-                         output_mode="update"))
-    # The same records without a watermark: the batch totals give the same figures.
-    every = word_window_totals(spark.read.schema(RECORD_SCHEMA).parquet(source),
-                               words.seconds(length), words.seconds(slide))
-    kept_final = latest_per_key(read_batches(spark, run.output("kept"), schema),
-                                ["window_start"])
-    return (every.withColumnRenamed("words", "all_words")
-                 .join(kept_final.drop("window_end"), "window_start", "left")
-                 .select("window_start", "window_end",
-                         F.coalesce("words", F.lit(0)).cast("bigint").alias("words"),
-                         "all_words",
-                         (F.col("all_words") - F.coalesce("words", F.lit(0)))
-                         .cast("bigint").alias("dropped_words")))
+
+    def start_totals(path: str) -> StreamingQuery:
+        timed = words.words_with_watermark(replay_stream(spark, path), watermark)
+        return start(timed, run.checkpoint, run.output(), trigger=AT_ONCE,
+                     write=words.late_words_writer(run.output(), length, slide))
+
+    replay_by_arrival(read_records(spark, data_dir, "word_records"), run.output("arrivals"),
+                      start_totals, period_s)
+    return words.kept_and_dropped(spark, run.output())
 
 
 def word_total_arrival_time(spark: SparkSession, data_dir: str, root: str | None = None,
                             length: str = "20 seconds", slide: str = "5 seconds",
                             records_path: str | None = None,
-                            files_per_batch: int | None = None) -> DataFrame:
+                            period_s: float = PERIOD_S) -> DataFrame:
     """Word totals on windows of processing time, as a job on arrival-time batches counts.
 
     Every record is stamped with the time its micro-batch runs; a backlog
-    read at once lands in the same windows. The first window starts with the
-    job's first run, which its checkpoint remembers. ``records_path`` and
-    ``files_per_batch`` let landed files arrive over several micro-batches.
+    read at once lands in the same windows. One window starts with the job's first
+    run, which its checkpoint remembers; those that began before it hold what came
+    since. The topic is replayed in arrival order, a micro-batch for each ``period_s``
+    seconds, unless ``records_path`` names landed files to read as they are.
     """
     run = _run(spark, "word_total_arrival_time", root)
-    source = records_path or table_path(data_dir, "word_records")
-    stamped = words.arrival_time_records(replay_stream(spark, source, files_per_batch))
     started = read_line(spark, f"{run.checkpoint}/{STARTED_FILE}")
     if started is None:
         started = str(time.time_ns() // 1000)
         write_line(spark, f"{run.checkpoint}/{STARTED_FILE}", started)
-    totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival",
-                                       first_start_us=int(started))
-    run_until_done(start(totals, run.checkpoint, run.output(), output_mode="update"))
-    schema = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"
-    return latest_per_key(read_batches(spark, run.output(), schema), ["window_start"])
+
+    def start_totals(path: str, trigger: dict | None = AT_ONCE) -> StreamingQuery:
+        stamped = words.arrival_time_records(replay_stream(spark, path))
+        totals = words.sliding_word_totals(stamped, length, slide, time_col="arrival",
+                                           first_start_us=int(started))
+        return start(totals, run.checkpoint, run.output(), output_mode="update",
+                     keys=("window_start",), trigger=trigger)
+
+    if records_path:
+        run_until_done(start_totals(records_path, None))
+    else:
+        replay_by_arrival(read_records(spark, data_dir, "word_records"), run.output("arrivals"),
+                          start_totals, period_s)
+    return latest_per_key(read_batches(spark, run.output(), words.TOTALS_SCHEMA), ["window_start"])
 
 
 # Names -----------------------------------------------------------------------------
@@ -147,25 +148,27 @@ def name_state(spark: SparkSession, data_dir: str, root: str | None = None,
     run = _run(spark, "name_state", root)
     source = records_path or table_path(data_dir, "name_records")
     state = names.name_state(replay_stream(spark, source, files_per_batch))
-    run_until_done(start(state, run.checkpoint, run.output(), output_mode="update"))
+    run_until_done(start(state, run.checkpoint, run.output(), output_mode="update", keys=("key",)))
     batches = read_batches(spark, run.output(), "key STRING, name STRING, offset BIGINT")
     return latest_per_key(batches, ["key"]).select("key", "name")
 
 
 def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = None,
-                        n: int = 10, files_per_batch: int | None = None,
-                        records_path: str | None = None) -> DataFrame:
+                        n: int = 10, period_s: float = PERIOD_S) -> DataFrame:
     """The first ``n`` name updates of each micro-batch of the names stream.
 
-    ``batch_id, partition, offset, key, name``, as the feed job prints them.
-    ``records_path`` reads landed files instead of the stored table.
+    ``batch_id, partition, offset, key, name``, as the feed job prints them. The topic is
+    replayed in arrival order, a micro-batch for each ``period_s`` seconds.
     """
     run = _run(spark, "name_update_preview", root)
-    source = records_path or table_path(data_dir, "name_records")
-    stream = replay_stream(spark, source, files_per_batch)
-    run_until_done(start(stream, run.checkpoint, run.output(),
-                         write=names.preview_writer(run.output(), n)))
-    return spark.read.schema(f"{names.PREVIEW_SCHEMA}, batch_id BIGINT").parquet(run.output()) \
+
+    def start_preview(path: str) -> StreamingQuery:
+        return start(replay_stream(spark, path), run.checkpoint, run.output(), trigger=AT_ONCE,
+                     write=names.preview_writer(run.output(), n))
+
+    replay_by_arrival(read_records(spark, data_dir, "name_records"), run.output("arrivals"),
+                      start_preview, period_s)
+    return read_batches(spark, run.output(), names.PREVIEW_SCHEMA) \
         .select("batch_id", "partition", "offset", "key", "name")
 
 
@@ -176,8 +179,7 @@ def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
     """Label every message with its sender's name from the names stream, with print-ready lines.
 
     Returns ``partition, offset, uid, msg, name, date, line`` for every message. The
-    output folder also has the lines as text and the first name updates of each
-    micro-batch. ``files_per_batch`` caps how many landed files of each topic one
+    output folder also has the first name updates of each micro-batch. ``files_per_batch`` caps how many landed files of each topic one
     micro-batch reads.
     """
     run = _run(spark, "message_feed", root)
@@ -185,7 +187,7 @@ def message_feed(spark: SparkSession, data_dir: str, root: str | None = None,
                                 _topic(spark, data_dir, "name_records", files_per_batch))
     run_until_done(start(records, run.checkpoint, run.output(),
                          write=feed.feed_writer(run.output(), interval_s)))
-    return read_batches(spark, run.output("out/feed"), feed.FEED_SCHEMA).drop("batch_id")
+    return read_batches(spark, f"{run.output()}/feed", feed.FEED_SCHEMA).drop("batch_id")
 
 
 # Archive and register --------------------------------------------------------------

@@ -41,19 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     without that setting gets a fresh folder of its own; on a cluster the
     setting must name storage every executor can reach.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        master = spark.sparkContext.master or ""
-        if not master.startswith("local"):
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or context.getConf().get(CHECKPOINT_CONF, None)
+    if root:
+        context.setCheckpointDir(root)
+        return root
+    if not context.getCheckpointDir():
+        if not (context.master or "").startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder)")
-        root = tempfile.mkdtemp(prefix="tallyline-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyline-"))
+    return context.getCheckpointDir()
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -38,3 +42,45 @@ def write_line(spark: SparkSession, path: str, line: str) -> None:
         stream.write(bytearray(line.encode()))
     finally:
         stream.close()
+
+
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file that only one writer can create; whether it was this one.
+
+    The file is complete as soon as it is there. A local path is linked to a finished
+    file. Elsewhere Spark's own checkpoint writer does it, which streaming queries rely
+    on for their commit logs on any storage.
+    """
+    files, target = storage(spark, path)
+    files.mkdirs(target.getParent())
+    if files.getScheme() == "file":
+        final = target.toUri().getPath()
+        written = f"{final}.{uuid.uuid4().hex}"
+        with open(written, "w", encoding="utf-8") as out:
+            out.write(text)
+        try:
+            os.link(written, final)
+        except FileExistsError:
+            return False
+        finally:
+            os.remove(written)
+        return True
+    log = (spark._jvm.org.apache.spark.sql.execution.streaming.checkpointing
+           .CheckpointFileManager.create(target.getParent(), spark._jsc.hadoopConfiguration()))
+    try:
+        stream = log.createAtomic(target, False)
+        stream.write(bytearray(text.encode()))
+        stream.close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and folders; none if there is no such folder."""
+    files, target = storage(spark, folder)
+    if not files.exists(target):
+        return []
+    return [found.getPath().getName() for found in files.listStatus(target)]

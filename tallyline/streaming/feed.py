@@ -10,9 +10,9 @@ that history with the batch enrichment, so
 * a message whose sender has no name yet gets ``'? key'`` at once, and rows
   already written are never corrected.
 
-Each micro-batch writes folders of its own below the feed's root, and a retry
-writes them anew: ``names`` (the history), ``feed`` (a row per message),
-``lines`` (the printed lines as text) and ``preview`` (the first name updates).
+Each micro-batch adds once to the tables below the feed's root: ``names`` (the history),
+``feed`` (a row per message, with its printed line) and ``preview`` (the first name
+updates). Of the history it reads only what its own senders may need.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ from pyspark.sql import functions as F
 from tallyline.functions import feed_line
 from tallyline.operators.enrich import enrich_as_of
 from tallyline.sources.tables import RECORD_ID
-from tallyline.streaming.names import preview_writer
-from tallyline.streaming.sinks import BATCH_COL, epoch_writer, read_batches
+from tallyline.streaming.names import NameHistory, preview_writer
+from tallyline.streaming.sinks import epoch_writer
 
-HISTORY_SCHEMA = "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP"
 FEED_SCHEMA = ("partition INT, offset BIGINT, uid STRING, msg STRING, name STRING, "
                "date TIMESTAMP, line STRING")
 
@@ -45,31 +44,30 @@ def feed_records(messages: DataFrame, names: DataFrame, dedupe: bool = True) ->
     return both.dropDuplicates(RECORD_ID) if dedupe else both
 
 
-def feed_writer(root: str, interval_s: float = 5.0,
-                preview: int = 10) -> Callable[[DataFrame, int], None]:
+def feed_writer(root: str, interval_s: float = 5.0, preview: int = 10,
+                buckets: int = 64) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that writes a micro-batch of ``feed_records`` to ``root``.
 
-    ``date`` is the time at which the micro-batch is processed.
+    ``date`` is the time at which the micro-batch is processed. ``buckets`` cut the
+    history of names; name more for many millions of senders.
     """
-    add_names, add_messages = epoch_writer(f"{root}/names"), epoch_writer(f"{root}/feed")
+    add_messages = epoch_writer(f"{root}/feed")
     show_names = preview_writer(f"{root}/preview", preview)
+    kept: list[NameHistory] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
+        if not kept:
+            kept.append(NameHistory(batch.sparkSession, f"{root}/names", buckets))
+        history, batch = kept[0], batch.persist()
         try:
-            names = batch.where("is_name AND key IS NOT NULL")
-            add_names(names.select("key", "value", "partition", "offset", "timestamp"), batch_id)
+            names, messages = batch.where("is_name AND key IS NOT NULL"), batch.where("NOT is_name")
+            history.add(names, batch_id)
             show_names(names, batch_id)
-            history = (read_batches(spark, f"{root}/names", HISTORY_SCHEMA)
-                       .where(F.col(BATCH_COL) <= batch_id))
-            labelled = (enrich_as_of(batch.where("NOT is_name"), history, interval_s)
+            labelled = (enrich_as_of(messages, history.of_senders(messages, batch_id), interval_s)
                         .withColumn("date", F.current_timestamp()))
             line = feed_line(F.col("date"), F.col("name"), F.col("msg")).alias("line")
             add_messages(labelled.select("partition", "offset", "uid", "msg", "name", "date", line),
                          batch_id)
         finally:
             batch.unpersist()
-        written = spark.read.schema(FEED_SCHEMA).parquet(f"{root}/feed/{BATCH_COL}={batch_id}")
-        written.select("line").write.mode("overwrite").text(f"{root}/lines/{BATCH_COL}={batch_id}")
     return write

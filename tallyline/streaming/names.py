@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import stored_name
+from tallyline.sources.files import create_once, read_line
 from tallyline.sources.tables import keyed_records
+from tallyline.streaming.batch_table import BatchTable
+from tallyline.streaming.sinks import epoch_writer
+
+BUCKETS_FILE = "_buckets"
 
 PREVIEW_SCHEMA = "partition INT, offset BIGINT, key STRING, name STRING"
 
@@ -31,19 +38,49 @@ def name_updates(records: DataFrame) -> DataFrame:
                                          stored_name("value").alias("name"))
 
 
-def preview_writer(target: str, n: int = 10):
+def preview_writer(target: str, n: int = 10) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function keeping the first ``n`` updates of each batch.
 
     "First" follows the consumer's delivery order: partition, then offset.
-    Each batch is written to ``target/batch_id=<id>`` (overwritten on retry)
-    and printed.
+    They are printed and added to the :class:`BatchTable` ``target``.
     """
+    add = epoch_writer(target)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = name_updates(batch).orderBy("partition", "offset").limit(n)
-        rows = first.collect()
+        rows = name_updates(batch).orderBy("partition", "offset").limit(n).collect()
         for row in rows:
             print(f"({row['key']},{row['name']})")
-        (batch.sparkSession.createDataFrame(rows, PREVIEW_SCHEMA)
-              .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-              .write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}"))
+        add(batch.sparkSession.createDataFrame(rows, PREVIEW_SCHEMA).coalesce(1), batch_id)
     return write
+
+
+class NameHistory:
+    """Every name update so far, filed by a hash of its key.
+
+    Few of the ``buckets`` hold the senders of a short micro-batch, so labelling its
+    messages reads only these. The number of buckets is kept with the history from
+    its first use. Folders of single micro-batches are merged as they gather.
+    """
+
+    COLUMNS = ("key", "value", "partition", "offset", "timestamp")
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
+        self.table = BatchTable(spark, path, partition_by=("bucket",))
+        create_once(spark, f"{path}/{BUCKETS_FILE}", str(buckets))
+        self.buckets = int(read_line(spark, f"{path}/{BUCKETS_FILE}"))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("key"), F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def add(self, updates: DataFrame, batch_id: int) -> None:
+        """Add the keyed name records of a micro-batch, once."""
+        filed = updates.select(*self.COLUMNS, self._bucket())
+        self.table.add(filed.hint("rebalance", "bucket"), batch_id)
+
+    def of_senders(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """The name records, up to a micro-batch, that may be by the senders of ``messages``."""
+        # One number for each bucket at most; as a filter they keep the scan to these folders.
+        buckets = [row.bucket for row in messages.where("key IS NOT NULL")
+                   .select(self._bucket()).distinct().collect()]
+        return (self.table.read(up_to=batch_id).where(F.col("bucket").isin(buckets))
+                .select(*self.COLUMNS))

@@ -4,16 +4,16 @@ Two delivery patterns are used:
 
 * append-only outputs go to Spark's file sink, whose commit log makes each
   micro-batch land exactly once, also when a batch is retried;
-* changing outputs (window totals, per-key state, running figures) are
-  written by ``foreachBatch`` into one folder per batch id, overwritten on a
-  retry. Their current value is the row of the latest batch per key
+* changing outputs (window totals, per-key state, running figures) go by
+  ``foreachBatch`` to a :class:`BatchTable`, to which a retried batch adds nothing.
+  Their current value is the row of the latest batch per key
   (:func:`latest_per_key`).
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,17 +21,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.sources.files import exists, read_line, write_line
+from tallyline.streaming.batch_table import BATCH_COL, BatchTable
 
-BATCH_COL = "batch_id"
 #: Holds, in a checkpoint and in its output, the name that ties them together.
 OWNER_FILE = "_owner"
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def epoch_writer(target: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``target/batch_id=<id>``."""
+def epoch_writer(target: str, keys: tuple[str, ...] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function adding each batch once to the :class:`BatchTable` ``target``.
+
+    With ``keys``, only the latest row of each key is kept as batches are merged.
+    """
+    tables: list[BatchTable] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/{BATCH_COL}={batch_id}")
+        if not tables:
+            combine = (lambda rows: _latest_rows(rows, keys)) if keys else None
+            tables.append(BatchTable(batch.sparkSession, target, combine=combine))
+        tables[0].add(batch, batch_id)
     return write
 
 
@@ -69,12 +77,12 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def start(stream: DataFrame, checkpoint: str, output: str, *,
           write: Callable[[DataFrame, int], None] | None = None, append: bool = False,
-          output_mode: str = "append", trigger: dict | None = None,
+          output_mode: str = "append", keys: tuple[str, ...] = (), trigger: dict | None = None,
           state_partitions: int | None = None) -> StreamingQuery:
     """Start ``stream`` with a checkpoint and an output folder that belongs to it.
 
-    Micro-batches go to ``write``, by default a folder of ``output`` for each
-    (:func:`epoch_writer`); with ``append``, to Spark's file sink. ``trigger``
+    Micro-batches go to ``write``, by default :func:`epoch_writer` for ``output``, with
+    ``keys`` if only each key's latest row counts; with ``append``, to Spark's file sink. ``trigger``
     defaults to ``availableNow``: read everything there is, then stop. Pass
     ``{"processingTime": "5 seconds"}`` for a live job.
 
@@ -89,7 +97,7 @@ def start(stream: DataFrame, checkpoint: str, output: str, *,
     if append:
         writer = writer.format("parquet").option("path", output)
     else:
-        writer = writer.foreachBatch(write or epoch_writer(output))
+        writer = writer.foreachBatch(write or epoch_writer(output, keys))
     with _settings(spark, {
             "spark.sql.streaming.stateStore.providerClass": ROCKS_DB,
             "spark.sql.shuffle.partitions":
@@ -107,17 +115,22 @@ def run_until_done(query: StreamingQuery) -> None:
 
 def read_batches(spark: SparkSession, batch_sink: str, schema: str) -> DataFrame:
     """All rows written by :func:`epoch_writer`, with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, {BATCH_COL} BIGINT").parquet(batch_sink)
+    return BatchTable(spark, batch_sink).read(schema)
+
+
+def _latest_rows(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the row of the greatest batch id, with that id."""
+    values = [name for name in batches.columns if name not in keys]
+    last = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("v")
+    return batches.groupBy(*keys).agg(last).select(*keys, "v.*")
 
 
-def latest_per_key(batches: DataFrame, keys: list[str]) -> DataFrame:
+def latest_per_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the row of the greatest batch id (the current value)."""
-    value_cols = [c for c in batches.columns if c not in keys and c != BATCH_COL]
-    last = F.max_by(F.struct(*value_cols), F.col(BATCH_COL)).alias("v")
-    return batches.groupBy(*keys).agg(last).select(*keys, *[F.col(f"v.{c}") for c in value_cols])
+    return _latest_rows(batches, keys).drop(BATCH_COL)
 
 
-def state_at(batches: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+def state_at(batches: DataFrame, keys: Sequence[str], batch_id: int) -> DataFrame:
     """Every key's value as it stood after micro-batch ``batch_id``.
 
     The state snapshot of a changelog sink, unchanged keys included: per

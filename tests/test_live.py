@@ -7,6 +7,8 @@ import datetime as dt
 from tallyline.operators import words as batch_words
 from tallyline.plans import live
 from tallyline.sources.tables import RECORD_SCHEMA
+from tallyline.streaming.feed import FEED_SCHEMA
+from tallyline.streaming.names import PREVIEW_SCHEMA
 from tallyline.streaming.sinks import latest_per_key, read_batches
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -46,13 +48,12 @@ def test_live_feed_labels_each_message_once(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    rows = {r["msg"]: r for r in spark.read.parquet(f"{scratch}/out/feed").collect()}
+    fed = read_batches(spark, f"{scratch}/out/feed", FEED_SCHEMA)
+    rows = {r["msg"]: r for r in fed.collect()}
     assert set(rows) == {" hi", " yo"}
     assert rows[" hi"]["name"] == "Ann" and rows[" yo"]["name"] == "? B"
     assert rows[" hi"]["line"].endswith("] Ann:  hi")
-    assert spark.read.parquet(f"{scratch}/out/preview").count() == 1
-    lines = {r["value"] for r in spark.read.text(f"{scratch}/out/lines").collect()}
-    assert lines == {r["line"] for r in rows.values()}
+    assert read_batches(spark, f"{scratch}/out/preview", PREVIEW_SCHEMA).count() == 1
 
 
 def test_live_archive_lands_each_record_once(spark, scratch):

@@ -125,4 +125,5 @@ def test_arrival_windows_start_with_the_first_run(spark, scratch):
         totals = word_total_arrival_time(spark, "", f"{scratch}/job", records_path=f"{src}/*")
         first = totals.agg(F.min(F.unix_micros("window_start"))).first()[0]
         with open(f"{scratch}/job/checkpoint/{STARTED_FILE}") as started:
-            assert int(started.read()) == first
+            # The first records also count in the three windows that began before the start.
+            assert int(started.read()) == first + 15_000_000
