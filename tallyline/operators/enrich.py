@@ -30,11 +30,12 @@ times, and redelivered copies are dropped inside the window's partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import (fallback_name, feed_line, floor_div, space_word_count,
                                  stored_name)
+from tallyline.operators.joins import spread_join
 from tallyline.operators.names import current_names
 from tallyline.sources.tables import distinct_records, keyed_records
 
@@ -56,15 +57,9 @@ def messages_of(records: DataFrame) -> DataFrame:
                                            "timestamp"))
 
 
-def lookup_join(records: DataFrame, names: DataFrame) -> DataFrame:
-    """Left join message records to a table with one row per ``key``.
-
-    Adaptive execution broadcasts the table if its bytes allow and otherwise
-    splits the partitions of busy keys. Records without a key match nothing.
-    They stay out of the join, where they would all meet in one task.
-    """
-    keyed = records.where("key IS NOT NULL").join(names, "key", "left")
-    return keyed.unionByName(records.where("key IS NULL"), allowMissingColumns=True)
+def _bucket(interval_s: float) -> Column:
+    """The number of the interval that a record's timestamp lies in."""
+    return floor_div(F.unix_micros("timestamp"), max(1, int(round(interval_s * MICROS))))
 
 
 def _bucketed(df: DataFrame, interval_us: int, range_buckets: int) -> DataFrame:
@@ -174,7 +169,7 @@ def left_join_latest(message_records: DataFrame, name_records: DataFrame) -> Dat
     """
     msgs = messages_of(message_records)
     names = current_names(name_records)
-    joined = lookup_join(msgs, names)
+    joined = spread_join(msgs, names, "key", "left", counted=message_records)
     return joined.select("partition", "offset", F.col("key").alias("uid"),
                          F.col("value").alias("msg"),
                          fallback_name(F.col("name"), F.col("key")).alias("name"))
@@ -188,30 +183,34 @@ def unknown_sender_messages(message_records: DataFrame, name_records: DataFrame,
     with a null value counts). Null keys are always unknown.
     ``partition, offset, uid, msg, date``.
     """
-    interval_us = max(1, int(round(interval_s * MICROS)))
-    bucket = floor_div(F.unix_micros("timestamp"), interval_us)
+    bucket = _bucket(interval_s)
     first_seen = (keyed_records(name_records)
                   .groupBy("key").agg(F.min(bucket).alias("first_b")))
     msgs = messages_of(message_records).withColumn("b", bucket)
-    joined = lookup_join(msgs, first_seen)
+    joined = spread_join(msgs, first_seen, "key", "left", counted=message_records)
     unknown = F.col("first_b").isNull() | (F.col("first_b") > F.col("b"))
     return joined.where(unknown).select("partition", "offset", F.col("key").alias("uid"),
                                         F.col("value").alias("msg"),
                                         F.col("timestamp").alias("date"))
 
 
-def feed_corrections(unknown: DataFrame, name_records: DataFrame) -> DataFrame:
+def feed_corrections(message_records: DataFrame, name_records: DataFrame,
+                     interval_s: float = DEFAULT_INTERVAL_S) -> DataFrame:
     """Messages from then unknown senders with the first name that these published later.
 
-    ``unknown`` is the result of :func:`unknown_sender_messages`. Returns
-    ``partition, offset, uid, msg, date, name, named_at``; messages whose sender
-    never published a name that isn't empty are left out.
+    The messages are those of :func:`unknown_sender_messages`. Returns ``partition,
+    offset, uid, msg, date, name, named_at``; messages whose sender never published a
+    name that isn't empty are left out.
     """
-    first = (keyed_records(name_records).where("value <> ''").groupBy("key")
-             .agg(F.min(F.struct("timestamp", "offset", "value")).alias("first")))
-    return (unknown.join(first, F.col("uid") == F.col("key"))
-            .select("partition", "offset", "uid", "msg", "date", F.col("first.value").alias("name"),
-                    F.col("first.timestamp").alias("named_at")))
+    bucket = _bucket(interval_s)
+    names = keyed_records(name_records).groupBy("key").agg(
+        F.min(bucket).alias("first_b"),
+        F.min(F.when(F.col("value") != "", F.struct("timestamp", "offset", "value"))).alias("first"))
+    joined = spread_join(messages_of(message_records), names, "key", counted=message_records)
+    return joined.where(bucket < F.col("first_b")).where("first IS NOT NULL").select(
+        "partition", "offset", F.col("key").alias("uid"), F.col("value").alias("msg"),
+        F.col("timestamp").alias("date"), F.col("first.value").alias("name"),
+        F.col("first.timestamp").alias("named_at"))
 
 
 def sender_hourly_activity(message_records: DataFrame, name_records: DataFrame,

@@ -278,8 +278,7 @@ def feed_lines(spark: SparkSession, data_dir: str,
 
 def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages from senders unknown at the time, with the name they published later."""
-    unknown = enrich.unknown_sender_messages(_messages(spark, data_dir), _names(spark, data_dir))
-    return enrich.feed_corrections(unknown, _names(spark, data_dir))
+    return enrich.feed_corrections(_messages(spark, data_dir), _names(spark, data_dir))
 
 
 def sender_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:

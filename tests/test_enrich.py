@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from tallyline.operators import enrich
 from tallyline.sources.tables import RECORD_SCHEMA
 from tallyline.streaming import feed
 from tallyline.sources.topics import replay_stream
-from tallyline.streaming.sinks import run_until_done, start
+from tallyline.streaming.sinks import read_batches, run_until_done, start
 
 BASE = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -141,24 +140,10 @@ def test_retried_feed_batch_adds_nothing(spark, scratch):
     write = feed.feed_writer(f"{scratch}/out")
     for _ in range(2):
         write(batch, 0)
-    rows = spark.read.parquet(f"{scratch}/out/feed").collect()
+    rows = read_batches(spark, f"{scratch}/out/feed", feed.FEED_SCHEMA).collect()
     assert [(r["msg"], r["name"]) for r in rows] == [("hi", "Ann")]
 
 
-def test_lookup_join_with_a_busy_key_and_many_keyless_records(uncoalesced):
-    big = uncoalesced.createDataFrame(
-        [(0, i, "HOT" if i % 4 else f"k{i % 7}") for i in range(400)]
-        + [(1, i, None) for i in range(1000)], "partition INT, offset BIGINT, key STRING")
-    small = uncoalesced.createDataFrame([("HOT", "Hot Name")] + [(f"k{i}", f"n{i}") for i in range(5)],
-                                  "key STRING, name STRING")
-    joined = enrich.lookup_join(big, small.hint("merge"))
-    plain = big.join(small, ["key"], "left").select(*joined.columns)
-    assert sorted(joined.collect(), key=repr) == sorted(plain.collect(), key=repr)
-    tasks = Counter(r["task"] for r in joined.withColumn("task", F.spark_partition_id()).collect()
-                    if r["key"] is None)
-    assert max(tasks.values()) < 500
-
-
 def test_sender_hourly_activity_uses_the_name_at_the_hours_end(spark):
     hour = 3600
     updates = [_rec("A", "early", "trigrams", 0, 0, 10), _rec("A", "late", "trigrams", 0, 1, hour - 1),
