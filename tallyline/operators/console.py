@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyline.functions import has_separator, key_before_separator, value_after_separator
+from tallyline.sources.batch_table import BatchTable
 
 KEYED_TOPICS = ("messages", "trigrams")
 
@@ -40,19 +41,25 @@ def console_records(lines: DataFrame, keyed_topics: Iterable[str] = KEYED_TOPICS
 
 
 def publish_console_lines(lines: DataFrame, records_target: str, rejects_target: str,
-                          keyed_topics: Iterable[str] = KEYED_TOPICS) -> DataFrame:
+                          portion: int = 0, keyed_topics: Iterable[str] = KEYED_TOPICS) -> DataFrame:
     """Append publishable records to ``records_target`` and rejects to ``rejects_target``.
 
+    Both are :class:`BatchTable` s, to which a numbered ``portion`` of lines is added once: when
+    a run is repeated, also after a failure between the two, nothing is published
+    twice and nothing is left out.
+
     Each task holds a contiguous run of lines. Its records are sorted by topic,
     as the writer needs them, and in typing order within each topic, so every
-    output file is in typing order. Rejects keep the original line. Returns every line's outcome (``console_records``).
+    output file is in typing order. Rejects keep the original line. Returns every line's outcome
+    (``console_records``).
     """
+    spark = lines.sparkSession
     out = console_records(lines, keyed_topics)
     published = out.where("published").select("entry_id", "topic", "key", "value")
-    (published.repartitionByRange("entry_id").sortWithinPartitions("topic", "entry_id")
-              .write.mode("append").partitionBy("topic").parquet(records_target))
+    BatchTable(spark, records_target, partition_by=("topic",)).add(
+        published.repartitionByRange("entry_id").sortWithinPartitions("topic", "entry_id"), portion)
     keyed = F.col("topic").isin(list(keyed_topics))
     rejects = lines.where(keyed & ~F.coalesce(has_separator(F.col("line")), F.lit(False))) \
                    .select("entry_id", "topic", "line")
-    rejects.write.mode("append").parquet(rejects_target)
+    BatchTable(spark, rejects_target).add(rejects, portion)
     return out

@@ -16,9 +16,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyline.functions import floor_div, stored_name
+from tallyline.operators.joins import spread_join
 from tallyline.sources.tables import distinct_records, keyed_records
 
 SNAPSHOT_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
+#: The topic of the names changelog.
+NAMES_TOPIC = "trigrams"
 MICROS = 1_000_000
 MAX_BIGINT = 2 ** 63 - 1
 
@@ -113,3 +116,18 @@ def as_name_rows(records: DataFrame) -> DataFrame:
     """Changelog records as ``key, name, offset, timestamp`` rows."""
     return keyed_records(records).select("key", stored_name("value").alias("name"),
                                          "offset", "timestamp")
+
+
+def without_deleted_users(records: DataFrame) -> DataFrame:
+    """Topic records without what users had sent until they asked for deletion.
+
+    A name record with a key and a null value is a request. It covers every record, of any
+    topic, with exactly the same key and a time at or before its own, wherever it is
+    stored. Requests stay, so that a later run also erases what comes in late. Copies of
+    a record are returned once. Running it on its own result changes nothing.
+    """
+    request = F.expr(f"topic = '{NAMES_TOPIC}' AND key IS NOT NULL AND value IS NULL")
+    last = (records.where(request).groupBy("key").agg(F.max("timestamp").alias("_requested")))
+    return (spread_join(distinct_records(records), last, "key", "left", counted=records)
+            .where(request | F.col("_requested").isNull() | (F.col("timestamp") > F.col("_requested")))
+            .select(*records.columns))

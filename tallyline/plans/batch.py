@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyline.operators import console, enrich, names, quality, register, vehicles, words
+from tallyline.operators import co2, console, enrich, names, quality, register, vehicles, words
 from tallyline.session import new_work_dir
 from tallyline.sources import land_if_absent, land_register, read_records, read_register, read_table
+from tallyline.sources.batch_table import BATCH_COL, BatchTable
 from tallyline.sources.utf16_blocks import utf16_block_lines
 
 # The default audit time and upsert cutoff: the middle of the sample day.
@@ -134,32 +135,66 @@ def land_register_utf16(spark: SparkSession, data_dir: str,
     return land_if_absent(lines, target or new_work_dir(spark, "register_utf16"))
 
 
-def _vehicles(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The vehicle table as written to ``folder``, beside the lines set aside."""
-    raw = _register(spark, data_dir)
+def _vehicles(raw: DataFrame, folder: str) -> DataFrame:
+    """The vehicle table of a register as written to ``folder``, beside the lines set aside."""
     vehicles.short_lines(raw).write.parquet(f"{folder}/quarantine")
     vehicles.vehicle_table(raw).write.parquet(f"{folder}/vehicles")
-    return spark.read.parquet(f"{folder}/vehicles")
+    return raw.sparkSession.read.parquet(f"{folder}/vehicles")
+
+
+def _plausible(table: DataFrame) -> DataFrame:
+    """The vehicles without those that have implausible CO2."""
+    return table.join(vehicles.implausible_values(table).select("line_id"), "line_id", "left_anti")
 
 
 def vehicle_table(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The register as typed vehicles, each once; short lines go to a quarantine table."""
-    return _vehicles(spark, data_dir, target or new_work_dir(spark, "vehicles"))
+    return _vehicles(_register(spark, data_dir), target or new_work_dir(spark, "vehicles"))
 
 
 def implausible_values(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the vehicles with CO2 far from that of their fuel to a table for review."""
     target = target or new_work_dir(spark, "implausible")
-    vehicles.implausible_values(_vehicles(spark, data_dir, target)).write.parquet(f"{target}/review")
+    table = _vehicles(_register(spark, data_dir), target)
+    vehicles.implausible_values(table).write.parquet(f"{target}/review")
     return spark.read.parquet(f"{target}/review")
 
 
 def fleet_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CO2 per manufacturer group, and what the mass of its vehicles suggests."""
-    table = _vehicles(spark, data_dir, new_work_dir(spark, "vehicles"))
+    table = _vehicles(_register(spark, data_dir), new_work_dir(spark, "vehicles"))
     return vehicles.fleet_report(table, vehicles.implausible_values(table))
 
 
+def co2_register_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each make contributed to the change of average CO2 from the old to the new register.
+
+    The new register is read from the blocks of its UTF-16 files.
+    """
+    folder = new_work_dir(spark, "register_change")
+    new = utf16_block_lines(read_table(spark, data_dir, "register_blocks")).withColumnRenamed(
+        "line", "value")
+    return co2.register_change(_plausible(_vehicles(_register(spark, data_dir), f"{folder}/old")),
+                               _plausible(_vehicles(new, f"{folder}/new")))
+
+
+def co2_estimates(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """CO2 estimates for vehicles whose figure is missing, unreadable or implausible.
+
+    They are learned from all other vehicles. The error of such estimates, measured on
+    known vehicles that were kept out of the learning, is printed and written to
+    ``target/error``.
+    """
+    target = target or new_work_dir(spark, "co2_estimates")
+    table = _vehicles(_register(spark, data_dir), target)
+    _plausible(table).where("co2 IS NOT NULL").write.parquet(f"{target}/known")
+    known = spark.read.parquet(f"{target}/known")
+    co2.held_out_error(known).write.parquet(f"{target}/error")
+    error = spark.read.parquet(f"{target}/error").first()
+    print(f"mean error of estimates for {error.vehicles} known vehicles: {error.mean_error} g/km")
+    return co2.estimate_co2(table.join(known.select("line_id"), "line_id", "left_anti"), known)
+
+
 # Words -----------------------------------------------------------------------------
 
 def record_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,6 +232,18 @@ def latest_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return names.latest_records(_names(spark, data_dir))
 
 
+def erase_deleted_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Messages and names without what users had sent until they asked for deletion.
+
+    The rest becomes the archive at ``target``. An older archive there is replaced only
+    once the new one is complete.
+    """
+    records = _messages(spark, data_dir).unionByName(_names(spark, data_dir))
+    archive = BatchTable(spark, target or new_work_dir(spark, "archive"))
+    archive.replace(names.without_deleted_users(records), 0)
+    return archive.read().drop(BATCH_COL)
+
+
 def compacted_names(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the compacted names topic (deleted ids removed) and return it."""
     target = target or new_work_dir(spark, "compacted_names")
@@ -294,11 +341,14 @@ def split_keyed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_console_lines(spark: SparkSession, data_dir: str,
-                          target: str | None = None) -> DataFrame:
-    """Publish console lines to per-topic record tables; rejects go to their own table."""
+                          target: str | None = None, portion: int = 0) -> DataFrame:
+    """Publish console lines to a table of records by topic; rejects go to their own table.
+
+    Give each new set of lines for one ``target`` a ``portion`` number of its own.
+    """
     target = target or new_work_dir(spark, "published")
     return console.publish_console_lines(read_table(spark, data_dir, "console_lines"),
-                                         f"{target}/records", f"{target}/rejects")
+                                         f"{target}/records", f"{target}/rejects", portion)
 
 
 # Data quality -----------------------------------------------------------------------

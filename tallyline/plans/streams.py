@@ -27,6 +27,7 @@ from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
 from tallyline.streaming.replay import PERIOD_S, replay_by_arrival
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
+from tallyline.streaming.snapshots import names_after
 
 
 #: Holds, in a checkpoint, when its job first started (microseconds since 1970).
@@ -153,6 +154,25 @@ def name_state(spark: SparkSession, data_dir: str, root: str | None = None,
     return latest_per_key(batches, ["key"]).select("key", "name")
 
 
+def name_state_snapshot(spark: SparkSession, data_dir: str, root: str | None = None,
+                        batch_id: int = 3, period_s: float = PERIOD_S) -> DataFrame:
+    """Every user id's name as the names stream's state held it after one of its micro-batches.
+
+    The topic is replayed in arrival order, a micro-batch for each ``period_s`` seconds,
+    and the state is read from the checkpoint: ``key, name, offset``. It shows what the
+    feed knew at that time, which later updates have replaced since.
+    """
+    run = _run(spark, "name_state_snapshot", root)
+
+    def start_state(path: str) -> StreamingQuery:
+        return start(names.name_state(replay_stream(spark, path)), run.checkpoint, run.output(),
+                     output_mode="update", keys=("key",), trigger=AT_ONCE)
+
+    replay_by_arrival(read_records(spark, data_dir, "name_records"), run.output("arrivals"),
+                      start_state, period_s)
+    return names_after(spark, run.checkpoint, batch_id)
+
+
 def name_update_preview(spark: SparkSession, data_dir: str, root: str | None = None,
                         n: int = 10, period_s: float = PERIOD_S) -> DataFrame:
     """The first ``n`` name updates of each micro-batch of the names stream.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyline.functions import stored_name
 from tallyline.sources.files import create_once, read_line
 from tallyline.sources.tables import keyed_records
-from tallyline.streaming.batch_table import BatchTable
+from tallyline.sources.batch_table import BatchTable
 from tallyline.streaming.sinks import epoch_writer
 
 BUCKETS_FILE = "_buckets"

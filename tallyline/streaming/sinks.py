@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.sources.files import exists, read_line, write_line
-from tallyline.streaming.batch_table import BATCH_COL, BatchTable
+from tallyline.sources.batch_table import BATCH_COL, BatchTable
 
 #: Holds, in a checkpoint and in its output, the name that ties them together.
 OWNER_FILE = "_owner"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyline.functions import space_word_count
-from tallyline.streaming.batch_table import BATCH_COL, BatchTable
+from tallyline.sources.batch_table import BATCH_COL, BatchTable
 from tallyline.streaming.offsets import first_deliveries
 
 TOTALS_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, words BIGINT"

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.sources.files import create_once, read_line
-from tallyline.streaming import batch_table
-from tallyline.streaming.batch_table import MERGED_AT, BatchTable
+from tallyline.sources import batch_table
+from tallyline.sources.batch_table import MERGED_AT, BatchTable
 from tallyline.streaming.names import NameHistory
 
 

@@ -83,3 +83,20 @@ def test_upsert_keeps_the_stored_bucket_count(spark, scratch):
     assert reopened.buckets == 3
     reopened.upsert(rows)
     assert sorted(reopened.read().collect()) == sorted(names.merge_latest(rows.limit(0), rows).collect())
+
+
+def test_erasing_deleted_users_twice_changes_nothing(spark, data_root, scratch):
+    from tallyline.operators.names import without_deleted_users
+    from tallyline.plans import batch
+    from tallyline.sources.tables import read_records
+
+    folder = f"{data_root}/sf0.1"  # smaller tables hold no requests
+    for _ in range(2):  # the second run replaces the first one's archive
+        left = batch.erase_deleted_users(spark, folder, scratch)
+    everything = read_records(spark, folder, "message_records").union(
+        read_records(spark, folder, "name_records")).distinct()
+    assert 0 < left.count() < everything.count()
+    again = without_deleted_users(left)
+    assert again.exceptAll(left).count() == left.exceptAll(again).count() == 0
+    no_requests = everything.where("topic = 'messages' OR value IS NOT NULL")
+    assert without_deleted_users(no_requests).count() == no_requests.count()

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import glob
 import os
+import threading
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tallyline.operators.console import publish_console_lines
 from tallyline.sources import land_if_absent, land_utf16_register, read_utf16_register
+from tallyline.sources.batch_table import BatchTable
 
 # Made-up register lines for the test, with letters outside Latin-1 and an empty line.
 LINES = ["rec\tmake\tco2", "1\tŐRSÉG\t120", "", "2\tデータ\t 99 ", "3\tZ Z\t-"]
@@ -63,12 +66,35 @@ def test_publish_console_lines_writes_records_and_rejects(spark, scratch):
     assert (out[2]["key"], out[2]["value"]) == (None, "a:b c")
     assert (out[3]["key"], out[3]["value"]) == ("", "empty key\r")
     assert not out[1]["published"] and not out[4]["published"]
-    published = spark.read.parquet(f"{scratch}/records")
+    published = BatchTable(spark, f"{scratch}/records").read()
     assert sorted(r["entry_id"] for r in published.collect()) == [0, 2, 3]
-    rejects = spark.read.parquet(f"{scratch}/rejects")
+    rejects = BatchTable(spark, f"{scratch}/rejects").read()
     assert sorted(r["entry_id"] for r in rejects.collect()) == [1, 4]
 
 
+def test_publishing_again_after_a_crash_adds_each_line_once(spark, scratch, monkeypatch):
+    lines = spark.createDataFrame([(0, "messages", "A:a"), (1, "messages", "broken"), (2, "words", "b")],
+                                  "entry_id BIGINT, topic STRING, line STRING")
+    records, rejects = f"{scratch}/records", f"{scratch}/rejects"
+    real = BatchTable.add
+
+    def crash_at_rejects(self, rows, number):
+        if self.path == rejects:
+            raise OSError("made-up crash")
+        return real(self, rows, number)
+
+    monkeypatch.setattr(BatchTable, "add", crash_at_rejects)
+    with pytest.raises(OSError):
+        publish_console_lines(lines, records, rejects, portion=5)
+    monkeypatch.undo()
+    for portion in (5, 5, 6):
+        publish_console_lines(lines, records, rejects, portion)
+    for path, ids in ((records, [0, 2]), (rejects, [1])):
+        found = BatchTable(spark, path).read().collect()
+        assert sorted((r["batch_id"], r["entry_id"]) for r in found) == [
+            (portion, i) for portion in (5, 6) for i in ids]
+
+
 def test_kafka_records_decode_to_text(spark):
     import datetime as dt
 
@@ -105,19 +131,35 @@ def test_failed_landing_is_repaired_and_an_empty_target_stays(spark, scratch):
     rows = spark.range(4)
     with pytest.raises(PySparkException):
         land_if_absent(rows.selectExpr("id", "raise_error('disk full') AS x"), target)
-    assert not os.path.exists(target)
     assert land_if_absent(rows, target).count() == 4
+    assert land_if_absent(rows.limit(1), target).count() == 4
     empty = f"{scratch}/empty"
     os.mkdir(empty)
     assert land_if_absent(rows, empty).count() == 0 and os.listdir(empty) == []
 
 
+def test_one_of_several_landings_wins(spark, scratch):
+    found = []
+
+    def land(value):
+        rows = spark.range(20).withColumn("writer", F.lit(value)).repartition(3)
+        found.append(land_if_absent(rows, f"{scratch}/landed").collect())
+
+    writers = [threading.Thread(target=land, args=(value,)) for value in range(4)]
+    for writer in writers:
+        writer.start()
+    for writer in writers:
+        writer.join()
+    assert len(found) == 4 and all(len(rows) == 20 for rows in found)
+    assert len({row["writer"] for rows in found for row in rows}) == 1
+
+
 def test_published_records_stay_in_typing_order(uncoalesced, scratch):
     lines = uncoalesced.range(0, 3000, 1, 7).selectExpr(
         "id AS entry_id", "element_at(array('messages', 'words'), int(id % 2) + 1) AS topic",
         "concat('k:', id) AS line").repartition(5)
     publish_console_lines(lines, f"{scratch}/records", f"{scratch}/rejects").count()
-    files = glob.glob(f"{scratch}/records/*/*.parquet")
+    files = glob.glob(f"{scratch}/records/*/*/*.parquet")
     assert len(files) > 2
     for file in files:
         ids = pq.read_table(file, columns=["entry_id"], partitioning=None)["entry_id"].to_pylist()
