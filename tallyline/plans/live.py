@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyline.session import build_session
-from tallyline.sources.tables import RECORD_ID
 from tallyline.sources.topics import kafka_stream, replay_stream
 from tallyline.streaming import feed, names, words
+from tallyline.streaming.offsets import first_deliveries
 from tallyline.streaming.sinks import start
 
 WORDS_CADENCE = "1 second"
@@ -69,7 +69,7 @@ def start_archive(records: DataFrame, checkpoint: str, out: str,
     ``dedupe`` drops redelivered copies across micro-batches; a Kafka
     subscription never redelivers within one checkpoint and can skip it.
     """
-    stream = records.dropDuplicates(RECORD_ID) if dedupe else records
+    stream = first_deliveries(records) if dedupe else records
     return start(stream, checkpoint, out, append=True, trigger={"processingTime": cadence})
 
 

@@ -22,9 +22,10 @@ from tallyline.operators.register import busiest_make
 from tallyline.session import new_work_dir, table_path
 from tallyline.sources import read_register
 from tallyline.sources.files import read_line, write_line
-from tallyline.sources.tables import RECORD_ID, REGISTER_SCHEMA, read_records
+from tallyline.sources.tables import REGISTER_SCHEMA, read_records
 from tallyline.sources.topics import replay_stream, stream_files
 from tallyline.streaming import feed, names, register, words
+from tallyline.streaming.offsets import first_deliveries
 from tallyline.streaming.replay import PERIOD_S, replay_by_arrival
 from tallyline.streaming.sinks import latest_per_key, read_batches, run_until_done, start
 from tallyline.streaming.snapshots import names_after
@@ -219,14 +220,13 @@ def archive_topic_records(spark: SparkSession, data_dir: str, root: str | None =
                           tables: tuple[str, ...] = ARCHIVED_TOPICS) -> DataFrame:
     """Land the topics into one table of records, each record exactly once.
 
-    Redelivered copies are dropped by a streaming de-duplication on
-    ``(topic, partition, offset)``; the file sink's commit log makes a
-    retried micro-batch add nothing.
+    Redelivered copies are dropped by the ranges of offsets seen so far; the file
+    sink's commit log makes a retried micro-batch add nothing.
     """
     run = _run(spark, "archive_topic_records", root)
     paths = [table_path(data_dir, t) for t in tables]
     stream = replay_stream(spark, paths)
-    run_until_done(start(stream.dropDuplicates(RECORD_ID), run.checkpoint, run.output(), append=True))
+    run_until_done(start(first_deliveries(stream), run.checkpoint, run.output(), append=True))
     return spark.read.parquet(run.output())
 
 

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from tallyline.functions import feed_line
 from tallyline.operators.enrich import enrich_as_of
-from tallyline.sources.tables import RECORD_ID
 from tallyline.streaming.names import NameHistory, preview_writer
+from tallyline.streaming.offsets import first_deliveries
 from tallyline.streaming.sinks import epoch_writer
 
 FEED_SCHEMA = ("partition INT, offset BIGINT, uid STRING, msg STRING, name STRING, "
@@ -36,12 +36,12 @@ def feed_records(messages: DataFrame, names: DataFrame, dedupe: bool = True) ->
     """Both topics as one stream, ``is_name`` telling them apart.
 
     ``dedupe`` drops copies that are delivered again in a later micro-batch, for
-    which the state store keeps every record's id. A Kafka subscription doesn't
+    which state holds the ranges of offsets seen. A Kafka subscription doesn't
     deliver again and can do without.
     """
     both = messages.withColumn("is_name", F.lit(False)).unionByName(
         names.withColumn("is_name", F.lit(True)))
-    return both.dropDuplicates(RECORD_ID) if dedupe else both
+    return first_deliveries(both) if dedupe else both
 
 
 def feed_writer(root: str, interval_s: float = 5.0, preview: int = 10,

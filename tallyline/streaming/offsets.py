@@ -10,11 +10,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 #: So many bits of an offset count within a state row: a million offsets share one, and a
 #: topic partition's backlog is spread over several tasks.
 BLOCK_BITS = 20
+#: Marks, in a column's metadata, the one that a stream's watermark is on.
+WATERMARK = "spark.watermarkDelayMs"
 
 
 def _merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -29,12 +31,16 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     """The records of a stream whose ``(topic, partition, offset)`` hasn't come before.
 
     State is a list of offset ranges for each million offsets of a topic partition. It
-    grows with the gaps between offsets, not with the records. The columns of
-    ``records`` pass through Python, so select few, with times as numbers. Added is
+    grows with the gaps between offsets, not with the records. All columns of
+    ``records`` pass through Python, so select what is needed. Added is
     ``watermark_ms``, the stream's watermark as the record came (0 at first), if
     ``records`` has one.
     """
-    has_watermark = any("spark.watermarkDelayMs" in field.metadata for field in records.schema)
+    has_watermark = any(WATERMARK in field.metadata for field in records.schema)
+    # Times go as numbers, which no time zone changes on the way.
+    times = [field.name for field in records.schema
+             if isinstance(field.dataType, TimestampType) and WATERMARK not in field.metadata]
+    records = records.withColumns({name: F.unix_micros(name) for name in times})
     columns = records.columns
     schema = StructType([*[StructField(field.name, field.dataType) for field in records.schema],
                          *([StructField("watermark_ms", LongType())] if has_watermark else [])])
@@ -57,6 +63,7 @@ def first_deliveries(records: DataFrame) -> DataFrame:
         state.update((first.tolist(), last.tolist()))
 
     blocks = records.withColumn("offset_block", F.shiftright("offset", BLOCK_BITS))
-    return blocks.groupBy("topic", "partition", "offset_block").applyInPandasWithState(
+    first_ones = blocks.groupBy("topic", "partition", "offset_block").applyInPandasWithState(
         keep_new, schema, "first array<long>, last array<long>", "append",
         GroupStateTimeout.NoTimeout)
+    return first_ones.withColumns({name: F.timestamp_micros(name) for name in times})

@@ -88,7 +88,7 @@ def test_state_at_each_batch_keeps_unchanged_keys(spark, scratch):
 
 
 def test_archive_restart_neither_repeats_nor_skips(spark, scratch):
-    from tallyline.sources.tables import RECORD_ID
+    from tallyline.streaming.offsets import first_deliveries
 
     src, ck, out = f"{scratch}/src", f"{scratch}/ck", f"{scratch}/out"
     _write_records(spark, src, "b0", [("A", "x", "messages", 0, 0, 1), (None, "w", "words", 3, 0, 2)])
@@ -96,7 +96,7 @@ def test_archive_restart_neither_repeats_nor_skips(spark, scratch):
         if i == 1:   # a redelivered copy of offset 0 and one new record
             _write_records(spark, src, "b1", [("A", "x", "messages", 0, 0, 1),
                                               ("A", "y", "messages", 0, 1, 5)])
-        stream = replay_stream(spark, f"{src}/*").dropDuplicates(RECORD_ID)
+        stream = first_deliveries(replay_stream(spark, f"{src}/*"))
         run_until_done(start(stream, ck, out, append=True))
     rows = spark.read.parquet(out).collect()
     assert sorted((r["topic"], r["partition"], r["offset"]) for r in rows) == \
