@@ -7,6 +7,8 @@ same ids several times faster. Other tokenizer files are run by ``tokenizers``.
 from __future__ import annotations
 
 import json
+from functools import cached_property
+
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
@@ -57,13 +59,20 @@ class TokenEncoder:
     """
 
     def __init__(self, content: str) -> None:
+        self._content = content
         self._ranked = _ranked_encoding(json.loads(content))
-        if self._ranked is None:
-            self._library = Tokenizer.from_str(content)
-            self._library.no_truncation()
-            self._library.no_padding()
+
+    @cached_property
+    def _library(self) -> Tokenizer:
+        library = Tokenizer.from_str(self._content)
+        library.no_truncation()
+        library.no_padding()
+        return library
 
     def ids(self, text: str) -> np.ndarray:
         if self._ranked:
-            return self._ranked.encode_to_numpy(text, allowed_special="all")
+            try:
+                return self._ranked.encode_to_numpy(text, allowed_special="all")
+            except ValueError:  # its pattern gives up on a million spaces in a row
+                pass
         return np.array(self._library.encode(text, add_special_tokens=False).ids, np.uint32)

@@ -47,6 +47,15 @@ def test_token_ids_are_the_librarys(tokenizer_dir, name):
     assert [encoder.ids(text).tolist() for text in texts] == [each.ids for each in wanted]
 
 
+def test_a_text_of_very_many_spaces_is_encoded(documents, tokenizer_dir):
+    path = f"{tokenizer_dir}/byte_bpe_50k.json"
+    text = "a" + " " * 2_000_000 + "b"
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert count_tokens(documents([text]), path).first().n_tokens == len(ids)
+    pieces = pack_documents(documents([text]), path).collect()
+    assert sum(piece.length for piece in pieces) == len(ids) + 1
+
+
 def test_token_cache_encodes_each_text_once(spark, documents, tokenizer_dir, scratch):
     file, cache = f"{tokenizer_dir}/byte_bpe_50k.json", f"{scratch}/cache"
     for texts, stored in ((["a b", "a b", "c"], 2), (["c", "d e f", None], 4)):
