@@ -1,7 +1,7 @@
 """A quality classifier that learns from two views of a document, by co-training.
 
 One view is the text's words, the other what is known of the page: language,
-source, size and layout. Each view's classifier labels documents that it is sure
+source, size and layout. Each view's classifier labels all documents that it is sure
 of for the other to learn from.
 """
 
@@ -110,6 +110,19 @@ def _fit_few(columns: np.ndarray, good: np.ndarray, steps: int = 50) -> np.ndarr
     return weights
 
 
+def _telling(seen: np.ndarray, in_good: np.ndarray, share: float) -> np.ndarray:
+    """Features that good documents have significantly more or less often (3 standard deviations)."""
+    spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
+    return (seen >= 5) & (np.abs(in_good - seen * share) > 3 * spread)
+
+
+def _log_odds_of(given: np.ndarray) -> np.ndarray:
+    """For each telling feature, the log-odds of a good document that its counts show."""
+    counts, (n_bad, n_good) = given[:, :BUCKETS], given[:, BUCKETS]
+    odds = np.log((counts[1] + 1) / (n_good + 2)) - np.log((counts[0] + 1) / (n_bad + 2))
+    return np.where(_telling(counts.sum(0), counts[1], n_good / max(n_good + n_bad, 1)), odds, 0.0)
+
+
 @dataclass
 class View:
     """A classifier on one view; its score is the calibrated log-odds of a good document."""
@@ -119,25 +132,27 @@ class View:
     shift: float
 
     @classmethod
-    def fit(cls, features: Features, good: np.ndarray, known: np.ndarray, held: np.ndarray,
+    def fit(cls, features: Features, good: np.ndarray, held: np.ndarray, given: np.ndarray,
             steps: int = 200, rate: float = 0.2) -> View:
-        """Learn from ``known`` documents and calibrate on ``held`` ones.
+        """Learn from labelled documents, and calibrate on the ``held`` ones among them.
 
-        Only features count that occur in good documents significantly more or
-        less often than others do (3 standard deviations).
+        ``given`` has, for bad and good documents that the other view labelled, how many have
+        each feature (last: how many there are). Weights start from what these say, and
+        stay there for features that no labelled document has.
         """
-        n, share = max(known.sum(), 1), good[known].mean() if known.any() else 0.5
+        known = ~held
+        n = max(known.sum(), 1)
         seen = features.totals_by_bucket(known.astype(float))
         in_good = features.totals_by_bucket((known & (good > 0)).astype(float))
-        spread = np.sqrt(np.maximum(seen * share * (1 - share), 1e-9))
-        chosen = (seen >= 5) & (np.abs(in_good - seen * share) > 3 * spread)
+        chosen = _telling(seen, in_good, good[known].mean() if known.any() else 0.5)
         used = chosen[features.bucket] & known[features.document]
         part = Features(features.bucket[used], features.document[used], features.n_documents)
-        weights, past = np.zeros(BUCKETS), np.full(BUCKETS, 1e-8)
+        start, past = _log_odds_of(given), np.full(BUCKETS, 1e-8)
+        weights = start.copy()
         shift, past_shift = 0.0, 1e-8
         for _ in range(steps):
             error = np.where(known, _sigmoid(part.totals(weights) + shift) - good, 0) / n
-            slope = part.totals_by_bucket(error) + 1e-4 * weights
+            slope = part.totals_by_bucket(error) + 1e-4 * (weights - start)
             past, past_shift = past + slope ** 2, past_shift + error.sum() ** 2
             weights -= rate * slope / np.sqrt(past)
             shift -= rate * error.sum() / np.sqrt(past_shift)
@@ -162,54 +177,70 @@ class CoTrained:
         return [_sigmoid(a), _sigmoid(b), _sigmoid(np.c_[a, b, np.ones(len(a))] @ self.weights)]
 
 
-def co_train(text: Features, page: Features, good: np.ndarray, labelled: np.ndarray,
-             rounds: int = 3, sure: float = 0.99) -> CoTrained:
-    """Train both views, exchanging labels for documents without one.
+def _shared_labels(rows: DataFrame, models: list[View], sure: float) -> np.ndarray:
+    """What each view is given by the other: (view, bad or good, feature and total) counts.
 
-    A quarter of the labelled documents is held back for calibration. After each
-    round but the last, each view passes on the documents that it is ``sure`` of.
+    Every row is labelled, by each view that is ``sure`` of it. Tasks pass on sums.
     """
-    held = labelled & (np.arange(len(good)) % 4 == 0)
-    known = [labelled & ~held, labelled & ~held]
-    views, goods = (text, page), [good.astype(float), good.astype(float)]
+    shape = (2, 2, BUCKETS + 1)
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_hashes, counts = WordHashes(), np.zeros(shape, np.int64)
+        for batch in batches:
+            for _, *views in _both_views(batch.column("row"), word_hashes):
+                for taker, giver in ((0, 1), (1, 0)):
+                    p = _sigmoid(models[giver].log_odds(views[giver]))
+                    for good, chosen in enumerate((p <= 1 - sure, p >= sure)):
+                        counts[taker, good, :BUCKETS] += views[taker].totals_by_bucket(
+                            chosen.astype(float)).astype(np.int64)
+                        counts[taker, good, BUCKETS] += chosen.sum()
+        at = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts.ravel()[at])], ["at", "n"])
+
+    sums = rows.mapInArrow(label, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).toArrow()
+    given = np.zeros(shape)
+    given.ravel()[sums.column("at").to_numpy()] = sums.column("n").to_numpy()
+    return given
+
+
+def co_train(views: tuple[Features, Features], good: np.ndarray, held: np.ndarray,
+             others: DataFrame, rounds: int = 3, sure: float = 0.99) -> CoTrained:
+    """Train both views on labelled documents, exchanging labels for all ``others``.
+
+    The ``held`` documents are kept for calibration. After each round but the last, each
+    view passes on the documents that it is ``sure`` of.
+    """
+    given = np.zeros((2, 2, BUCKETS + 1))
     for turn in range(rounds):
-        models = [View.fit(*each, held) for each in zip(views, goods, known)]
-        if turn + 1 < rounds:
-            for giver, taker in ((0, 1), (1, 0)):
-                p = _sigmoid(models[giver].log_odds(views[giver]))
-                given = ~labelled & (np.maximum(p, 1 - p) >= sure)
-                goods[taker] = np.where(given, p > 0.5, goods[taker])
-                known[taker] = known[taker] | given
-    both = np.c_[models[0].log_odds(text), models[1].log_odds(page), np.ones(len(good))]
+        models = [View.fit(features, good, held, labels) for features, labels in zip(views, given)]
+        if turn + 1 < rounds and len(good):
+            given = _shared_labels(others, models, sure)
+    both = np.c_[models[0].log_odds(views[0]), models[1].log_odds(views[1]), np.ones(len(good))]
     return CoTrained(*models, _fit_few(both[held], good[held]))
 
 
-def _sampled(docs: DataFrame, labels: DataFrame, n_labelled: int, n_unlabelled: int) -> DataFrame:
-    """Some labelled documents and some others, those whose ids hash lowest."""
+def _chosen_labels(docs: DataFrame, labels: DataFrame, n_labelled: int) -> DataFrame:
+    """The labels to learn from: those of documents whose ids hash lowest, ``n_labelled`` at most."""
     ids = docs.select(F.col("doc_id").cast("long")).filter("doc_id IS NOT NULL").distinct()
     marked = (labels.select(F.col("doc_id").cast("long"), F.col("good").cast("boolean"))
               .filter("good IS NOT NULL").groupBy("doc_id").agg(F.min("good").alias("good")))
-    order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = (ids.join(marked, "doc_id").orderBy(*order).limit(n_labelled).collect()
-              + ids.join(marked, "doc_id", "left_anti").withColumn("good", F.lit(None))
-              .orderBy(*order).limit(n_unlabelled).collect())
-    table = docs.sparkSession.createDataFrame([tuple(row) for row in chosen],
-                                              "sample_id long, good boolean")
-    rows = docs.select(F.struct("*").alias("row"))
-    return (rows.join(F.broadcast(table), F.col("row.doc_id") == F.col("sample_id"))
-            .select("good", F.struct("row.text", "row.lang", "row.source").alias("row")))
+    chosen = ids.join(marked, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(n_labelled)
+    return docs.sparkSession.createDataFrame([tuple(row) for row in chosen.collect()],
+                                             "sample_id long, good boolean")
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 12_000,
-                     n_unlabelled: int = 6_000, threshold: float = 0.5) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 20_000,
+                     threshold: float = 0.5) -> DataFrame:
     """Each row of ``docs`` (doc_id, text, lang, source, ...) as ``row``, with scores and ``kept``.
 
     ``labels`` (doc_id, good) marks known documents; of contradicting labels the
     bad one counts, and null ones are left out. The classifiers learn on the
-    driver from ``n_labelled`` labelled and ``n_unlabelled`` other documents at
-    most, then score every row. ``text_score``, ``page_score`` and ``score``
-    (both combined) are probabilities of a good document; rows are ``kept`` from
-    ``threshold``. Without labels all scores are 0.5 and all rows are kept.
+    driver from ``n_labelled`` labelled documents at most. Between rounds they label all
+    other rows for each other, in Spark tasks that return counts for each feature. Then
+    they score every row, the same however rows are partitioned. ``text_score``,
+    ``page_score`` and ``score`` (both combined) are probabilities of a good document;
+    rows are ``kept`` from ``threshold``. Without labels all scores are 0.5 and all rows
+    are kept.
 
     Null texts are empty, null languages and sources are values of their own, and
     repeated rows get equal scores. Extra columns stay inside ``row``.
@@ -221,15 +252,26 @@ def classify_quality(docs: DataFrame, labels: DataFrame, n_labelled: int = 12_00
                 lists = [pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(view.document, np.arange(view.n_documents + 1)),
                              pa.int32()), pa.array(view.bucket, pa.int32())) for view in views]
-                good = batch.column("good").slice(part.start, views[0].n_documents)
-                yield pa.RecordBatch.from_arrays([good, *lists], ["good", "text", "page"])
-
-    sample = (_sampled(docs, labels, n_labelled, n_unlabelled)
-              .mapInArrow(extract, "good boolean, text array<int>, page array<int>").toArrow())
-    good = sample.column("good")
-    views = (Features.joined([np.asarray(x.values, np.int32) for x in sample.column(view)])
-             for view in ("text", "page"))
-    model = co_train(*views, good.fill_null(False).to_numpy(), good.is_valid().to_numpy())
+                own = batch.select(["sample_id", "text_key", "good", "held"]).slice(
+                    part.start, views[0].n_documents)
+                yield pa.RecordBatch.from_arrays([*own.columns, *lists],
+                                                 [*own.schema.names, "text", "page"])
+
+    chosen = F.broadcast(_chosen_labels(docs, labels, n_labelled))
+    rows = docs.select(F.struct("text", "lang", "source").alias("row"),
+                       F.col("doc_id").cast("long").alias("number"))
+    held = F.pmod(F.xxhash64(F.lit("held back"), "sample_id"), F.lit(4)) == 0
+    sample = (rows.join(chosen, F.col("number") == F.col("sample_id"))
+              .select("row", "sample_id", F.xxhash64("row").alias("text_key"), "good",
+                      held.alias("held"))
+              .mapInArrow(extract, "sample_id long, text_key long, good boolean, held boolean, "
+                                   "text array<int>, page array<int>").toArrow()
+              .sort_by([("sample_id", "ascending"), ("text_key", "ascending")]))
+    views = tuple(Features.joined([np.asarray(x.values, np.int32) for x in sample.column(view)])
+                  for view in ("text", "page"))
+    good, held_back = (sample.column(name).to_numpy().astype(bool) for name in ("good", "held"))
+    others = rows.join(chosen, F.col("number") == F.col("sample_id"), "left_anti").select("row")
+    model = co_train(views, good.astype(float), held_back, others)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         word_hashes = WordHashes()

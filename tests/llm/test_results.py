@@ -231,6 +231,16 @@ def test_classifier_on_held_out_documents(spark, documents, prose):
     assert np.mean([row.kept == (row.row.doc_id % 3 > 0) for row in rows]) > 0.97
 
 
+def test_classifier_doesnt_depend_on_partitions(spark, documents, prose):
+    # Made-up insults stand for toxic words.
+    texts = [prose(i, 60) + (" you numbskull" if i % 3 == 0 else "") + (" daft" if i % 6 == 0 else "")
+             for i in range(600)]
+    labels = spark.createDataFrame([(i, i % 3 > 0) for i in range(200)], "doc_id long, good boolean")
+    scores = [{row.row.doc_id: (row.score, row.kept) for row in
+               classify_quality(documents(texts).repartition(n), labels).collect()} for n in (1, 16)]
+    assert scores[0] == scores[1] and len(scores[0]) == 600
+
+
 def test_embedding_links_by_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
