@@ -1,44 +1,39 @@
 """Log-probabilities of texts under a probabilistic suffix tree of words.
 
-The tree's symbols are the most common words, the end of a text, and one symbol
-for all other words. Other words are told apart by their counts in the corpus.
+The tree grows from the root, one word of context at a time, over all words of the
+corpus. Texts are stored once as portions of numbered words. In each step, every
+portion asks for the corpus-wide counts of the stretches that it holds, each of them
+once, and gets them back; no stretch, however common, brings more than one figure from
+each portion to the task that adds them up.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyline.llm.words import WordHashes, text_groups, utf8
+from tallyline.llm.words import mix, text_groups, utf8
 from tallyline.session import new_work_dir
 
-#: Symbols of the tree: the end of a text is 0, any word without its own symbol the last.
-SYMBOLS = 128
-END, OTHER = 0, SYMBOLS - 1
 #: Stands for the end of a text among its words, as no word can.
 END_MARK = b"\n"
+#: A portion is closed once it has so many tokens.
+PORTION_TOKENS = 2_000_000
+#: Counts are added up in parts, one for so many bytes of text, and in this many at least.
+PART_BYTES, LEAST_PARTS = 64_000_000, 64
 
-ROWS = ("row long, word long, n long, document struct<doc_id: long, held_out: boolean, "
-        "n_tokens: long, n_common: long, common_logs: double, context_logs: double>")
-
-
-class _Symbols(WordHashes):
-    """Each word's hash with the word's symbol in the lowest bits."""
-
-    def __init__(self, common: list[bytes]) -> None:
-        self.symbol = {END_MARK: END} | {word: i for i, word in enumerate(common, 1)}
-
-    def __missing__(self, word: bytes) -> int:
-        symbol = self.symbol.get(word, OTHER)
-        value = self[word] = super().__missing__(word) & -SYMBOLS & 0xFFFFFFFFFFFFFFFF | symbol
-        return value
+PORTIONS = "portion long, doc_ids array<long>, lengths binary, vocabulary binary, words binary"
+#: Figures of a portion: what it asks for has ``keys``, and ``figures`` for each of them.
+NOTES = "portion long, kind string, part int, keys binary, figures binary, n_seen long"
+RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_log double, "
+          "tree_log double")
 
 
 def held_out(doc_ids: list[int | None], folds: int = 7, fold: int = 2) -> list[bool]:
@@ -46,89 +41,154 @@ def held_out(doc_ids: list[int | None], folds: int = 7, fold: int = 2) -> list[b
     return [zlib.crc32(b"" if i is None else b"%d" % i) % folds == fold for i in doc_ids]
 
 
-def _tokens(texts: list[bytes]) -> list[list[bytes]]:
-    return [[*text.lower().split(), END_MARK] for text in texts]
-
-
-def _contexts(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each token, one number for the two symbols before it and its own."""
-    before = np.r_[END, symbols[:-1]]
-    second = np.r_[END, END, symbols[:-2]]
-    second[starts[:-1]] = END
-    return (second * SYMBOLS + before) * SYMBOLS + symbols
+class _Numbers(dict):
+    """Numbers words in the order in which they are first met."""
 
+    def __missing__(self, word: bytes) -> int:
+        value = self[word] = len(self)
+        return value
 
-def common_words(docs: DataFrame, n: int, least_share: float = 1e-4) -> list[bytes]:
-    """The ``n`` most common words of the training texts.
 
-    Each task passes on only words above a share of its tokens, so what is
-    gathered stays small; a word above it in the corpus is so in some task.
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts as numbered words, some million to a row."""
+    number, numbers, doc_ids, lengths, words = TaskContext.get().partitionId() << 32, None, [], [], []
+
+    def row() -> pa.RecordBatch:
+        vocabulary = np.array([xxhash.xxh64_intdigest(word) for word in numbers], np.uint64)
+        return pa.RecordBatch.from_pylist([{
+            "portion": number, "doc_ids": doc_ids, "lengths": np.array(lengths).tobytes(),
+            "vocabulary": vocabulary.tobytes(), "words": np.concatenate(words).tobytes()}],
+            pa.schema({"portion": pa.int64(), "doc_ids": pa.list_(pa.int64()),
+                       "lengths": pa.binary(), "vocabulary": pa.binary(), "words": pa.binary()}))
+
+    for batch in batches:
+        texts, ids = utf8(batch.column("text")), batch.column("doc_id").to_pylist()
+        for group in text_groups(texts):
+            if numbers is None:
+                numbers, doc_ids, lengths, words = _Numbers({END_MARK: 0}), [], [], []
+            tokens = [[*text.lower().split(), END_MARK] for text in texts[group]]
+            doc_ids += ids[group]
+            lengths += map(len, tokens)
+            look_up = numbers.__getitem__
+            words.append(np.fromiter((look_up(w) for text in tokens for w in text), np.int32))
+            if sum(map(len, words)) >= PORTION_TOKENS:
+                yield row()
+                number, numbers = number + 1, None
+    if numbers is not None:
+        yield row()
+
+
+class _Portion:
+    """The tokens of one portion and what it knows of them so far."""
+
+    def __init__(self, portion: pa.Table, notes: pa.Table | None = None) -> None:
+        row = portion.to_pylist()[0]
+        self.number, self.doc_ids = row["portion"], row["doc_ids"]
+        self.lengths = np.frombuffer(row["lengths"], np.int64)
+        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
+        self.words = np.frombuffer(row["words"], np.int32)
+        self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
+        starts = np.cumsum(self.lengths) - self.lengths
+        self.place = np.arange(len(self.words)) - starts[self.document]
+        self.learnt = ~np.array(held_out(self.doc_ids))[self.document]
+        self.known: dict[str, list[tuple[int, bytes]]] = {}
+        for note in notes.select(["kind", "part", "figures"]).to_pylist() if notes else []:
+            self.known.setdefault(note["kind"], []).append((note["part"], note["figures"]))
+        self.notes: list[dict] = []
+
+    def context(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of the ``length`` words before each token; the end stands before a text."""
+        found = np.zeros(len(at), np.uint64)
+        for back in range(1, length + 1):
+            before = np.where(at >= back, self.words[at - back], 0)
+            found = mix(self.vocabulary[before], found)
+        return found
+
+    def stretch(self, at: np.ndarray, length: int) -> np.ndarray:
+        """A hash of each token and the ``length`` words before it."""
+        return mix(self.context(at, length), self.vocabulary[self.words[at]])
+
+    def ask(self, kind: str, parts: int, keys: np.ndarray, *figures: np.ndarray) -> None:
+        """Ask for the corpus-wide sums of each key's figures."""
+        keys, own = np.unique(keys, return_inverse=True)
+        sums = np.array([np.bincount(own, values, len(keys)) for values in figures])
+        edges = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
+        for part in np.flatnonzero(np.diff(edges)).tolist():
+            held = slice(edges[part], edges[part + 1])
+            self.notes.append({"kind": kind, "part": part, "keys": keys[held].tobytes(),
+                               "figures": sums[:, held].tobytes()})
+
+    def answer(self, kind: str, keys: np.ndarray, n_figures: int = 1) -> np.ndarray:
+        """The sums for these keys, which ``ask`` asked for before."""
+        sums = [np.frombuffer(figures).reshape(n_figures, -1)
+                for _, figures in sorted(self.known.get(kind, []))]
+        own = np.unique(keys, return_inverse=True)[1]
+        return np.concatenate(sums, axis=1)[:, own] if sums else np.zeros((n_figures, 0))
+
+    def keep(self, kind: str, figures: np.ndarray) -> None:
+        """Note something for the next step."""
+        self.notes.append({"kind": kind, "part": 0, "figures": figures.tobytes()})
+
+    def kept(self, kind: str, dtype: type) -> np.ndarray:
+        return np.frombuffer(self.known[kind][0][1], dtype)
+
+    def by_document(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.document[at], values, len(self.lengths))
+
+    def table(self) -> pa.Table:
+        schema = pa.schema({"portion": pa.int64(), "kind": pa.string(), "part": pa.int32(),
+                            "keys": pa.binary(), "figures": pa.binary(), "n_seen": pa.int64()})
+        return pa.Table.from_pylist([note | {"portion": self.number} for note in self.notes], schema)
+
+
+def _part(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the range of all hashes that each key lies in."""
+    return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+
+
+def _add_up(asked: pa.Table) -> pa.Table:
+    """Answers to all portions that ask for keys of one part; the first says how many occur."""
+    keys = [np.frombuffer(value, np.uint64) for value in asked.column("keys").to_pylist()]
+    figures = [np.frombuffer(value).reshape(-1, len(own))
+               for own, value in zip(keys, asked.column("figures").to_pylist())]
+    distinct, own = np.unique(np.concatenate(keys), return_inverse=True)
+    sums = np.array([np.bincount(own, values, len(distinct))
+                     for values in np.concatenate(figures, axis=1)])
+    edges = np.cumsum([0, *map(len, keys)])
+    answers = [sums[:, own[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+    n_seen = [int(np.count_nonzero(sums[0])), *[0] * (len(keys) - 1)]
+    return (asked.set_column(3, "keys", pa.nulls(len(keys), pa.binary()))
+            .set_column(4, "figures", pa.array(answers, pa.binary()))
+            .set_column(5, "n_seen", pa.array(n_seen, pa.int64())))
+
+
+def _try_contexts(portion: _Portion, length: int, at: np.ndarray, logs: np.ndarray,
+                  seen: np.ndarray, may_grow: np.ndarray, parts: int) -> None:
+    """Ask how well contexts of this length tell what follows, and count longer ones."""
+    learnt = portion.learnt[at]
+    times = np.maximum(seen, 1)
+    portion.ask("contexts", parts, portion.context(at, length), learnt * 1.0,
+                learnt * (np.log(times) - logs), learnt / times)
+    grown = at[may_grow]
+    portion.ask("stretches", parts, portion.stretch(grown, length + 1), portion.learnt[grown] * 1.0)
+    portion.keep("tokens", at.astype(np.int32))
+    portion.keep("logs", logs.astype(np.float32))
+    portion.keep("seen", seen.astype(np.int64))
+    portion.keep("may grow", may_grow)
+
+
+def _longer(portion: _Portion, length: int, at: np.ndarray, seen: np.ndarray,
+            min_count: int) -> np.ndarray:
+    """Whether a context of ``length`` words fits in the text before each token and is common.
+
+    It is the stretch that ends at the token before, if the context there was tried.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter()
-        for batch in batches:
-            for text, held in zip(utf8(batch.column("text")),
-                                  held_out(batch.column("doc_id").to_pylist())):
-                if not held:
-                    counts.update(text.lower().split())
-            if len(counts) > 1_000_000:  # rare words so far can't become common any more
-                floor = least_share * counts.total() / 10
-                counts = Counter({word: k for word, k in counts.items() if k > floor})
-        floor = least_share * counts.total()
-        kept = {word: k for word, k in counts.items() if k > floor}
-        yield pa.RecordBatch.from_arrays([pa.array(kept.keys(), pa.binary()),
-                                          pa.array(kept.values(), pa.int64())], ["word", "n"])
-
-    words = docs.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return [bytes(row.word) for row in words.orderBy(F.desc("n"), "word").limit(n).collect()]
-
-
-def context_counts(docs: DataFrame, common: list[bytes]) -> np.ndarray:
-    """How often each symbol follows each two symbols in the training texts."""
-    shape = (SYMBOLS,) * 3
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols, counts = _Symbols(common), np.zeros(SYMBOLS ** 3, np.int64)
-        for batch in batches:
-            held = held_out(batch.column("doc_id").to_pylist())
-            texts = [t for t, h in zip(utf8(batch.column("text")), held) if not h]
-            for part in text_groups(texts):
-                hashes, starts = symbols.arrays(_tokens(texts[part]))
-                found = _contexts((hashes & np.uint64(SYMBOLS - 1)).astype(np.int64), starts)
-                counts += np.bincount(found, minlength=len(counts))
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["at", "n"])
-
-    table = (docs.mapInArrow(count, "at long, n long").groupBy("at").agg(F.sum("n").alias("n"))
-             .toArrow())
-    counts = np.zeros(SYMBOLS ** 3)
-    counts[table.column("at").to_numpy()] = table.column("n").to_numpy()
-    return counts.reshape(shape)
-
-
-def grow_tree(counts: np.ndarray) -> np.ndarray:
-    """log10 P(symbol | two symbols before), each from its longest context in the tree.
-
-    A context is kept if its own distribution describes what follows it better
-    than its suffix's does, by more than it costs to state (half the log of the
-    corpus size for each symbol seen). A kept distribution is smoothed with its
-    suffix's, the more the more different symbols follow.
-    """
-    cost = np.log(max(counts.sum(), 2)) / 2
-
-    def refined(own: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        n, kinds = own.sum(-1, keepdims=True), (own > 0).sum(-1, keepdims=True)
-        share = np.where(own > 0, own, 1) / np.maximum(n, 1)
-        divergence = (own * np.log(share / shorter)).sum(-1, keepdims=True)
-        smoothed = (own + kinds * shorter) / np.maximum(n + kinds, 1)
-        return np.where(divergence > kinds * cost, smoothed, shorter)
-
-    one = counts.sum(0)
-    root = (one.sum(0) + 1) / (one.sum() + SYMBOLS)
-    return np.log10(refined(counts, refined(one, root)[None]))
+    count = np.zeros(len(portion.words) + 1)
+    count[at + 1] = seen
+    return (portion.place[at] + 1 >= length) & (count[at] >= min_count)
 
 
-def score_texts(docs: DataFrame) -> DataFrame:
+def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0) -> DataFrame:
     """log10 probabilities of all texts, learnt from those outside the held-out fold.
 
     Tokens are words, A to Z as lower case, and one end. ``base_score`` takes each
@@ -138,74 +198,120 @@ def score_texts(docs: DataFrame) -> DataFrame:
     texts have the end alone. A null doc_id counts as an empty one and stays null.
     Repeated rows count and are scored each. Other columns are left out.
 
-    Common words are counted in arrays. Every other word's occurrences meet once,
-    by word, where its count is known, and go back as one sum for each document.
+    A context (the words before a token; before a text stands an end) joins the tree if
+    it occurs ``min_count`` times in training, and what follows it diverges from what
+    its suffix, one word shorter, predicts: by over ``min_gain`` nats in all for each
+    different token that follows. It is tried if that suffix is in the tree and the
+    context without its last word was tried, too (or is the root). Contexts may be of any
+    length; the tree is complete when none can grow. Each token gets its probability
+    from the longest context in the tree, smoothed with the shorter ones': the more
+    different tokens follow, the more weight these have.
     """
+    spark = docs.sparkSession
+    folder = new_work_dir(spark, "text-scores")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    common = common_words(docs, SYMBOLS - 2)
-    counts = context_counts(docs, common)
-    tree, by_symbol = grow_tree(counts).ravel(), counts.sum((0, 1))
-    common_logs = np.where(np.arange(SYMBOLS) == OTHER, 0, np.log10(by_symbol + 1))
-    common_known = (by_symbol > 0) & (np.arange(SYMBOLS) != OTHER)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes_of, next_row = _Symbols(common), TaskContext.get().partitionId() << 40
-        names = [field.split()[0] for field in ROWS.split(", ")[:4]]
-        for batch in batches:
-            texts = utf8(batch.column("text"))
-            for part in text_groups(texts):
-                hashes, starts = hashes_of.arrays(_tokens(texts[part]))
-                n = len(starts) - 1
-                symbols = (hashes & np.uint64(SYMBOLS - 1)).astype(np.int64)
-                doc_ids = batch.column("doc_id").slice(part.start, n)
-                held = np.array(held_out(doc_ids.to_pylist()))
-                sums = [np.add.reduceat(values, starts[:-1]) for values in (
-                    common_known[symbols].astype(np.int64), common_logs[symbols],
-                    tree[_contexts(symbols, starts)])]
-                documents = pa.StructArray.from_arrays(
-                    [doc_ids, pa.array(held), *map(pa.array, (np.diff(starts), *sums))],
-                    ["doc_id", "held_out", "n_tokens", "n_common", "common_logs", "context_logs"])
-                rows = pa.array(next_row + np.arange(n))
-                # A document's own row meets no others: its word is its negative row number.
-                yield pa.RecordBatch.from_arrays(
-                    [rows, pa.array(~rows.to_numpy()), pa.array(np.zeros(n, np.int64)), documents],
-                    names)
-                document = np.repeat(np.arange(n), np.diff(starts))
-                other = symbols == OTHER
-                order = np.lexsort((hashes[other], document[other]))
-                word, document = hashes[other][order], document[other][order]
-                first = np.flatnonzero(np.r_[True, (word[1:] != word[:-1])
-                                             | (document[1:] != document[:-1])][:len(word)])
-                times = np.diff(np.r_[first, len(word)])
-                document = document[first]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(next_row + document), pa.array(word[first].view(np.int64)),
-                     pa.array(np.where(held[document], -times, times)),
-                     pa.nulls(len(first), documents.type)], names)
-                next_row += n
-
-    same_word = Window.partitionBy("word")
-    sums = (docs.mapInArrow(score, ROWS)
-            .withColumn("count", F.sum(F.greatest("n", F.lit(0))).over(same_word))
-            .withColumn("first", F.min(F.when(F.col("n") > 0, F.col("row"))).over(same_word))
-            .groupBy("row").agg(
-                F.max("document").alias("document"),
-                F.sum(F.abs("n") * F.log10(F.col("count") + 1)).alias("logs"),
-                F.sum(F.when(F.col("count") > 0, F.abs("n")).otherwise(0)).alias("n_known"),
-                F.sum(F.abs("n")).alias("n_other"),
-                F.count_if(F.col("first") == F.col("row")).alias("new_words")))
-    folder = new_work_dir(docs.sparkSession, "text-scores")
-    sums.write.parquet(folder)
-    sums = docs.sparkSession.read.parquet(folder)
-
-    total, kinds = int(by_symbol.sum()), int(common_known.sum())
-    other_kinds = sums.agg(F.sum("new_words")).first()[0] or 0
-    base = float(np.log10(total + other_kinds + kinds + 1))
-    other = float(np.log10(by_symbol[OTHER] + other_kinds + 1))
-    return sums.select(
-        "document.doc_id", "document.held_out", "document.n_tokens",
-        (F.col("document.n_common") + F.col("n_known")).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("document.common_logs") + F.col("logs")
-         - F.col("document.n_tokens") * base).alias("base_score"),
-        (F.col("document.context_logs") + F.col("logs") - F.col("n_other") * other).alias("score"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(LEAST_PARTS, size // PART_BYTES)
+    # Stored in buckets by portion, texts stay where they are while answers come to them.
+    name = "text_portions_" + folder.rsplit("-", 1)[1]
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
+    (docs.mapInArrow(_portions, PORTIONS).write.bucketBy(min(buckets, 100_000), "portion")
+     .option("path", f"{folder}/portions").saveAsTable(name))
+    portions = spark.table(name)
+
+    def stored(notes: DataFrame, step: int) -> DataFrame:
+        notes.write.parquet(f"{folder}/{step}")
+        return spark.read.schema(NOTES).parquet(f"{folder}/{step}")
+
+    def answers(notes: DataFrame) -> DataFrame:
+        return (notes.filter("keys IS NOT NULL").groupBy("kind", "part")
+                .applyInArrow(_add_up, NOTES))
+
+    def count_words(table: pa.Table) -> pa.Table:
+        portion = _Portion(table)
+        learnt = np.bincount(portion.words, portion.learnt, len(portion.vocabulary))
+        portion.ask("words", parts, portion.vocabulary, learnt)
+        portion.ask("stretches", parts, portion.stretch(np.arange(len(portion.words)), 1),
+                    portion.learnt * 1.0)
+        portion.notes.append({"kind": "size", "part": 0, "n_seen": int(portion.learnt.sum())})
+        return portion.table()
+
+    notes = stored(portions.groupBy("portion").applyInArrow(count_words, NOTES), 0)
+    total = notes.filter("kind = 'size'").agg(F.sum("n_seen")).first()[0] or 0
+    kinds = answers(notes.filter("kind = 'words'")).agg(F.sum("n_seen")).first()[0] or 0
+
+    def start(table: pa.Table, told: pa.Table) -> pa.Table:
+        portion = _Portion(table, told)
+        count = portion.answer("words", portion.vocabulary)[0][portion.words]
+        at = np.arange(len(portion.words))
+        seen = portion.answer("stretches", portion.stretch(at, 1))[0]
+        logs = np.log((count + 1) / (total + kinds + 1))
+        common = np.r_[count[-1], count[:-1]] >= min_count  # the last token is an end, too
+        base = portion.by_document(at, logs)
+        portion.keep("documents", np.array([
+            portion.by_document(at, count > 0), base, portion.by_document(at, logs * ~common)]))
+        at, seen = at[common], seen[common]
+        _try_contexts(portion, 1, at, logs[common], seen,
+                      _longer(portion, 2, at, seen, min_count), parts)
+        return portion.table()
+
+    def grow(length: int):
+        def step(table: pa.Table, told: pa.Table) -> pa.Table:
+            portion = _Portion(table, told)
+            at, logs = portion.kept("tokens", np.int32), portion.kept("logs", np.float32)
+            seen, may_grow = portion.kept("seen", np.int64), portion.kept("may grow", bool)
+            n, gain, followers = portion.answer("contexts", portion.context(at, length), 3)
+            gain = gain - n * np.log(np.maximum(n, 1))
+            kept = (n >= min_count) & (gain > min_gain * followers)
+            refined = (seen + followers * np.exp(logs)) / np.maximum(n + followers, 1)
+            logs = np.where(kept, np.log(np.where(kept, refined, 1)), logs)
+
+            grown = at[may_grow]
+            seen = portion.answer("stretches", portion.stretch(grown, length + 1))[0]
+            goes_on = kept & may_grow
+            documents = portion.kept("documents", float).reshape(3, -1).copy()
+            documents[2] += portion.by_document(at, logs * ~goes_on)
+            portion.keep("documents", documents)
+            still = goes_on[may_grow]
+            if still.any():
+                grown, seen = grown[still], seen[still]
+                _try_contexts(portion, length + 1, grown, logs[goes_on], seen,
+                              _longer(portion, length + 2, grown, seen, min_count), parts)
+            else:
+                for kind, dtype in (("tokens", np.int32), ("logs", np.float32),
+                                    ("seen", np.int64), ("may grow", bool)):
+                    portion.keep(kind, np.array([], dtype))
+            return portion.table()
+        return step
+
+    def next_step(notes: DataFrame, step: int) -> DataFrame:
+        told = notes.filter("keys IS NULL AND kind != 'size'").union(answers(notes))
+        work = start if step == 1 else grow(step - 1)
+        return stored(portions.groupBy("portion").cogroup(told.groupBy("portion"))
+                      .applyInArrow(work, NOTES), step)
+
+    step = 1
+    notes = next_step(notes, step)
+    while not notes.filter("kind = 'contexts'").isEmpty():
+        step += 1
+        notes = next_step(notes, step)
+
+    def results(table: pa.Table, told: pa.Table) -> pa.Table:
+        row = table.to_pylist()[0]
+        known, base, tree = np.frombuffer(told.column("figures")[0].as_py()).reshape(3, -1)
+        return pa.table({
+            "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": held_out(row["doc_ids"]),
+            "n_tokens": np.frombuffer(row["lengths"], np.int64), "n_known": known.astype(np.int64),
+            "base_log": base, "tree_log": tree})
+
+    to_log10 = 1 / np.log(10)
+    found = (spark.read.schema(PORTIONS).parquet(f"{folder}/portions").select("portion", "doc_ids", "lengths")
+             .groupBy("portion")
+             .cogroup(notes.filter("kind = 'documents'").select("portion", "figures")
+                      .groupBy("portion"))
+             .applyInArrow(results, RESULT))
+    spark.sql(f"DROP TABLE {name}")  # its files stay in the work folder
+    return found.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base_log") * to_log10).alias("base_score"),
+        (F.col("tree_log") * to_log10).alias("score"))
