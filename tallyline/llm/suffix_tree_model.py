@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,12 @@ from tallyline.session import new_work_dir
 
 #: Stands for the end of a text among its words, as no word can.
 END_MARK = b"\n"
-#: A portion is closed once it has so many tokens.
-PORTION_TOKENS = 2_000_000
-#: Counts are added up in parts, one for so many bytes of text, and in this many at least.
-PART_BYTES, LEAST_PARTS = 64_000_000, 64
+#: Counts are added up in this many parts at least.
+LEAST_PARTS = 64
 
 PORTIONS = "portion long, doc_ids array<long>, lengths binary, vocabulary binary, words binary"
 #: Figures of a portion: what it asks for has ``keys``, and ``figures`` for each of them.
-NOTES = "portion long, kind string, part int, keys binary, figures binary, n_seen long"
+NOTES = "portion long, kind string, part long, keys binary, figures binary, n_seen long"
 RESULT = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_log double, "
           "tree_log double")
 
@@ -41,6 +40,17 @@ def held_out(doc_ids: list[int | None], folds: int = 7, fold: int = 2) -> list[b
     return [zlib.crc32(b"" if i is None else b"%d" % i) % folds == fold for i in doc_ids]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers in few bytes: their first bytes, then their second ones, and so on, compressed."""
+    by_place = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return zstandard.compress(by_place.tobytes(), 1)
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    by_place = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(by_place.reshape(np.dtype(dtype).itemsize, -1).T).view(dtype).ravel()
+
+
 class _Numbers(dict):
     """Numbers words in the order in which they are first met."""
 
@@ -49,21 +59,21 @@ class _Numbers(dict):
         return value
 
 
-def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts as numbered words, some million to a row."""
+def _portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Texts as numbered words, a row for each ``size`` tokens or a little more."""
     number, numbers, doc_ids, lengths, words = TaskContext.get().partitionId() << 32, None, [], [], []
 
     def row() -> pa.RecordBatch:
         vocabulary = np.array([xxhash.xxh64_intdigest(word) for word in numbers], np.uint64)
         return pa.RecordBatch.from_pylist([{
-            "portion": number, "doc_ids": doc_ids, "lengths": np.array(lengths).tobytes(),
-            "vocabulary": vocabulary.tobytes(), "words": np.concatenate(words).tobytes()}],
+            "portion": number, "doc_ids": doc_ids, "lengths": _packed(np.array(lengths)),
+            "vocabulary": _packed(vocabulary), "words": _packed(np.concatenate(words))}],
             pa.schema({"portion": pa.int64(), "doc_ids": pa.list_(pa.int64()),
                        "lengths": pa.binary(), "vocabulary": pa.binary(), "words": pa.binary()}))
 
     for batch in batches:
         texts, ids = utf8(batch.column("text")), batch.column("doc_id").to_pylist()
-        for group in text_groups(texts):
+        for group in text_groups(texts, 2_000_000):
             if numbers is None:
                 numbers, doc_ids, lengths, words = _Numbers({END_MARK: 0}), [], [], []
             tokens = [[*text.lower().split(), END_MARK] for text in texts[group]]
@@ -71,7 +81,7 @@ def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             lengths += map(len, tokens)
             look_up = numbers.__getitem__
             words.append(np.fromiter((look_up(w) for text in tokens for w in text), np.int32))
-            if sum(map(len, words)) >= PORTION_TOKENS:
+            if sum(map(len, words)) >= size:
                 yield row()
                 number, numbers = number + 1, None
     if numbers is not None:
@@ -84,9 +94,9 @@ class _Portion:
     def __init__(self, portion: pa.Table, notes: pa.Table | None = None) -> None:
         row = portion.to_pylist()[0]
         self.number, self.doc_ids = row["portion"], row["doc_ids"]
-        self.lengths = np.frombuffer(row["lengths"], np.int64)
-        self.vocabulary = np.frombuffer(row["vocabulary"], np.uint64)
-        self.words = np.frombuffer(row["words"], np.int32)
+        self.lengths = _unpacked(row["lengths"], np.int64)
+        self.vocabulary = _unpacked(row["vocabulary"], np.uint64)
+        self.words = _unpacked(row["words"], np.int32)
         self.document = np.repeat(np.arange(len(self.lengths)), self.lengths)
         starts = np.cumsum(self.lengths) - self.lengths
         self.place = np.arange(len(self.words)) - starts[self.document]
@@ -115,28 +125,28 @@ class _Portion:
         edges = np.searchsorted(_part(keys, parts), np.arange(parts + 1))
         for part in np.flatnonzero(np.diff(edges)).tolist():
             held = slice(edges[part], edges[part + 1])
-            self.notes.append({"kind": kind, "part": part, "keys": keys[held].tobytes(),
-                               "figures": sums[:, held].tobytes()})
+            self.notes.append({"kind": kind, "part": part, "figures": _packed(sums[:, held]),
+                               "keys": _packed(np.diff(keys[held], prepend=np.uint64(0)))})
 
     def answer(self, kind: str, keys: np.ndarray, n_figures: int = 1) -> np.ndarray:
         """The sums for these keys, which ``ask`` asked for before."""
-        sums = [np.frombuffer(figures).reshape(n_figures, -1)
+        sums = [_unpacked(figures, float).reshape(n_figures, -1)
                 for _, figures in sorted(self.known.get(kind, []))]
         own = np.unique(keys, return_inverse=True)[1]
         return np.concatenate(sums, axis=1)[:, own] if sums else np.zeros((n_figures, 0))
 
     def keep(self, kind: str, figures: np.ndarray) -> None:
         """Note something for the next step."""
-        self.notes.append({"kind": kind, "part": 0, "figures": figures.tobytes()})
+        self.notes.append({"kind": kind, "part": self.number, "figures": _packed(figures)})
 
     def kept(self, kind: str, dtype: type) -> np.ndarray:
-        return np.frombuffer(self.known[kind][0][1], dtype)
+        return _unpacked(self.known[kind][0][1], dtype)
 
     def by_document(self, at: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.document[at], values, len(self.lengths))
 
     def table(self) -> pa.Table:
-        schema = pa.schema({"portion": pa.int64(), "kind": pa.string(), "part": pa.int32(),
+        schema = pa.schema({"portion": pa.int64(), "kind": pa.string(), "part": pa.int64(),
                             "keys": pa.binary(), "figures": pa.binary(), "n_seen": pa.int64()})
         return pa.Table.from_pylist([note | {"portion": self.number} for note in self.notes], schema)
 
@@ -146,16 +156,28 @@ def _part(keys: np.ndarray, parts: int) -> np.ndarray:
     return ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
 
 
-def _add_up(asked: pa.Table) -> pa.Table:
-    """Answers to all portions that ask for keys of one part; the first says how many occur."""
-    keys = [np.frombuffer(value, np.uint64) for value in asked.column("keys").to_pylist()]
-    figures = [np.frombuffer(value).reshape(-1, len(own))
+def _add_up(asked: pa.Table, min_count: int, min_gain: float) -> pa.Table:
+    """Answers to all portions that ask for keys of one part; the first says how many occur.
+
+    For contexts, the answer is how many tokens follow and how many different ones, or
+    zeros if the context doesn't join the tree. What a portion notes for itself stays.
+    """
+    if asked.column("keys").null_count:
+        return asked
+    keys = [np.cumsum(_unpacked(value, np.uint64), dtype=np.uint64)
+            for value in asked.column("keys").to_pylist()]
+    figures = [_unpacked(value, float).reshape(-1, len(own))
                for own, value in zip(keys, asked.column("figures").to_pylist())]
     distinct, own = np.unique(np.concatenate(keys), return_inverse=True)
     sums = np.array([np.bincount(own, values, len(distinct))
                      for values in np.concatenate(figures, axis=1)])
+    if asked.column("kind")[0].as_py() == "contexts":
+        n, gain, followers = sums
+        gain = gain - n * np.log(np.maximum(n, 1))
+        kept = (n >= min_count) & (gain > min_gain * followers)
+        sums = np.array([n, np.rint(followers)]) * kept
     edges = np.cumsum([0, *map(len, keys)])
-    answers = [sums[:, own[a:b]].tobytes() for a, b in zip(edges[:-1], edges[1:])]
+    answers = [_packed(sums[:, own[a:b]]) for a, b in zip(edges[:-1], edges[1:])]
     n_seen = [int(np.count_nonzero(sums[0])), *[0] * (len(keys) - 1)]
     return (asked.set_column(3, "keys", pa.nulls(len(keys), pa.binary()))
             .set_column(4, "figures", pa.array(answers, pa.binary()))
@@ -163,32 +185,36 @@ def _add_up(asked: pa.Table) -> pa.Table:
 
 
 def _try_contexts(portion: _Portion, length: int, at: np.ndarray, logs: np.ndarray,
-                  seen: np.ndarray, may_grow: np.ndarray, parts: int) -> None:
-    """Ask how well contexts of this length tell what follows, and count longer ones."""
-    learnt = portion.learnt[at]
-    times = np.maximum(seen, 1)
-    portion.ask("contexts", parts, portion.context(at, length), learnt * 1.0,
-                learnt * (np.log(times) - logs), learnt / times)
-    grown = at[may_grow]
-    portion.ask("stretches", parts, portion.stretch(grown, length + 1), portion.learnt[grown] * 1.0)
-    portion.keep("tokens", at.astype(np.int32))
-    portion.keep("logs", logs.astype(np.float32))
-    portion.keep("seen", seen.astype(np.int64))
-    portion.keep("may grow", may_grow)
-
+                  seen: np.ndarray, min_count: int, parts: int) -> None:
+    """Ask how well contexts of this length tell what follows, and count longer ones.
 
-def _longer(portion: _Portion, length: int, at: np.ndarray, seen: np.ndarray,
-            min_count: int) -> np.ndarray:
-    """Whether a context of ``length`` words fits in the text before each token and is common.
-
-    It is the stretch that ends at the token before, if the context there was tried.
+    A longer context is counted if it fits in the text and is common. It is the stretch
+    that ends at the token before, if the context there is tried. What occurs once
+    without the longer context's first word is not counted after it.
     """
     count = np.zeros(len(portion.words) + 1)
     count[at + 1] = seen
-    return (portion.place[at] + 1 >= length) & (count[at] >= min_count)
-
-
-def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0) -> DataFrame:
+    count[0] = count[-1]  # an end stands before the first text and after the last
+    may_grow = (portion.place[at] >= length) & (count[at] >= min_count)
+    grown = at[may_grow]
+    grown = grown[seen[may_grow] > 1]
+    portion.ask("stretches", parts, portion.stretch(grown, length + 1), portion.learnt[grown] * 1.0)
+    portion.keep("may grow", np.packbits(may_grow))
+    if length:
+        learnt, times = portion.learnt[at], np.maximum(seen, 1)
+        counted = learnt & (seen > 0)
+        portion.ask("contexts", parts, portion.context(at, length), counted * 1.0,
+                    counted * (np.log(times) - logs), learnt / times)
+        chosen = np.zeros(len(portion.words), bool)
+        chosen[at] = True
+        portion.keep("tokens", np.packbits(chosen))
+        portion.keep("seen", seen.astype(np.int64))
+    if length > 1:  # before, they follow from the words
+        portion.keep("logs", logs.astype(np.float32))
+
+
+def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0,
+                portion_tokens: int = 1_000_000, part_bytes: int = 64_000_000) -> DataFrame:
     """log10 probabilities of all texts, learnt from those outside the held-out fold.
 
     Tokens are words, A to Z as lower case, and one end. ``base_score`` takes each
@@ -205,103 +231,111 @@ def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0) -> D
     context without its last word was tried, too (or is the root). Contexts may be of any
     length; the tree is complete when none can grow. Each token gets its probability
     from the longest context in the tree, smoothed with the shorter ones': the more
-    different tokens follow, the more weight these have.
+    different tokens follow, the more weight these have. A token that follows the suffix
+    only once in training tells nothing about the longer context: it counts as one more
+    different token there, but gets its probability from the suffix.
+
+    A task holds one portion of ``portion_tokens`` tokens, or the counts of one part of all
+    stretches, of which there is one for each ``part_bytes`` of text. Every portion writes
+    to every part, so raise both for corpora of many terabytes, as far as memory allows.
+    Neither changes the scores.
     """
     spark = docs.sparkSession
     folder = new_work_dir(spark, "text-scores")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(LEAST_PARTS, size // PART_BYTES)
+    parts = max(LEAST_PARTS, size // part_bytes)
     # Stored in buckets by portion, texts stay where they are while answers come to them.
     name = "text_portions_" + folder.rsplit("-", 1)[1]
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
-    (docs.mapInArrow(_portions, PORTIONS).write.bucketBy(min(buckets, 100_000), "portion")
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // part_bytes)
+    (docs.mapInArrow(lambda batches: _portions(batches, portion_tokens), PORTIONS).write.bucketBy(min(buckets, 100_000), "portion")
      .option("path", f"{folder}/portions").saveAsTable(name))
     portions = spark.table(name)
 
-    def stored(notes: DataFrame, step: int) -> DataFrame:
-        notes.write.parquet(f"{folder}/{step}")
+    def answered(notes: DataFrame, step: int) -> DataFrame:
+        (notes.groupBy("kind", "part")
+         .applyInArrow(lambda asked: _add_up(asked, min_count, min_gain), NOTES)
+         .write.parquet(f"{folder}/{step}"))
         return spark.read.schema(NOTES).parquet(f"{folder}/{step}")
 
-    def answers(notes: DataFrame) -> DataFrame:
-        return (notes.filter("keys IS NOT NULL").groupBy("kind", "part")
-                .applyInArrow(_add_up, NOTES))
-
     def count_words(table: pa.Table) -> pa.Table:
         portion = _Portion(table)
         learnt = np.bincount(portion.words, portion.learnt, len(portion.vocabulary))
         portion.ask("words", parts, portion.vocabulary, learnt)
-        portion.ask("stretches", parts, portion.stretch(np.arange(len(portion.words)), 1),
-                    portion.learnt * 1.0)
-        portion.notes.append({"kind": "size", "part": 0, "n_seen": int(portion.learnt.sum())})
+        portion.notes.append({"kind": "size", "part": portion.number, "n_seen": int(portion.learnt.sum())})
         return portion.table()
 
-    notes = stored(portions.groupBy("portion").applyInArrow(count_words, NOTES), 0)
-    total = notes.filter("kind = 'size'").agg(F.sum("n_seen")).first()[0] or 0
-    kinds = answers(notes.filter("kind = 'words'")).agg(F.sum("n_seen")).first()[0] or 0
+    notes = answered(portions.groupBy("portion").applyInArrow(count_words, NOTES), 0)
+    seen = dict(notes.groupBy("kind").agg(F.sum("n_seen")).collect())
+    total, kinds = seen.get("size", 0), seen.get("words", 0)
+
+    def word_logs(counts: np.ndarray) -> np.ndarray:
+        return np.log((counts + 1) / (total + kinds + 1))
 
     def start(table: pa.Table, told: pa.Table) -> pa.Table:
         portion = _Portion(table, told)
-        count = portion.answer("words", portion.vocabulary)[0][portion.words]
-        at = np.arange(len(portion.words))
-        seen = portion.answer("stretches", portion.stretch(at, 1))[0]
-        logs = np.log((count + 1) / (total + kinds + 1))
-        common = np.r_[count[-1], count[:-1]] >= min_count  # the last token is an end, too
-        base = portion.by_document(at, logs)
-        portion.keep("documents", np.array([
-            portion.by_document(at, count > 0), base, portion.by_document(at, logs * ~common)]))
-        at, seen = at[common], seen[common]
-        _try_contexts(portion, 1, at, logs[common], seen,
-                      _longer(portion, 2, at, seen, min_count), parts)
+        counts = portion.answer("words", portion.vocabulary)[0]
+        portion.keep("word counts", counts)
+        at, seen = np.arange(len(portion.words)), counts[portion.words]
+        logs = word_logs(seen)
+        portion.keep("documents", np.array([portion.by_document(at, seen > 0),
+                                            portion.by_document(at, logs),
+                                            np.zeros(len(portion.lengths))]))
+        _try_contexts(portion, 0, at, logs, seen, min_count, parts)
         return portion.table()
 
     def grow(length: int):
         def step(table: pa.Table, told: pa.Table) -> pa.Table:
             portion = _Portion(table, told)
-            at, logs = portion.kept("tokens", np.int32), portion.kept("logs", np.float32)
-            seen, may_grow = portion.kept("seen", np.int64), portion.kept("may grow", bool)
-            n, gain, followers = portion.answer("contexts", portion.context(at, length), 3)
-            gain = gain - n * np.log(np.maximum(n, 1))
-            kept = (n >= min_count) & (gain > min_gain * followers)
-            refined = (seen + followers * np.exp(logs)) / np.maximum(n + followers, 1)
-            logs = np.where(kept, np.log(np.where(kept, refined, 1)), logs)
-
-            grown = at[may_grow]
-            seen = portion.answer("stretches", portion.stretch(grown, length + 1))[0]
-            goes_on = kept & may_grow
             documents = portion.kept("documents", float).reshape(3, -1).copy()
+            if length and "tokens" not in portion.known:  # all its tokens are done
+                portion.keep("documents", documents)
+                return portion.table()
+            if length < 2:
+                counts = portion.kept("word counts", float)
+            if length:
+                at = np.flatnonzero(np.unpackbits(portion.kept("tokens", np.uint8)))
+                seen = portion.kept("seen", np.int64)
+                logs = (portion.kept("logs", np.float32) if length > 1
+                        else word_logs(counts)[portion.words[at]])
+                n, followers = portion.answer("contexts", portion.context(at, length), 2)
+                kept = n > 0
+                refined = (seen + followers * np.exp(logs)) / np.maximum(n + followers, 1)
+                logs = np.where(kept, np.log(np.where(kept, refined, 1)), logs)
+            else:
+                portion.keep("word counts", counts)
+                at, seen = np.arange(len(portion.words)), counts[portion.words]
+                logs, kept = word_logs(seen), np.ones(len(at), bool)
+
+            may_grow = np.unpackbits(portion.kept("may grow", np.uint8), count=len(at)).astype(bool)
+            goes_on = kept & may_grow
             documents[2] += portion.by_document(at, logs * ~goes_on)
             portion.keep("documents", documents)
+            grown, asked = at[may_grow], seen[may_grow] > 1
+            seen = np.zeros(len(grown))
+            seen[asked] = portion.answer("stretches", portion.stretch(grown[asked], length + 1))[0]
             still = goes_on[may_grow]
             if still.any():
-                grown, seen = grown[still], seen[still]
-                _try_contexts(portion, length + 1, grown, logs[goes_on], seen,
-                              _longer(portion, length + 2, grown, seen, min_count), parts)
-            else:
-                for kind, dtype in (("tokens", np.int32), ("logs", np.float32),
-                                    ("seen", np.int64), ("may grow", bool)):
-                    portion.keep(kind, np.array([], dtype))
+                _try_contexts(portion, length + 1, grown[still], logs[goes_on], seen[still],
+                              min_count, parts)
             return portion.table()
         return step
 
-    def next_step(notes: DataFrame, step: int) -> DataFrame:
-        told = notes.filter("keys IS NULL AND kind != 'size'").union(answers(notes))
-        work = start if step == 1 else grow(step - 1)
-        return stored(portions.groupBy("portion").cogroup(told.groupBy("portion"))
-                      .applyInArrow(work, NOTES), step)
+    def next_step(work, step: int) -> DataFrame:
+        told = notes.filter("kind != 'size'").groupBy("portion")
+        return answered(portions.groupBy("portion").cogroup(told).applyInArrow(work, NOTES), step)
 
-    step = 1
-    notes = next_step(notes, step)
-    while not notes.filter("kind = 'contexts'").isEmpty():
-        step += 1
-        notes = next_step(notes, step)
+    notes, length = next_step(start, 1), 0
+    while length == 0 or not notes.filter("kind = 'contexts'").isEmpty():
+        notes = next_step(grow(length), length + 2)
+        length += 1
 
     def results(table: pa.Table, told: pa.Table) -> pa.Table:
         row = table.to_pylist()[0]
-        known, base, tree = np.frombuffer(told.column("figures")[0].as_py()).reshape(3, -1)
+        known, base, tree = _unpacked(told.column("figures")[0].as_py(), float).reshape(3, -1)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": held_out(row["doc_ids"]),
-            "n_tokens": np.frombuffer(row["lengths"], np.int64), "n_known": known.astype(np.int64),
+            "n_tokens": _unpacked(row["lengths"], np.int64), "n_known": known.astype(np.int64),
             "base_log": base, "tree_log": tree})
 
     to_log10 = 1 / np.log(10)

@@ -9,7 +9,6 @@ from collections import Counter
 
 import pytest
 
-from tallyline.llm import suffix_tree_model
 from tallyline.llm.suffix_tree_model import score_texts
 
 
@@ -26,26 +25,31 @@ def plain_scores(texts, min_count, min_gain):
                 follows.setdefault(tuple(words[first:i]), Counter())[words[i]] += 1
     tree = {}
 
+    def counted(context):
+        """The followers that the context's suffix has more than once."""
+        shorter = follows[context[1:]] if context[1:] else counts
+        return Counter({word: n for word, n in follows[context].items() if shorter[word] > 1})
+
     def probability(context, word):
         while context and context not in tree:
             context = context[1:]
         if not context:
             return (counts[word] + 1) / unseen
-        own = follows[context]
-        return ((own[word] + len(own) * probability(context[1:], word))
-                / (own.total() + len(own)))
+        own, kinds = counted(context), len(follows[context])
+        return (own[word] + kinds * probability(context[1:], word)) / (own.total() + kinds)
 
     tried = {()}
     for length in range(1, max(map(len, tokens))):
         level = [context for context, own in follows.items()
                  if len(context) == length and own.total() >= min_count
                  and context[:-1] in tried and (length == 1 or context[1:] in tree)]
-        gains = {context: sum(n * math.log(n / follows[context].total()
+        gains = {context: sum(n * math.log(n / counted(context).total()
                                            / probability(context[1:], word))
-                              for word, n in follows[context].items()) for context in level}
+                              for word, n in counted(context).items()) for context in level}
         tried.update(level)
         tree |= {context: True for context in level
-                 if gains[context] > min_gain * len(follows[context])}
+                 if gains[context] > min_gain * len(follows[context])
+                 and counted(context).total() >= min_count}
     return [sum(math.log10(probability(tuple(words[:i]), words[i]))
                 for i in range(1, len(words))) for words in tokens], tree
 
@@ -77,16 +81,8 @@ def test_scores_do_not_depend_on_partitions(documents, texts):
     assert one == pytest.approx(many, rel=1e-6)
 
 
-def test_portions_may_hold_few_texts(documents, texts, monkeypatch):
-    docs = documents(texts).coalesce(1)
-    whole = {r.doc_id: r.score for r in score_texts(docs).collect()}
-    numbered = suffix_tree_model._portions
-
-    def one_by_one(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                for row in numbered([batch.slice(i, 1)]):
-                    yield row.set_column(0, "portion", [row.column(0)[0].as_py() + i])
-
-    monkeypatch.setattr(suffix_tree_model, "_portions", one_by_one)
-    assert {r.doc_id: r.score for r in score_texts(docs).collect()} == pytest.approx(whole, rel=1e-6)
+def test_scores_do_not_depend_on_the_size_of_portions(documents, texts):
+    docs = documents([*texts, "word " * 500_000]).coalesce(1)
+    one, many = ({r.doc_id: r.score for r in score_texts(docs, portion_tokens=n).collect()}
+                 for n in (10_000_000, 1_000))
+    assert one == pytest.approx(many, rel=1e-6)
