@@ -251,6 +251,7 @@ def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0,
     (docs.mapInArrow(lambda batches: _portions(batches, portion_tokens), PORTIONS).write.bucketBy(min(buckets, 100_000), "portion")
      .option("path", f"{folder}/portions").saveAsTable(name))
     portions = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only the name goes; the files stay in the work folder
 
     def answered(notes: DataFrame, step: int) -> DataFrame:
         (notes.groupBy("kind", "part")
@@ -344,7 +345,6 @@ def score_texts(docs: DataFrame, min_count: int = 8, min_gain: float = 3.0,
              .cogroup(notes.filter("kind = 'documents'").select("portion", "figures")
                       .groupBy("portion"))
              .applyInArrow(results, RESULT))
-    spark.sql(f"DROP TABLE {name}")  # its files stay in the work folder
     return found.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base_log") * to_log10).alias("base_score"),
