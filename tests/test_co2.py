@@ -61,6 +61,20 @@ def test_both_stored_registers_are_explained(spark, small_dir):
                         rel_tol=1e-6)
 
 
+def test_a_new_register_that_arrived_twice_explains_the_same(spark, small_dir, scratch):
+    blocks = spark.read.parquet(f"{small_dir}/register_blocks.parquet")
+    spark.read.parquet(f"{small_dir}/emission_lines.parquet").write.parquet(
+        f"{scratch}/emission_lines.parquet")
+    blocks.union(blocks.withColumn("block_id", F.col("block_id") + 1_000_000)).write.parquet(
+        f"{scratch}/register_blocks.parquet")
+    once, twice = ({r.make: r[1:] for r in batch.co2_register_change(spark, folder).collect()}
+                   for folder in (small_dir, scratch))
+    assert set(once) == set(twice)
+    for make, figures in once.items():
+        for got, wanted in zip(twice[make], figures):
+            assert got == wanted or got == pytest.approx(wanted, rel=1e-9, abs=1e-9)
+
+
 def test_estimates_are_as_good_as_a_line_for_each_fuel(spark, sf_dir, scratch):
     estimates = {r.line_id: r.co2 for r in batch.co2_estimates(spark, sf_dir, scratch).collect()}
     known = spark.read.parquet(f"{scratch}/known")
