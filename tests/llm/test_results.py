@@ -187,6 +187,29 @@ def test_quality_figures_by_hand_and_junk_goes(spark, documents, prose):
     assert not any(rows[i].kept for i in range(60, 120))
 
 
+def test_every_trusted_document_counts_for_the_quality_rules(spark, documents, prose):
+    texts = [prose(i, 60, vocabulary=40) for i in range(30)]
+    ids = [i for i in range(30) if i % 3]
+    rows = judge_quality(documents(texts), spark.createDataFrame([(i,) for i in ids], "doc_id long"),
+                         max_repeated_percent=100, lost_share=0.25).collect()
+
+    def grams(text):
+        words = text.split()
+        return Counter([*words, *zip(words, words[1:])])
+
+    each = [grams(text) for text in texts]
+    everywhere, ratios = sum(each, Counter()), {}
+    for i, own in enumerate(each):
+        others = sum((each[j] for j in ids if j != i), Counter())
+        scale = others.total() / everywhere.total()
+        ratios[i] = sum(n * np.log((others[gram] + 2) / (everywhere[gram] * scale + 2))
+                        for gram, n in own.items()) / own.total()
+    threshold = np.percentile([row.ratio for row in rows if row.row.doc_id in ids], 25)
+    for row in rows:  # n-grams that share a bucket shift it a little
+        assert row.ratio == pytest.approx(ratios[row.row.doc_id], abs=0.01)
+        assert row.kept == (row.ratio >= threshold and not row.base_failed)
+
+
 def test_scores_by_brute_force_and_on_held_out_texts(documents):
     rng = random.Random(1)  # words that follow each other by rule, so that contexts tell much
     texts = [None, "", "THE end"]
