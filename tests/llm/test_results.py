@@ -23,7 +23,7 @@ from tallyline.llm.packing import best_fit, pack_documents, plan_sequences
 from tallyline.llm.piece_encoding import decode_pieces, encode_pieces
 from tallyline.llm.quality_rules import judge_quality
 from tallyline.llm.repeated_passages import remove_repeated_passages
-from tallyline.llm.simhash import near_copies
+from tallyline.llm.simhash import close_pairs, near_copies
 from tallyline.llm.suffix_tree_model import score_texts
 from tallyline.llm.token_counts import count_tokens
 
@@ -187,6 +187,13 @@ def test_quality_figures_by_hand_and_junk_goes(spark, documents, prose):
     assert not any(rows[i].kept for i in range(60, 120))
 
 
+def test_postings_of_fingerprints_stay_off_the_driver(spark, scratch, capsys):
+    spark.range(1000).select(F.xxhash64("id").alias("bits")).write.parquet(f"{scratch}/bits")
+    close_pairs(spark.read.parquet(f"{scratch}/bits"), 2).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_every_trusted_document_counts_for_the_quality_rules(spark, documents, prose):
     texts = [prose(i, 60, vocabulary=40) for i in range(30)]
     ids = [i for i in range(30) if i % 3]
