@@ -24,3 +24,12 @@ def test_near_copies_go_whatever_their_ids(documents, prose):
     kept = corpus_pipeline.drop_near_copies(docs.sparkSession, docs, "").collect()
     assert {(row.doc_id, row.text) for row in kept} == {(1, a), (7, b), (7, c), (None, d), (None, e)}
     assert len(kept) == 5
+
+
+def test_a_single_trusted_document_sets_the_quality_threshold(spark, documents, prose, scratch):
+    good = [prose(seed, 300, 100) for seed in range(5)]
+    junk = [" ".join(f"{word}#" for word in prose(seed, 300, 100).split()) for seed in range(5)]
+    spark.createDataFrame([(0, 1, 0), (7, 0, 0)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    kept = corpus_pipeline.apply_quality_rules(spark, documents(good + junk), scratch).collect()
+    assert {row.doc_id for row in kept} == set(range(5))
