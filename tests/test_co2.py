@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyline.operators.co2 import estimate_co2, held_out_error, register_change
+from tallyline.operators.vehicles import vehicle_table
 from tallyline.plans import batch
 
 SCHEMA = "line_id long, make string, fuel string, mass_kg double, registrations long, co2 double"
@@ -107,3 +108,9 @@ def test_odd_vehicles_get_finite_estimates(spark):
     assert found == {1: 105.0, 2: 119.0, 3: 109.5, 4: 70.0, 5: 110.0, 6: mean}
     assert {r.co2 for r in estimate_co2(asked, known.limit(0)).collect()} == {0.0}
     assert held_out_error(known.limit(0)).first().vehicles == 0
+
+
+def test_a_line_is_split_once_for_all_fields_of_a_vehicle(spark):
+    plan = vehicle_table(spark.createDataFrame([], "line_id long, value string"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= text.count("split(") <= 2  # a filter may look at the line before
