@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tallyline.llm import embedding_links
 from tallyline.llm.byte_pairs import TokenEncoder
 from tallyline.llm.components import connected_components
 from tallyline.llm.cotraining import classify_quality
@@ -271,6 +272,19 @@ def test_classifier_doesnt_depend_on_partitions(spark, documents, prose):
     assert scores[0] == scores[1] and len(scores[0]) == 600
 
 
+def test_what_embedding_links_store_does_not_grow_with_pairs_of_blocks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(embedding_links, "new_work_dir", lambda *_: f"{scratch}/links")
+    monkeypatch.setattr(embedding_links, "BLOCK_BYTES", 8 * 32 * 50)  # 50 vectors
+    vectors = np.random.default_rng(3).normal(size=(600, 32))
+    vectors[1::100] = vectors[::100] * 2
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)],
+                                  "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_embeddings(table).collect()}
+    assert found == {i: (int(i % 100 < 2), i - (i % 100 == 1)) for i in range(600)}
+    assert spark.read.parquet(f"{scratch}/links/trees").count() >= 10
+    assert spark.read.parquet(f"{scratch}/links/links").count() <= 600 + 12
+
+
 def test_embedding_links_by_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))
