@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tallyline.llm import embedding_links
+from tallyline.llm import cotraining, embedding_links
 from tallyline.llm.byte_pairs import TokenEncoder
 from tallyline.llm.components import connected_components
 from tallyline.llm.cotraining import classify_quality
@@ -27,6 +27,7 @@ from tallyline.llm.repeated_passages import remove_repeated_passages
 from tallyline.llm.simhash import close_pairs, near_copies
 from tallyline.llm.suffix_tree_model import score_texts
 from tallyline.llm.token_counts import count_tokens
+from tallyline.llm.words import WordHashes
 
 #: Parts of texts on which tokenizers tend to differ.
 PARTS = [" ", "  ", "\n", "\t", "\x85", "\xa0", "a", "B", "é", "1", "²", "!", "'s", "the", "ing",
@@ -272,6 +273,18 @@ def test_classifier_doesnt_depend_on_partitions(spark, documents, prose):
     assert scores[0] == scores[1] and len(scores[0]) == 600
 
 
+def test_classifier_looks_up_each_word_of_a_text_once():
+    class Counted(WordHashes):
+        def arrays(self, documents):
+            self.sizes = [len(words) for words in documents]
+            return super().arrays(documents)
+
+    hashes = Counted()
+    once, often = (cotraining._text_features([b"some words " * n], hashes).bucket for n in (1, 1000))
+    assert hashes.sizes == [5]  # two words and three figures on the writing
+    assert len(once) == len(often) == 5
+
+
 def test_what_embedding_links_store_does_not_grow_with_pairs_of_blocks(spark, scratch, monkeypatch):
     monkeypatch.setattr(embedding_links, "new_work_dir", lambda *_: f"{scratch}/links")
     monkeypatch.setattr(embedding_links, "BLOCK_BYTES", 8 * 32 * 50)  # 50 vectors
