@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import zlib
 from collections import Counter
 
 import pytest
 
+from tallyline.llm import suffix_tree_model
 from tallyline.llm.suffix_tree_model import score_texts
 
 
@@ -86,3 +88,10 @@ def test_scores_do_not_depend_on_the_size_of_portions(documents, texts):
     one, many = ({r.doc_id: r.score for r in score_texts(docs, portion_tokens=n).collect()}
                  for n in (10_000_000, 1_000))
     assert one == pytest.approx(many, rel=1e-6)
+
+
+def test_only_the_last_level_stays_on_disk(documents, texts, scratch, monkeypatch):
+    monkeypatch.setattr(suffix_tree_model, "new_work_dir", lambda *_: f"{scratch}/text-scores")
+    assert score_texts(documents(texts), 4, 1.0).count() == len(texts)
+    left = sorted(os.listdir(f"{scratch}/text-scores"))
+    assert len(left) == 3 and left[0] > "level_3" and left[1:] == ["portions", "words"]
