@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -95,3 +96,19 @@ def test_only_the_last_level_stays_on_disk(documents, texts, scratch, monkeypatc
     assert score_texts(documents(texts), 4, 1.0).count() == len(texts)
     left = sorted(os.listdir(f"{scratch}/text-scores"))
     assert len(left) == 3 and left[0] > "level_3" and left[1:] == ["portions", "words"]
+
+
+def test_growing_leaves_no_shuffle_files(spark, documents, texts):
+    def shuffled():
+        disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        names = disk.getAllFiles().mkString("\n").split("\n")
+        return {name for name in names if "/shuffle_" in name and name.endswith(".data")}
+
+    docs, before = documents(texts), shuffled()
+    scores = score_texts(docs, 4, 1.0)
+    for _ in range(50):  # files are removed in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert scores.count() == len(texts)
